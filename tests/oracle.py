@@ -1,0 +1,79 @@
+"""Compare a Spark result with a reference SQL statement run by DuckDB."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+
+import duckdb
+import numpy as np
+import pandas as pd
+
+from flightlake import schemas
+
+
+def duckdb_frame(root: str, statement: str) -> pd.DataFrame:
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for name in schemas.TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
+    return con.execute(statement).df()
+
+
+def _cell(v):
+    if v is None:
+        return None
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_cell(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _cell(x)) for k, x in v.items()))
+    if isinstance(v, (pd.Timestamp, dt.datetime)):
+        ts = pd.Timestamp(v)
+        if ts.tzinfo is not None:
+            ts = ts.tz_convert("UTC").tz_localize(None)
+        return ts.isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if isinstance(v, (float, np.floating)):
+        return None if math.isnan(v) else float(v)
+    if isinstance(v, (np.integer,)):
+        return int(v)
+    if isinstance(v, (np.bool_,)):
+        return bool(v)
+    if v is pd.NaT or (not isinstance(v, str) and pd.isna(v)):
+        return None
+    return v
+
+
+def _rows(pdf: pd.DataFrame) -> list[tuple]:
+    out = []
+    for rec in pdf.astype(object).itertuples(index=False, name=None):
+        out.append(tuple(_cell(v) for v in rec))
+    return out
+
+
+def _sort_key(row):
+    return tuple((v is None, round(v, 6) if isinstance(v, float) else v if v is not None else "")
+                 for v in row)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same_rows(spark_df, root: str, statement: str) -> int:
+    """Assert equal columns and equal row multisets; returns the row count."""
+    expected = duckdb_frame(root, statement)
+    got = spark_df.toPandas()
+    assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
+    g, e = sorted(_rows(got), key=_sort_key), sorted(_rows(expected), key=_sort_key)
+    assert len(g) == len(e), f"{len(g)} rows, expected {len(e)}"
+    for i, (x, y) in enumerate(zip(g, e)):
+        assert _same(x, y), f"row {i}: {x} != {y}"
+    return len(g)
