@@ -9,6 +9,7 @@ import unicodedata
 
 import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _SPACES = re.compile(r"\s+")
 
@@ -20,7 +21,7 @@ def _name_key(value):
     return _SPACES.sub(" ", folded).strip()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def name_key(names: pd.Series) -> pd.Series:
     """NFKC form, case-folded, trimmed, each run of white space one space."""
     return names.map(_name_key, na_action="ignore")

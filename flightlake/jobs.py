@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlake.operators import cleaning, enrich, lookups
-from flightlake.plans import core, reports
+from flightlake.plans import core, history, quality, reports, sketches
+from flightlake.session import scratch_path
 from flightlake.sources.tables import Tables, load_tables
 
 
@@ -121,3 +122,157 @@ def top_models_by_origin_country(spark: SparkSession, root: str) -> DataFrame:
 def top_models_by_airline_country(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     return reports.top_models_by_airline_country(t.flights, t.airline_countries)
+
+
+# Archive-wide analyses ------------------------------------------------------
+
+def flight_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    return history.flight_lifecycle(load_tables(spark, root).flights)
+
+
+def hourly_active_flights(spark: SparkSession, root: str) -> DataFrame:
+    return history.hourly_active_flights(load_tables(spark, root).flights)
+
+
+def daily_airline_activity(spark: SparkSession, root: str) -> DataFrame:
+    return history.daily_airline_activity(load_tables(spark, root).flights)
+
+
+def airline_rank_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.airline_rank_history(load_tables(spark, root).flights)
+
+
+def airport_daily_departures(spark: SparkSession, root: str) -> DataFrame:
+    return history.airport_daily_departures(load_tables(spark, root).flights)
+
+
+def route_popularity(spark: SparkSession, root: str) -> DataFrame:
+    return history.route_popularity(load_tables(spark, root).flights)
+
+
+def fleet_utilisation(spark: SparkSession, root: str) -> DataFrame:
+    return history.fleet_utilisation(load_tables(spark, root).flights)
+
+
+def snapshot_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return history.snapshot_coverage_gaps(load_tables(spark, root).flights)
+
+
+def duplicate_landing_report(spark: SparkSession, root: str) -> DataFrame:
+    return history.duplicate_landing_report(load_tables(spark, root).flights)
+
+
+def stale_position_report(spark: SparkSession, root: str) -> DataFrame:
+    return history.stale_position_report(load_tables(spark, root).flights)
+
+
+def emergency_squawk_events(spark: SparkSession, root: str) -> DataFrame:
+    return history.emergency_squawk_events(load_tables(spark, root).flights)
+
+
+def altitude_band_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return history.altitude_band_histogram(load_tables(spark, root).flights)
+
+
+def busiest_hour_by_continent(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return history.busiest_hour_by_continent(t.flights, _clean_airports(t))
+
+
+def continent_flow_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return history.continent_flow_matrix(_enriched(load_tables(spark, root)))
+
+
+def manufacturer_share_by_continent(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return history.manufacturer_share_by_continent(t.flights, _clean_airports(t), t.aircraft_types)
+
+
+def airline_model_mix(spark: SparkSession, root: str) -> DataFrame:
+    return history.airline_model_mix(load_tables(spark, root).flights)
+
+
+def airport_rank_per_country(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return history.airport_rank_per_country(t.flights, _clean_airports(t))
+
+
+def airline_country_reach(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return history.airline_country_reach(t.flights, _clean_airports(t))
+
+
+def regional_share_by_airline(spark: SparkSession, root: str) -> DataFrame:
+    return history.regional_share_by_airline(_enriched(load_tables(spark, root)))
+
+
+def flight_counts_rollup(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return history.flight_counts_rollup(t.flights, _clean_airports(t))
+
+
+def longest_flights_top10(spark: SparkSession, root: str) -> DataFrame:
+    return history.longest_flights_top10(_distances(load_tables(spark, root)))
+
+
+def distance_percentiles_exact(spark: SparkSession, root: str) -> DataFrame:
+    return history.distance_percentiles_exact(_distances(load_tables(spark, root)))
+
+
+def flight_tracks(spark: SparkSession, root: str) -> DataFrame:
+    return history.flight_tracks(load_tables(spark, root).flights)
+
+
+def distance_flown(spark: SparkSession, root: str) -> DataFrame:
+    return history.distance_flown(load_tables(spark, root).flights)
+
+
+def speed_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return history.speed_anomalies(load_tables(spark, root).flights)
+
+
+# Approximate aggregates -----------------------------------------------------
+
+def approx_distinct_aircraft_per_airline(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_distinct_aircraft_per_airline(load_tables(spark, root).flights)
+
+
+def approx_distance_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_distance_quantiles(_distances(load_tables(spark, root)))
+
+
+def approx_heavy_routes(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_heavy_routes(load_tables(spark, root).flights)
+
+
+# Quality checks -------------------------------------------------------------
+
+def flights_validation_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Validate every flight row, land accepted and quarantined tables, read them back."""
+    path = scratch_path(spark, "flights-validation")
+    quality.write_split(quality.validate_flights(load_tables(spark, root).flights), path)
+    return quality.read_split(spark, path).select("flight_id", "snapshot_ts", "reason")
+
+
+def airports_validation_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Validate every airport listing row, land usable and quarantined tables, read them back."""
+    t = load_tables(spark, root)
+    path = scratch_path(spark, "airports-validation")
+    quality.write_split(quality.validate_airports(t.airports, _lookup(t)), path)
+    return quality.read_split(spark, path).select("iata", "icao", "country", "reason")
+
+
+def airline_name_groups(spark: SparkSession, root: str) -> DataFrame:
+    return quality.airline_name_groups(load_tables(spark, root).airlines)
+
+
+def airport_code_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.airport_code_conflicts(load_tables(spark, root).airports)
+
+
+def airline_code_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.airline_code_conflicts(load_tables(spark, root).airlines)
+
+
+def aircraft_code_backfill(spark: SparkSession, root: str) -> DataFrame:
+    return quality.aircraft_code_backfill(load_tables(spark, root).flights)

@@ -17,7 +17,7 @@ def duckdb_frame(root: str, statement: str) -> pd.DataFrame:
     con.execute("SET TimeZone='UTC'")
     for name in schemas.TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
-    return con.execute(statement).df()
+    return con.sql(statement).to_arrow_table().to_pandas()
 
 
 def _cell(v):
@@ -26,7 +26,7 @@ def _cell(v):
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_cell(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _cell(x)) for k, x in v.items()))
+        return tuple(_cell(x) for x in v.values())
     if isinstance(v, (pd.Timestamp, dt.datetime)):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:

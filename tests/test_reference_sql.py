@@ -4,7 +4,7 @@ on a scale folder of the tables and on the copy with odd rows."""
 import pytest
 
 from flightlake import jobs
-from flightlake.plans import core, reports
+from flightlake.plans import core, history, quality, reports
 from tests.oracle import assert_same_rows
 
 CASES = {
@@ -30,6 +30,40 @@ CASES = {
                                      reports.TOP_MODELS_BY_ORIGIN_COUNTRY_SQL),
     "top_models_by_airline_country": (jobs.top_models_by_airline_country,
                                       reports.TOP_MODELS_BY_AIRLINE_COUNTRY_SQL),
+    "flight_lifecycle": (jobs.flight_lifecycle, history.FLIGHT_LIFECYCLE_SQL),
+    "hourly_active_flights": (jobs.hourly_active_flights, history.HOURLY_ACTIVE_FLIGHTS_SQL),
+    "daily_airline_activity": (jobs.daily_airline_activity, history.DAILY_AIRLINE_ACTIVITY_SQL),
+    "airline_rank_history": (jobs.airline_rank_history, history.AIRLINE_RANK_HISTORY_SQL),
+    "airport_daily_departures": (jobs.airport_daily_departures, history.AIRPORT_DAILY_DEPARTURES_SQL),
+    "route_popularity": (jobs.route_popularity, history.ROUTE_POPULARITY_SQL),
+    "fleet_utilisation": (jobs.fleet_utilisation, history.FLEET_UTILISATION_SQL),
+    "snapshot_coverage_gaps": (jobs.snapshot_coverage_gaps, history.SNAPSHOT_COVERAGE_GAPS_SQL),
+    "duplicate_landing_report": (jobs.duplicate_landing_report, history.DUPLICATE_LANDING_REPORT_SQL),
+    "stale_position_report": (jobs.stale_position_report, history.STALE_POSITION_REPORT_SQL),
+    "emergency_squawk_events": (jobs.emergency_squawk_events, history.EMERGENCY_SQUAWK_EVENTS_SQL),
+    "altitude_band_histogram": (jobs.altitude_band_histogram, history.ALTITUDE_BAND_HISTOGRAM_SQL),
+    "busiest_hour_by_continent": (jobs.busiest_hour_by_continent, history.BUSIEST_HOUR_BY_CONTINENT_SQL),
+    "continent_flow_matrix": (jobs.continent_flow_matrix, history.CONTINENT_FLOW_MATRIX_SQL),
+    "manufacturer_share_by_continent": (jobs.manufacturer_share_by_continent,
+                                        history.MANUFACTURER_SHARE_BY_CONTINENT_SQL),
+    "airline_model_mix": (jobs.airline_model_mix, history.AIRLINE_MODEL_MIX_SQL),
+    "airport_rank_per_country": (jobs.airport_rank_per_country, history.AIRPORT_RANK_PER_COUNTRY_SQL),
+    "airline_country_reach": (jobs.airline_country_reach, history.AIRLINE_COUNTRY_REACH_SQL),
+    "regional_share_by_airline": (jobs.regional_share_by_airline, history.REGIONAL_SHARE_BY_AIRLINE_SQL),
+    "flight_counts_rollup": (jobs.flight_counts_rollup, history.FLIGHT_COUNTS_ROLLUP_SQL),
+    "longest_flights_top10": (jobs.longest_flights_top10, history.LONGEST_FLIGHTS_TOP10_SQL),
+    "distance_percentiles_exact": (jobs.distance_percentiles_exact,
+                                   history.DISTANCE_PERCENTILES_EXACT_SQL),
+    "flight_tracks": (jobs.flight_tracks, history.FLIGHT_TRACKS_SQL),
+    "distance_flown": (jobs.distance_flown, history.DISTANCE_FLOWN_SQL),
+    "speed_anomalies": (jobs.speed_anomalies, history.SPEED_ANOMALIES_SQL),
+    "flights_validation_quarantine": (jobs.flights_validation_quarantine,
+                                      quality.FLIGHTS_VALIDATION_QUARANTINE_SQL),
+    "airports_validation_quarantine": (jobs.airports_validation_quarantine,
+                                       quality.AIRPORTS_VALIDATION_QUARANTINE_SQL),
+    "airport_code_conflicts": (jobs.airport_code_conflicts, quality.AIRPORT_CODE_CONFLICTS_SQL),
+    "airline_code_conflicts": (jobs.airline_code_conflicts, quality.AIRLINE_CODE_CONFLICTS_SQL),
+    "aircraft_code_backfill": (jobs.aircraft_code_backfill, quality.AIRCRAFT_CODE_BACKFILL_SQL),
 }
 
 
