@@ -8,12 +8,20 @@ operators and plans that do the work.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightlake.operators import cleaning, enrich, lookups
-from flightlake.plans import core, history, quality, reports, sketches
+from flightlake import schemas
+from flightlake.functions import clock
+from flightlake.plans import core, history, quality, reports, run, sketches, state
 from flightlake.session import scratch_path
+from flightlake.sources import archive
 from flightlake.sources.tables import Tables, load_tables
+from flightlake.streaming import jobs as sjobs
+from flightlake.streaming import late, sinks
 
 
 def _lookup(t: Tables) -> DataFrame:
@@ -276,3 +284,135 @@ def airline_code_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def aircraft_code_backfill(spark: SparkSession, root: str) -> DataFrame:
     return quality.aircraft_code_backfill(load_tables(spark, root).flights)
+
+
+# Archive landing and read-back ----------------------------------------------
+
+# Fetch instant stamped on a listing when a run names none: the end of the
+# feed's retention window.
+DEFAULT_LISTING_INSTANT = dt.datetime(2024, 5, 20, 0, 0, tzinfo=dt.timezone.utc)
+# Instant whose current fetch ``snapshot_as_of`` returns when a run names none.
+DEFAULT_AS_OF_INSTANT = dt.datetime(2024, 5, 13, 12, 0, tzinfo=dt.timezone.utc)
+
+
+def _land_flights(spark: SparkSession, root: str) -> str:
+    path = scratch_path(spark, "flights-archive")
+    archive.append(archive.stamp(load_tables(spark, root).flights), path)
+    return path
+
+
+def ingest_flight_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Land every flight row into a new hour-partitioned archive and read it back."""
+    return archive.read(spark, _land_flights(spark, root))
+
+
+def _ingest_listing(spark, root, name, archived_schema, instant):
+    path = scratch_path(spark, f"{name}-archive")
+    archive.append(archive.stamp_fetch(getattr(load_tables(spark, root), name), instant), path)
+    landed = archive.read(spark, path, archived_schema)
+    return landed.filter(F.col("snapshot_ts") == archive.instant_literal(instant))
+
+
+def ingest_airport_listing(spark: SparkSession, root: str,
+                           instant: dt.datetime = DEFAULT_LISTING_INSTANT) -> DataFrame:
+    """Land one fetch of the airport listing stamped with ``instant``; read that fetch back."""
+    return _ingest_listing(spark, root, "airports", schemas.AIRPORTS_ARCHIVE, instant)
+
+
+def ingest_airline_listing(spark: SparkSession, root: str,
+                           instant: dt.datetime = DEFAULT_LISTING_INSTANT) -> DataFrame:
+    """Land one fetch of the airline listing stamped with ``instant``; read that fetch back."""
+    return _ingest_listing(spark, root, "airlines", schemas.AIRLINES_ARCHIVE, instant)
+
+
+def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Land the flights, then read back the newest fetch from its partition."""
+    path = _land_flights(spark, root)
+    return archive.latest_snapshot(spark, path).select(*schemas.FLIGHTS.fieldNames())
+
+
+def snapshot_as_of(spark: SparkSession, root: str,
+                   instant: dt.datetime = DEFAULT_AS_OF_INSTANT) -> DataFrame:
+    """Land the flights, then read back the fetch current at ``instant``."""
+    path = _land_flights(spark, root)
+    return archive.snapshot_as_of(spark, path, instant).select(*schemas.FLIGHTS.fieldNames())
+
+
+def current_flight_state_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the flights into a state table one UTC day at a time, newest day first.
+
+    Merging newest first makes every later batch a late one; the last batch
+    is merged a second time to show that a repeated merge changes nothing.
+    """
+    flights = load_tables(spark, root).flights
+    day = clock.utc_date("snapshot_ts")
+    days = [r[0] for r in flights.select(day.alias("d")).distinct().orderBy(F.col("d").desc()).collect()]
+    batches = [flights.filter(day == F.lit(d)) for d in days]
+    return state.merge_batches(spark, batches + batches[-1:], scratch_path(spark, "flight-state"))
+
+
+def result_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """Export the six reports over every fetch as headed CSV; one row per exported report."""
+    t = load_tables(spark, root)
+    airports = _clean_airports(t)
+    results = run.six_reports(t.flights, airports, t.airlines)
+    return run.export_reports(spark, results, scratch_path(spark, "reports-csv"))
+
+
+def flight_report_run(spark: SparkSession, root: str) -> DataFrame:
+    """Land the newest fetch with its listings, produce the six reports, export them."""
+    t = load_tables(spark, root)
+    return run.report_run(spark, t.flights, t.airports, t.airlines, _lookup(t),
+                          scratch_path(spark, "report-run"))
+
+
+# Streaming ------------------------------------------------------------------
+
+FLIGHTS_FILE = "flights.parquet"
+
+
+def _stream(spark: SparkSession, root: str):
+    return sjobs.flight_stream(spark, root, glob=FLIGHTS_FILE)
+
+
+def _run_stream(spark, root, name, start):
+    work = scratch_path(spark, name)
+    sjobs.run_available(start(_stream(spark, root), f"{work}/out", f"{work}/checkpoint"))
+    return work
+
+
+def stream_archive_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the flights into the hour-partitioned archive; read the archive back."""
+    work = _run_stream(spark, root, "stream-archive", sjobs.land)
+    return archive.read(spark, f"{work}/out")
+
+
+def stream_dedup_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the flights through cross-batch deduplication; read the landed rows back."""
+    work = _run_stream(spark, root, "stream-dedup", sjobs.dedup_rows)
+    return spark.read.schema(schemas.FLIGHTS).parquet(f"{work}/out")
+
+
+def stream_active_flights_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    work = _run_stream(spark, root, "stream-hourly", sjobs.active_flights_per_hour)
+    return sinks.read_latest(spark, f"{work}/out", sjobs.HOURLY)
+
+
+def stream_airline_counts(spark: SparkSession, root: str) -> DataFrame:
+    work = _run_stream(spark, root, "stream-airlines", sjobs.airline_counts)
+    return sinks.read_latest(spark, f"{work}/out", sjobs.AIRLINE_REPORTS)
+
+
+def stream_current_positions(spark: SparkSession, root: str) -> DataFrame:
+    work = _run_stream(spark, root, "stream-positions", sjobs.current_positions)
+    return sinks.read_latest(spark, f"{work}/out", sjobs.CURRENT_POSITIONS)
+
+
+def stream_emergency_alerts(spark: SparkSession, root: str) -> DataFrame:
+    work = _run_stream(spark, root, "stream-alerts", sjobs.emergency_alerts)
+    return sinks.read_latest(spark, f"{work}/out", sjobs.ALERTS)
+
+
+def stream_late_fetch_report(spark: SparkSession, root: str) -> DataFrame:
+    work = _run_stream(spark, root, "stream-late", sjobs.late_fetch_report)
+    return sinks.read_latest(spark, f"{work}/out/report", late.LATE_FETCHES)
