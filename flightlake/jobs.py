@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from flightlake.operators import cleaning, enrich, lookups
 from flightlake import schemas
 from flightlake.functions import clock
-from flightlake.plans import core, history, quality, reports, run, sketches, state
-from flightlake.session import scratch_path
+from flightlake.plans import core, history, models, network, quality, reports, run, sketches, state
+from flightlake.session import checkpoint_root, scratch_path
 from flightlake.sources import archive
 from flightlake.sources.tables import Tables, load_tables
 from flightlake.streaming import jobs as sjobs
@@ -416,3 +416,36 @@ def stream_emergency_alerts(spark: SparkSession, root: str) -> DataFrame:
 def stream_late_fetch_report(spark: SparkSession, root: str) -> DataFrame:
     work = _run_stream(spark, root, "stream-late", sjobs.late_fetch_report)
     return sinks.read_latest(spark, f"{work}/out/report", late.LATE_FETCHES)
+
+
+# Route network --------------------------------------------------------------
+
+def airport_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_root(spark)
+    return network.pagerank(load_tables(spark, root).flights)
+
+
+def route_network_components(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_root(spark)
+    return network.connected_components(load_tables(spark, root).flights)
+
+
+def hub_hop_distance(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_root(spark)
+    return network.hop_distance(load_tables(spark, root).flights)
+
+
+# Learned models -------------------------------------------------------------
+
+def flight_duration_model(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return models.flight_duration_model(t.flights, _distances(t), t.aircraft_types)
+
+
+def aircraft_code_classifier(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return models.aircraft_code_classifier(t.flights, t.aircraft_types)
+
+
+def airport_location_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return models.airport_location_clusters(load_tables(spark, root).airports)

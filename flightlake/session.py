@@ -16,7 +16,8 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "flightlake",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int = 8, driver_memory: str = "8g",
+                  extra: dict | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
@@ -27,6 +28,7 @@ def build_session(master: str = "local[*]", app_name: str = "flightlake",
     builder = (
         SparkSession.builder.master(master).appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
