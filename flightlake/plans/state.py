@@ -56,3 +56,10 @@ def merge_batches(spark: SparkSession, batches: Iterable[DataFrame], table_path:
     if state is None:
         raise ValueError("no batch to merge")
     return state
+
+
+CURRENT_FLIGHT_STATE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM flights)
+, r AS (SELECT *, row_number() OVER (PARTITION BY flight_id ORDER BY snapshot_ts DESC) AS q,
+               min(snapshot_ts) OVER (PARTITION BY flight_id) AS first_seen FROM d)
+SELECT * EXCLUDE (q) FROM r WHERE q = 1"""

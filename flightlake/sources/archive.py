@@ -94,3 +94,24 @@ def snapshot_as_of(spark: SparkSession, path: str, instant: dt.datetime,
         if not rows.isEmpty():
             return rows.filter(F.col("snapshot_ts") == rows.select(F.max("snapshot_ts")).scalar())
     return archive.limit(0)
+
+
+# Reference SQL of the landing and read-back jobs over the feed tables.
+_PARTITION_KEYS_SQL = ("strftime(timezone('UTC', snapshot_ts), '%Y-%m-%d') AS snapshot_date, "
+                       "strftime(timezone('UTC', snapshot_ts), '%H') AS snapshot_hour")
+
+ARCHIVED_FLIGHTS_SQL = f"SELECT *, {_PARTITION_KEYS_SQL} FROM flights"
+
+LATEST_SNAPSHOT_SQL = "SELECT * FROM flights WHERE snapshot_ts = (SELECT max(snapshot_ts) FROM flights)"
+
+SNAPSHOT_AS_OF_SQL = """
+SELECT * FROM flights WHERE snapshot_ts = (
+  SELECT max(snapshot_ts) FROM flights WHERE snapshot_ts <= TIMESTAMPTZ '2024-05-13 12:00:00+00')"""
+
+LISTING_INSTANT_SQL = "TIMESTAMPTZ '2024-05-20 00:00:00+00'"
+
+INGESTED_AIRPORTS_SQL = (f"SELECT *, {LISTING_INSTANT_SQL} AS snapshot_ts, '2024-05-20' AS snapshot_date, "
+                         "'00' AS snapshot_hour FROM airports")
+
+INGESTED_AIRLINES_SQL = (f"SELECT *, {LISTING_INSTANT_SQL} AS snapshot_ts, '2024-05-20' AS snapshot_date, "
+                         "'00' AS snapshot_hour FROM airlines")

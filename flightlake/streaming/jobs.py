@@ -158,3 +158,33 @@ CURRENT_POSITIONS = schemas._schema(
 ALERTS = schemas._schema(("flight_id", schemas.S), ("squawk", schemas.S), ("snapshot_ts", schemas.TS))
 HOURLY = schemas._schema(("window_start", schemas.TS), ("window_end", schemas.TS), ("flights", schemas.L))
 AIRLINE_REPORTS = schemas._schema(("airline_icao", schemas.S), ("reports", schemas.L))
+
+
+# Reference SQL of the final results of the streaming jobs over the feed table.
+ARCHIVE_SINK_SQL = ("SELECT *, strftime(timezone('UTC', snapshot_ts), '%Y-%m-%d') AS snapshot_date, "
+                    "strftime(timezone('UTC', snapshot_ts), '%H') AS snapshot_hour FROM flights")
+
+DEDUP_ROWS_SQL = "SELECT DISTINCT * FROM flights"
+
+ACTIVE_FLIGHTS_PER_HOUR_SQL = """
+SELECT date_trunc('hour', timezone('UTC', snapshot_ts)) AS window_start,
+       date_trunc('hour', timezone('UTC', snapshot_ts)) + INTERVAL 1 HOUR AS window_end,
+       count(DISTINCT flight_id) AS flights
+FROM flights GROUP BY 1, 2"""
+
+AIRLINE_COUNTS_SQL = """
+SELECT airline_icao, count(*) AS reports FROM (
+  SELECT DISTINCT flight_id, snapshot_ts, airline_icao FROM flights
+  WHERE origin_airport_iata IS NOT NULL AND origin_airport_iata <> 'N/A'
+    AND destination_airport_iata IS NOT NULL AND destination_airport_iata <> 'N/A'
+    AND airline_icao IS NOT NULL AND airline_icao <> 'N/A')
+GROUP BY airline_icao"""
+
+CURRENT_POSITIONS_SQL = """
+SELECT flight_id, snapshot_ts, latitude, longitude, altitude, on_ground FROM (
+  SELECT *, row_number() OVER (PARTITION BY flight_id ORDER BY snapshot_ts DESC) AS q
+  FROM (SELECT DISTINCT * FROM flights)) WHERE q = 1"""
+
+EMERGENCY_ALERTS_SQL = """
+SELECT flight_id, squawk, min(snapshot_ts) AS snapshot_ts FROM flights
+WHERE squawk IN ('7500', '7600', '7700') GROUP BY flight_id, squawk"""

@@ -4,7 +4,9 @@ on a scale folder of the tables and on the copy with odd rows."""
 import pytest
 
 from flightlake import jobs
-from flightlake.plans import core, history, quality, reports
+from flightlake.plans import core, history, quality, reports, state
+from flightlake.sources import archive
+from flightlake.streaming import jobs as streaming
 from tests.oracle import assert_same_rows
 
 CASES = {
@@ -64,6 +66,19 @@ CASES = {
     "airport_code_conflicts": (jobs.airport_code_conflicts, quality.AIRPORT_CODE_CONFLICTS_SQL),
     "airline_code_conflicts": (jobs.airline_code_conflicts, quality.AIRLINE_CODE_CONFLICTS_SQL),
     "aircraft_code_backfill": (jobs.aircraft_code_backfill, quality.AIRCRAFT_CODE_BACKFILL_SQL),
+    "ingest_flight_snapshots": (jobs.ingest_flight_snapshots, archive.ARCHIVED_FLIGHTS_SQL),
+    "ingest_airport_listing": (jobs.ingest_airport_listing, archive.INGESTED_AIRPORTS_SQL),
+    "ingest_airline_listing": (jobs.ingest_airline_listing, archive.INGESTED_AIRLINES_SQL),
+    "latest_snapshot": (jobs.latest_snapshot, archive.LATEST_SNAPSHOT_SQL),
+    "snapshot_as_of": (jobs.snapshot_as_of, archive.SNAPSHOT_AS_OF_SQL),
+    "current_flight_state_upsert": (jobs.current_flight_state_upsert, state.CURRENT_FLIGHT_STATE_SQL),
+    "stream_active_flights_per_hour": (jobs.stream_active_flights_per_hour,
+                                       streaming.ACTIVE_FLIGHTS_PER_HOUR_SQL),
+    "stream_airline_counts": (jobs.stream_airline_counts, streaming.AIRLINE_COUNTS_SQL),
+    "stream_current_positions": (jobs.stream_current_positions, streaming.CURRENT_POSITIONS_SQL),
+    "stream_emergency_alerts": (jobs.stream_emergency_alerts, streaming.EMERGENCY_ALERTS_SQL),
+    "stream_dedup_rows": (jobs.stream_dedup_rows, streaming.DEDUP_ROWS_SQL),
+    "stream_archive_sink": (jobs.stream_archive_sink, streaming.ARCHIVE_SINK_SQL),
 }
 
 
