@@ -25,14 +25,15 @@ def clean_airlines(airlines: DataFrame) -> DataFrame:
 
 
 def distinct_fetch_rows(flights: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per (flight_id, snapshot_ts).
-
-    The feed promises that rows equal in flight_id and snapshot_ts are exact
-    copies (a fetch landed twice), so deduplicating on that key equals a
-    full-row distinct while shuffling only the columns a report needs. Pass
-    ``columns`` to project before the shuffle.
+    """Flight rows with exact repeats counted once, projected to ``columns``.
+
+    Repeats are copies of a fetch landed twice. The rows are projected to
+    the fetch key (flight_id, snapshot_ts) plus ``columns`` and made
+    distinct over that projection: a key-only hash aggregation that combines
+    copies on each task before the shuffle and moves only the columns a
+    report needs. The feed promises that rows equal in the fetch key are
+    copies, so this is one row per (flight_id, snapshot_ts). Without
+    ``columns`` every column is kept.
     """
-    if columns is not None:
-        keep = list(dict.fromkeys(FETCH_KEY + list(columns)))
-        flights = flights.select(*keep)
-    return flights.dropDuplicates(FETCH_KEY)
+    keep = flights.columns if columns is None else list(dict.fromkeys(FETCH_KEY + list(columns)))
+    return flights.select(*keep).distinct()

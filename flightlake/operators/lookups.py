@@ -25,13 +25,15 @@ from flightlake.functions.codes import known
 def country_lookup(aliases: DataFrame, codes: DataFrame, continents: DataFrame) -> DataFrame:
     """``country, alpha2, continent`` for every spelling either listing knows.
 
-    Each listing holds a spelling at most once, so the full outer join gives
-    one row per spelling and the continent join cannot multiply it.
+    Aliases come first; standard names are added only for spellings no
+    alias covers (an anti-join against the broadcast aliases). Each listing
+    holds a spelling at most once, so the result has one row per spelling
+    and the continent join cannot multiply it.
     """
-    a = aliases.select("country", F.col("alpha2").alias("alias_alpha2"))
-    c = codes.select("country", F.col("alpha2").alias("code_alpha2"))
-    spellings = a.join(c, "country", "full_outer").select(
-        "country", F.coalesce("alias_alpha2", "code_alpha2").alias("alpha2"))
+    a = aliases.select("country", "alpha2")
+    standard = codes.select("country", "alpha2").join(
+        broadcast_checked(a.select("country")), "country", "left_anti")
+    spellings = a.unionByName(standard)
     return spellings.join(broadcast_checked(continents.select("alpha2", "continent")),
                           "alpha2", "left").select("country", "alpha2", "continent")
 

@@ -472,7 +472,7 @@ def _positions(flights: DataFrame) -> DataFrame:
     """
     pos = flights.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
         "flight_id", "snapshot_ts", "latitude", "longitude", "time")
-    return pos.repartition("flight_id").dropDuplicates(["flight_id", "snapshot_ts"])
+    return pos.repartition("flight_id").distinct()
 
 
 def _with_previous(pos: DataFrame) -> DataFrame:

@@ -47,8 +47,14 @@ def stamp_fetch(df: DataFrame, instant: dt.datetime) -> DataFrame:
 
 
 def append(df: DataFrame, path: str) -> None:
-    """Append stamped rows to the archive at ``path``, partitioned by date and hour."""
-    df.write.mode("append").partitionBy(DATE, HOUR).parquet(path)
+    """Append stamped rows to the archive at ``path``, partitioned by date and hour.
+
+    Rows are rebalanced on the partition keys first, so each hour folder is
+    written by few tasks instead of every task writing a small file into
+    every hour; adaptive execution splits an hour that is too large for one
+    task and merges hours that are small, so file sizes stay even.
+    """
+    df.hint("rebalance", DATE, HOUR).write.mode("append").partitionBy(DATE, HOUR).parquet(path)
 
 
 def read(spark: SparkSession, path: str, schema: T.StructType = schemas.FLIGHTS_ARCHIVE) -> DataFrame:
