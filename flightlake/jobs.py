@@ -447,5 +447,9 @@ def aircraft_code_classifier(spark: SparkSession, root: str) -> DataFrame:
     return models.aircraft_code_classifier(t.flights, t.aircraft_types)
 
 
+def route_duration_by_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.route_duration_by_model(load_tables(spark, root).flights)
+
+
 def airport_location_clusters(spark: SparkSession, root: str) -> DataFrame:
     return models.airport_location_clusters(load_tables(spark, root).airports)

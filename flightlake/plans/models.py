@@ -16,10 +16,11 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightlake import sql
 from flightlake.functions import clock
 from flightlake.functions.codes import present
 from flightlake.functions.geo import parse_latitude, parse_longitude
-from flightlake.operators.cleaning import distinct_fetch_rows
+from flightlake.operators.cleaning import clean_flights, distinct_fetch_rows
 from flightlake.operators.joins import broadcast_checked
 
 SEED = 7
@@ -38,9 +39,9 @@ def complete_flights(flights: DataFrame) -> DataFrame:
     ground = F.col("on_ground") == 1
     per = flights.groupBy("flight_id").agg(
         F.min(F.when(air, secs)).alias("_fa"), F.max(F.when(air, secs)).alias("_la"),
-        F.first("aircraft_code", ignorenulls=True).alias("aircraft_code"),
-        F.first("origin_airport_iata", ignorenulls=True).alias("origin_airport_iata"),
-        F.first("destination_airport_iata", ignorenulls=True).alias("destination_airport_iata"))
+        F.min("aircraft_code").alias("aircraft_code"),
+        F.min("origin_airport_iata").alias("origin_airport_iata"),
+        F.min("destination_airport_iata").alias("destination_airport_iata"))
     bounds = flights.join(per.select("flight_id", "_fa", "_la"), "flight_id").groupBy("flight_id").agg(
         F.max(F.when(ground & (secs < F.col("_fa")), secs)).alias("_takeoff"),
         F.min(F.when(ground & (secs > F.col("_la")), secs)).alias("_landing"))
@@ -49,6 +50,39 @@ def complete_flights(flights: DataFrame) -> DataFrame:
                        ((F.col("_landing") - F.col("_takeoff")) / 60.0).alias("duration_min"))
 
 
+def route_duration_by_model(flights: DataFrame) -> DataFrame:
+    """Airborne minutes per route and aircraft model, from flights seen from start to end.
+
+    Clean rows only (known route and airline); a flight keeps its route and
+    model in all its rows. One row per (origin, destination, model code):
+    the number of complete flights and their mean, least and greatest
+    airborne minutes.
+    """
+    done = complete_flights(clean_flights(flights))
+    return done.groupBy("origin_airport_iata", "destination_airport_iata", "aircraft_code").agg(
+        F.count(F.lit(1)).alias("flights"), F.avg("duration_min").alias("avg_minutes"),
+        F.min("duration_min").alias("min_minutes"), F.max("duration_min").alias("max_minutes"))
+
+
+ROUTE_DURATION_BY_MODEL_SQL = sql.with_ctes(sql.CLEAN_FLIGHTS) + """
+, e AS (SELECT *, CAST(epoch(snapshot_ts) AS BIGINT) AS s FROM clean_flights)
+, p AS (SELECT flight_id, min(CASE WHEN on_ground = 0 THEN s END) AS fa,
+               max(CASE WHEN on_ground = 0 THEN s END) AS la, min(aircraft_code) AS aircraft_code,
+               min(origin_airport_iata) AS origin_airport_iata,
+               min(destination_airport_iata) AS destination_airport_iata
+        FROM e GROUP BY flight_id)
+, b AS (SELECT e.flight_id,
+               max(CASE WHEN e.on_ground = 1 AND e.s < p.fa THEN e.s END) AS takeoff,
+               min(CASE WHEN e.on_ground = 1 AND e.s > p.la THEN e.s END) AS landing
+        FROM e JOIN p USING (flight_id) GROUP BY e.flight_id)
+, d AS (SELECT p.*, (b.landing - b.takeoff) / 60.0 AS duration_min FROM p JOIN b USING (flight_id)
+        WHERE b.takeoff IS NOT NULL AND b.landing IS NOT NULL)
+SELECT origin_airport_iata, destination_airport_iata, aircraft_code, count(*) AS flights,
+       avg(duration_min) AS avg_minutes, min(duration_min) AS min_minutes,
+       max(duration_min) AS max_minutes
+FROM d GROUP BY 1, 2, 3"""
+
+
 def flight_duration_model(flights: DataFrame, distances: DataFrame, aircraft_types: DataFrame,
                           test_fraction: float = 0.25) -> DataFrame:
     """Gradient-boosted trees predicting airborne minutes from route distance and aircraft.
@@ -63,6 +97,10 @@ def flight_duration_model(flights: DataFrame, distances: DataFrame, aircraft_typ
                         .otherwise(F.lit("unknown")))
             .fillna({"manufacturer": "unknown", "engine_count": 0}))
     train, test = data.randomSplit([1.0 - test_fraction, test_fraction], seed=SEED)
+    if train.isEmpty():
+        # Nothing was seen from start to end: no model, no predictions.
+        return data.select("flight_id", "aircraft_code", "distance_km", "duration_min",
+                           F.lit(None).cast("double").alias("predicted_min")).limit(0)
     pipeline = Pipeline(stages=[
         StringIndexer(inputCols=["aircraft_code", "manufacturer"], outputCols=["_code_ix", "_maker_ix"],
                       handleInvalid="keep"),
@@ -108,6 +146,11 @@ def aircraft_code_classifier(flights: DataFrame, aircraft_types: DataFrame,
     labelled = profiles.join(listed, "aircraft_code")
     missing = profiles.filter(F.col("aircraft_code").isNull())
     train, test = labelled.randomSplit([1.0 - test_fraction, test_fraction], seed=SEED)
+    cols = ["flight_id", "split", *PROFILE_FEATURES]
+    if train.isEmpty():
+        # No flight with a listed model code: nothing to learn from.
+        return profiles.select("flight_id", F.lit("test").alias("split"), *PROFILE_FEATURES,
+                               "aircraft_code", F.lit(None).cast("string").alias("predicted_code")).limit(0)
     indexer = StringIndexer(inputCol="aircraft_code", outputCol="label", handleInvalid="skip").fit(train)
     pipeline = Pipeline(stages=[
         indexer,
@@ -120,7 +163,6 @@ def aircraft_code_classifier(flights: DataFrame, aircraft_types: DataFrame,
     scored_test = model.transform(test.withColumn("split", F.lit("test")))
     scored_missing = model.transform(
         missing.withColumn("aircraft_code", F.lit(indexer.labels[0])).withColumn("split", F.lit("missing")))
-    cols = ["flight_id", "split", *PROFILE_FEATURES]
     return (scored_test.select(*cols, "aircraft_code", "predicted_code")
             .unionByName(scored_missing.select(*cols, F.lit(None).cast("string").alias("aircraft_code"),
                                                "predicted_code")))

@@ -4,10 +4,10 @@ on a scale folder of the tables and on the copy with odd rows."""
 import pytest
 
 from flightlake import jobs
-from flightlake.plans import core, history, quality, reports, state
+from flightlake.plans import core, history, models, quality, reports, state
 from flightlake.sources import archive
 from flightlake.streaming import jobs as streaming
-from tests.oracle import assert_same_rows
+from tests.sql_check import assert_same_rows
 
 CASES = {
     "clean_flights": (jobs.clean_flights, core.CLEAN_FLIGHTS_SQL),
@@ -79,6 +79,7 @@ CASES = {
     "stream_emergency_alerts": (jobs.stream_emergency_alerts, streaming.EMERGENCY_ALERTS_SQL),
     "stream_dedup_rows": (jobs.stream_dedup_rows, streaming.DEDUP_ROWS_SQL),
     "stream_archive_sink": (jobs.stream_archive_sink, streaming.ARCHIVE_SINK_SQL),
+    "route_duration_by_model": (jobs.route_duration_by_model, models.ROUTE_DURATION_BY_MODEL_SQL),
 }
 
 
