@@ -464,15 +464,16 @@ GROUP BY flight_id"""
 
 
 def _positions(flights: DataFrame) -> DataFrame:
-    """One position per flight and fetch, hash-partitioned by flight.
+    """One position per flight and fetch.
 
-    Partitioning on flight_id alone also satisfies the deduplication on
-    (flight_id, snapshot_ts), so the per-flight window that follows reuses
-    the same shuffle.
+    Copies are combined on each task before any shuffle (a key-only
+    distinct), so even a fetch landed many times sends each position across
+    the network once; the per-flight window that follows shuffles by
+    flight_id, and a flight has at most one position per fetch.
     """
     pos = flights.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
         "flight_id", "snapshot_ts", "latitude", "longitude", "time")
-    return pos.repartition("flight_id").distinct()
+    return pos.distinct()
 
 
 def _with_previous(pos: DataFrame) -> DataFrame:

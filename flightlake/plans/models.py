@@ -32,20 +32,25 @@ def complete_flights(flights: DataFrame) -> DataFrame:
     The duration runs from the last ground report before the first airborne
     report to the first ground report after the last airborne one, measured
     on fetch instants, so it brackets the true airborne time to within one
-    fetch interval at each end.
+    fetch interval at each end. Each flight's (instant, on-ground) points are
+    gathered in one aggregation (copies collapse in the set on each task; a
+    flight has at most one point per fetch) and read with array functions,
+    so no join back to the flight rows is needed.
     """
-    secs = clock.epoch_seconds("snapshot_ts")
-    air = F.col("on_ground") == 0
-    ground = F.col("on_ground") == 1
+    point = F.struct(clock.epoch_seconds("snapshot_ts").alias("s"), F.col("on_ground").alias("g"))
     per = flights.groupBy("flight_id").agg(
-        F.min(F.when(air, secs)).alias("_fa"), F.max(F.when(air, secs)).alias("_la"),
+        F.collect_set(point).alias("_pts"),
         F.min("aircraft_code").alias("aircraft_code"),
         F.min("origin_airport_iata").alias("origin_airport_iata"),
         F.min("destination_airport_iata").alias("destination_airport_iata"))
-    bounds = flights.join(per.select("flight_id", "_fa", "_la"), "flight_id").groupBy("flight_id").agg(
-        F.max(F.when(ground & (secs < F.col("_fa")), secs)).alias("_takeoff"),
-        F.min(F.when(ground & (secs > F.col("_la")), secs)).alias("_landing"))
-    done = per.join(bounds, "flight_id").filter(F.col("_takeoff").isNotNull() & F.col("_landing").isNotNull())
+    airborne = F.transform(F.filter("_pts", lambda p: p["g"] == 0), lambda p: p["s"])
+    with_air = per.withColumn("_fa", F.array_min(airborne)).withColumn("_la", F.array_max(airborne))
+    takeoff = F.array_max(F.transform(
+        F.filter("_pts", lambda p: (p["g"] == 1) & (p["s"] < F.col("_fa"))), lambda p: p["s"]))
+    landing = F.array_min(F.transform(
+        F.filter("_pts", lambda p: (p["g"] == 1) & (p["s"] > F.col("_la"))), lambda p: p["s"]))
+    done = (with_air.withColumn("_takeoff", takeoff).withColumn("_landing", landing)
+            .filter(F.col("_takeoff").isNotNull() & F.col("_landing").isNotNull()))
     return done.select("flight_id", "aircraft_code", "origin_airport_iata", "destination_airport_iata",
                        ((F.col("_landing") - F.col("_takeoff")) / 60.0).alias("duration_min"))
 

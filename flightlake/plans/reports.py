@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlake import sql
+from flightlake.functions.codes import present
 from flightlake.operators.cleaning import clean_flights, distinct_fetch_rows
 from flightlake.operators.enrich import airline_names
 from flightlake.operators.joins import broadcast_checked
@@ -145,7 +146,7 @@ SELECT snapshot_ts, name, n AS active_flights_count FROM ranked WHERE r = 1"""
 
 def top_manufacturer(flights: DataFrame, aircraft_types: DataFrame) -> DataFrame:
     """Per fetch, the aircraft manufacturer with most active flights."""
-    rows = distinct_fetch_rows(clean_flights(flights), ["aircraft_code"])
+    rows = distinct_fetch_rows(clean_flights(flights).filter(present("aircraft_code")), ["aircraft_code"])
     per_code = rows.groupBy("snapshot_ts", "aircraft_code").agg(F.count(F.lit(1)).alias("n"))
     makers = broadcast_checked(aircraft_types.filter(F.col("manufacturer").isNotNull())
                                .select("aircraft_code", "manufacturer"))
@@ -159,7 +160,8 @@ def top_manufacturer(flights: DataFrame, aircraft_types: DataFrame) -> DataFrame
 TOP_MANUFACTURER_SQL = sql.with_ctes(sql.CLEAN_FLIGHTS, sql.FETCH_ROWS) + """
 , counts AS (SELECT f.snapshot_ts, t.manufacturer, count(*) AS n FROM fetch_rows f
              JOIN aircraft_types t ON t.aircraft_code = f.aircraft_code
-             WHERE t.manufacturer IS NOT NULL GROUP BY f.snapshot_ts, t.manufacturer)
+             WHERE t.manufacturer IS NOT NULL AND f.aircraft_code NOT IN ('', 'N/A')
+             GROUP BY f.snapshot_ts, t.manufacturer)
 , ranked AS (SELECT *, row_number() OVER (PARTITION BY snapshot_ts
                                           ORDER BY n DESC, manufacturer ASC) AS r FROM counts)
 SELECT snapshot_ts, manufacturer, n AS active_flights_count FROM ranked WHERE r = 1"""

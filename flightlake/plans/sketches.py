@@ -13,14 +13,27 @@ from pyspark.sql import functions as F
 from flightlake.operators.cleaning import clean_flights, distinct_fetch_rows
 
 
-def approx_distinct_aircraft_per_airline(flights: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per airline code, a HyperLogLog++ estimate of distinct transponder addresses.
+def approx_distinct_aircraft_per_airline(flights: DataFrame, method: str = "exact",
+                                         rsd: float = 0.01) -> DataFrame:
+    """Per airline code, the number of distinct transponder addresses flown.
 
-    ``rsd`` is the relative standard deviation; 0.01 keeps every airline well
-    within a few percent of the exact count.
+    ``method="exact"`` (the default) counts distinct (airline, aircraft)
+    pairs: the pairs are combined on each task before the shuffle, and their
+    number per task is bounded by the fleet, not by the rows, so the
+    shuffle stays small and the answer has no error. ``method="sketch"``
+    uses HyperLogLog++ with relative standard deviation ``rsd``; its buffer
+    is a fixed register array per airline per task (about 12 KB at 1%),
+    which only pays off when the distinct values per group far outnumber
+    groups times tasks.
     """
-    return (clean_flights(flights).groupBy("airline_icao")
-            .agg(F.approx_count_distinct("icao_24bit", rsd).cast("double").alias("approx_aircraft")))
+    rows = clean_flights(flights)
+    if method == "sketch":
+        estimate = F.approx_count_distinct("icao_24bit", rsd)
+    elif method == "exact":
+        estimate = F.countDistinct("icao_24bit")
+    else:
+        raise ValueError(f"unknown method {method!r}")
+    return rows.groupBy("airline_icao").agg(estimate.cast("double").alias("approx_aircraft"))
 
 
 def approx_distance_quantiles(distances: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -9,13 +9,19 @@ from flightlake.plans import sketches
 from flightlake.sources.tables import read_table
 
 
-def test_distinct_aircraft_within_five_percent(spark, sf001):
-    approx = {r.airline_icao: r.approx_aircraft for r in jobs.approx_distinct_aircraft_per_airline(spark, sf001).collect()}
-    exact = {r.airline_icao: r.n for r in clean_flights(read_table(spark, sf001, "flights"))
-             .groupBy("airline_icao").agg(F.countDistinct("icao_24bit").alias("n")).collect()}
+@pytest.mark.parametrize("method", ["exact", "sketch"])
+def test_distinct_aircraft_within_five_percent(spark, sf001, method):
+    flights = read_table(spark, sf001, "flights")
+    approx = {r.airline_icao: r.approx_aircraft
+              for r in sketches.approx_distinct_aircraft_per_airline(flights, method).collect()}
+    exact = {}
+    for r in clean_flights(flights).select("airline_icao", "icao_24bit").distinct().collect():
+        exact.setdefault(r.airline_icao, set())
+        if r.icao_24bit is not None:
+            exact[r.airline_icao].add(r.icao_24bit)
     assert set(approx) == set(exact)
-    for code, n in exact.items():
-        assert abs(approx[code] - n) <= 0.05 * n
+    for code, seen in exact.items():
+        assert abs(approx[code] - len(seen)) <= 0.05 * len(seen)
 
 
 def test_quantiles_within_one_percent_of_rank(spark, sf001):
