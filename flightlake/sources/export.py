@@ -21,8 +21,8 @@ def _csv_ready(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """One report as headed CSV files in its own folder (replaced if present)."""
-    _csv_ready(df).write.mode("overwrite").option("header", True).csv(path)
+    """One report as headed CSV files in its own, new folder (an existing one is an error)."""
+    _csv_ready(df).write.mode("errorifexists").option("header", True).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -16,10 +16,11 @@ MARK = schemas._schema(("high_water", schemas.TS))
 
 def report_batch(batch: DataFrame, batch_id: int, table: str) -> None:
     spark = batch.sparkSession
-    earlier = [v for v in sinks.committed_versions(spark, f"{table}/report") if v < batch_id]
-    if earlier:
-        previous = spark.read.schema(LATE_FETCHES).parquet(sinks._version_path(f"{table}/report", earlier[-1]))
-        mark = spark.read.schema(MARK).parquet(sinks._version_path(f"{table}/mark", earlier[-1]))
+    previous_id = sinks.latest_before(spark, f"{table}/report", batch_id)
+    if previous_id is not None:
+        previous = spark.read.schema(LATE_FETCHES).parquet(
+            sinks.version_path(spark, f"{table}/report", previous_id))
+        mark = spark.read.schema(MARK).parquet(sinks.version_path(spark, f"{table}/mark", previous_id))
     else:
         previous = spark.createDataFrame([], LATE_FETCHES)
         mark = spark.createDataFrame([], MARK)
@@ -42,5 +43,5 @@ def report_batch(batch: DataFrame, batch_id: int, table: str) -> None:
     new_mark = batch.select(F.max("snapshot_ts").alias("_m")).select(
         F.greatest(F.col("_m"), high_water).alias("high_water"))
     # The mark is written first: a completed report version implies its mark.
-    new_mark.write.mode("overwrite").parquet(sinks._version_path(f"{table}/mark", batch_id))
-    report.write.mode("overwrite").parquet(sinks._version_path(f"{table}/report", batch_id))
+    sinks.write_version(new_mark, f"{table}/mark", batch_id)
+    sinks.write_version(report, f"{table}/report", batch_id)
