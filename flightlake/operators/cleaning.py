@@ -8,6 +8,11 @@ from flightlake.functions.codes import known
 
 FETCH_KEY = ["flight_id", "snapshot_ts"]
 
+# Session setting: "true" declares that the flights input holds no exact
+# repeats (for example, it was landed through the deduplicating stream), so
+# reports skip their deduplication shuffle.
+DEDUPLICATED_INPUT = "flightlake.flights.deduplicated"
+
 
 def clean_flights(flights: DataFrame) -> DataFrame:
     """Flights with a known origin, destination and airline code.
@@ -36,4 +41,7 @@ def distinct_fetch_rows(flights: DataFrame, columns: list[str] | None = None) ->
     ``columns`` every column is kept.
     """
     keep = flights.columns if columns is None else list(dict.fromkeys(FETCH_KEY + list(columns)))
-    return flights.select(*keep).distinct()
+    projected = flights.select(*keep)
+    if flights.sparkSession.conf.get(DEDUPLICATED_INPUT, "false").lower() == "true":
+        return projected
+    return projected.distinct()
