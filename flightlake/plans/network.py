@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from flightlake.operators.cleaning import clean_flights
 from flightlake.operators.joins import BROADCAST_MAX_ROWS, checked_rows
+from flightlake.session import checkpoint_root
 
 
 def route_edges(flights: DataFrame) -> DataFrame:
@@ -45,6 +46,7 @@ def pagerank(flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
     the L1 change of one step is below ``tolerance`` (checked every
     ``check_every`` steps).
     """
+    checkpoint_root(flights.sparkSession)
     edges = route_edges(flights).checkpoint()
     nodes = _nodes(edges).checkpoint()
     n = checked_rows(nodes)
@@ -80,6 +82,7 @@ def connected_components(flights: DataFrame, max_iterations: int = 1000) -> Data
     and its neighbours until no label changes; the number of rounds is the
     component diameter, not the number of nodes.
     """
+    checkpoint_root(flights.sparkSession)
     directed = route_edges(flights).select("src", "dst")
     edges = directed.union(directed.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
         .distinct().checkpoint()
@@ -114,6 +117,7 @@ def hop_distance(flights: DataFrame, hub: str | None = None, max_hops: int = 10_
     """
     if hub is None:
         hub = busiest_origin(flights)
+    checkpoint_root(flights.sparkSession)
     edges = route_edges(flights).select("src", "dst").checkpoint()
     spark = flights.sparkSession
     reached = spark.createDataFrame([(hub, 0)], "airport_iata string, hops int")

@@ -26,9 +26,15 @@ def test_classifier_beats_the_majority_code(spark, sf001):
     assert c[c.split == "missing"].predicted_code.notna().all()
 
 
-def test_clusters_cover_usable_airports(spark, sf001):
+def test_clusters_are_compact(spark, sf001):
     c = jobs.airport_location_clusters(spark, sf001).toPandas()
     assert c.cluster.nunique() == 12 and c[["lat", "lon"]].notna().all().all()
+    la, lo = np.radians(c.lat.to_numpy()), np.radians(c.lon.to_numpy())
+    xyz = np.stack([np.cos(la) * np.cos(lo), np.cos(la) * np.sin(lo), np.sin(la)], axis=1)
+    centres = {k: xyz[c.cluster.to_numpy() == k].mean(axis=0) for k in c.cluster.unique()}
+    own = np.linalg.norm(xyz - np.stack([centres[k] for k in c.cluster]), axis=1).mean()
+    overall = np.linalg.norm(xyz - xyz.mean(axis=0), axis=1).mean()
+    assert own < 0.5 * overall
 
 
 def test_name_groups_match_python(spark, odd):
