@@ -40,9 +40,8 @@ def country_lookup(aliases: DataFrame, codes: DataFrame, continents: DataFrame)
 
 def resolve_countries(df: DataFrame, lookup: DataFrame, country_col: str = "country") -> DataFrame:
     """``df`` with ``alpha2`` and ``continent`` of its ``country_col`` (NULL if unknown)."""
-    keyed = lookup.withColumnRenamed("country", "_lookup_country")
-    return df.join(broadcast_checked(keyed), df[country_col] == keyed["_lookup_country"], "left") \
-        .drop("_lookup_country")
+    keyed = broadcast_checked(lookup.withColumnRenamed("country", "_lookup_country"))
+    return df.join(keyed, df[country_col] == keyed["_lookup_country"], "left").drop("_lookup_country")
 
 
 def country_continent(airports: DataFrame, lookup: DataFrame) -> DataFrame:
