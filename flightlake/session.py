@@ -66,3 +66,25 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def scale_settings(total_cores: int, scanned_bytes: int,
+                   target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Session settings sized for a cluster run over ``scanned_bytes`` of input.
+
+    The initial shuffle partition count is chosen so that a shuffle of about
+    the scanned size lands near ``target_partition_bytes`` per partition
+    (and at least two waves of ``total_cores`` tasks); adaptive execution
+    then coalesces small partitions towards the same advisory size and
+    splits skewed ones. Scan splits stay at 128 MB so every core gets work.
+    """
+    partitions = max(2 * total_cores, -(-scanned_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
+    }

@@ -77,3 +77,11 @@ def test_declared_deduplicated_input_skips_the_shuffle(spark, sf001):
         assert _same(got, expected)
     finally:
         spark.conf.unset(DEDUPLICATED_INPUT)
+
+
+def test_scale_settings():
+    from flightlake.session import scale_settings
+    big = scale_settings(total_cores=8000, scanned_bytes=20 * 1024 ** 4)
+    assert int(big["spark.sql.shuffle.partitions"]) == 81920
+    small = scale_settings(total_cores=8, scanned_bytes=10 * 1024 ** 2)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
