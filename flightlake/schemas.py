@@ -9,11 +9,11 @@ from pyspark.sql import types as T
 S, D, I, L, TS = T.StringType(), T.DoubleType(), T.IntegerType(), T.LongType(), T.TimestampType()
 
 
-def _schema(*fields) -> T.StructType:
+def struct(*fields) -> T.StructType:
     return T.StructType([T.StructField(name, kind, True) for name, kind in fields])
 
 
-FLIGHTS = _schema(
+FLIGHTS = struct(
     ("flight_id", S), ("icao_24bit", S), ("latitude", D), ("longitude", D),
     ("heading", I), ("altitude", I), ("ground_speed", I), ("squawk", S),
     ("aircraft_code", S), ("registration", S), ("time", L),
@@ -23,18 +23,18 @@ FLIGHTS = _schema(
 )
 
 # The airport listing arrives as text in every column, coordinates included.
-AIRPORTS = _schema(
+AIRPORTS = struct(
     ("name", S), ("iata", S), ("icao", S), ("latitude", S), ("longitude", S),
     ("country", S), ("altitude", S),
 )
 
-AIRLINES = _schema(("name", S), ("code", S), ("icao", S))
+AIRLINES = struct(("name", S), ("code", S), ("icao", S))
 
-COUNTRY_CODES = _schema(("country", S), ("alpha2", S))
-COUNTRY_ALIASES = _schema(("country", S), ("alpha2", S))
-COUNTRY_CONTINENTS = _schema(("alpha2", S), ("continent", S))
-AIRCRAFT_TYPES = _schema(("aircraft_code", S), ("manufacturer", S), ("model", S), ("engine_count", I))
-AIRLINE_COUNTRIES = _schema(("icao", S), ("country", S))
+COUNTRY_CODES = struct(("country", S), ("alpha2", S))
+COUNTRY_ALIASES = struct(("country", S), ("alpha2", S))
+COUNTRY_CONTINENTS = struct(("alpha2", S), ("continent", S))
+AIRCRAFT_TYPES = struct(("aircraft_code", S), ("manufacturer", S), ("model", S), ("engine_count", I))
+AIRLINE_COUNTRIES = struct(("icao", S), ("country", S))
 
 TABLES = {
     "flights": FLIGHTS,
@@ -49,7 +49,7 @@ TABLES = {
 
 # Partition columns of every archive; strings, so '07' keeps its leading zero.
 PARTITION_COLUMNS = ("snapshot_date", "snapshot_hour")
-SNAPSHOT_COLUMNS = _schema(("snapshot_ts", TS), ("snapshot_date", S), ("snapshot_hour", S))
+SNAPSHOT_COLUMNS = struct(("snapshot_ts", TS), ("snapshot_date", S), ("snapshot_hour", S))
 
 
 def archived(schema: T.StructType) -> T.StructType:

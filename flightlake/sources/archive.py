@@ -121,3 +121,13 @@ INGESTED_AIRPORTS_SQL = (f"SELECT *, {LISTING_INSTANT_SQL} AS snapshot_ts, '2024
 
 INGESTED_AIRLINES_SQL = (f"SELECT *, {LISTING_INSTANT_SQL} AS snapshot_ts, '2024-05-20' AS snapshot_date, "
                          "'00' AS snapshot_hour FROM airlines")
+
+
+def landed_fetches(spark: SparkSession, path: str,
+                   schema: T.StructType = schemas.FLIGHTS_ARCHIVE) -> DataFrame:
+    """The ledger of an archive: each landed fetch with its partition and row count.
+
+    Only the fetch instant and the partition keys are read.
+    """
+    return (read(spark, path, schema).groupBy("snapshot_ts", DATE, HOUR)
+            .agg(F.count(F.lit(1)).alias("rows")))

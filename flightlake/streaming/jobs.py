@@ -152,12 +152,12 @@ def late_fetch_report(stream: DataFrame, table: str, checkpoint: str) -> Streami
             .trigger(availableNow=True).start())
 
 
-CURRENT_POSITIONS = schemas._schema(
+CURRENT_POSITIONS = schemas.struct(
     ("flight_id", schemas.S), ("snapshot_ts", schemas.TS), ("latitude", schemas.D),
     ("longitude", schemas.D), ("altitude", schemas.I), ("on_ground", schemas.I))
-ALERTS = schemas._schema(("flight_id", schemas.S), ("squawk", schemas.S), ("snapshot_ts", schemas.TS))
-HOURLY = schemas._schema(("window_start", schemas.TS), ("window_end", schemas.TS), ("flights", schemas.L))
-AIRLINE_REPORTS = schemas._schema(("airline_icao", schemas.S), ("reports", schemas.L))
+ALERTS = schemas.struct(("flight_id", schemas.S), ("squawk", schemas.S), ("snapshot_ts", schemas.TS))
+HOURLY = schemas.struct(("window_start", schemas.TS), ("window_end", schemas.TS), ("flights", schemas.L))
+AIRLINE_REPORTS = schemas.struct(("airline_icao", schemas.S), ("reports", schemas.L))
 
 
 # Reference SQL of the final results of the streaming jobs over the feed table.

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from flightlake import schemas
 from flightlake.streaming import sinks
 
-LATE_FETCHES = schemas._schema(
+LATE_FETCHES = schemas.struct(
     ("snapshot_ts", schemas.TS), ("arrival_batch", schemas.L), ("rows", schemas.L),
     ("newer_landed", schemas.TS), ("late_minutes", schemas.D))
-MARK = schemas._schema(("high_water", schemas.TS))
+MARK = schemas.struct(("high_water", schemas.TS))
 
 
 def report_batch(batch: DataFrame, batch_id: int, table: str) -> None:
