@@ -239,6 +239,14 @@ def speed_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return history.speed_anomalies(load_tables(spark, root).flights)
 
 
+def daily_regional_leaders(spark: SparkSession, root: str) -> DataFrame:
+    return history.daily_regional_leaders(_enriched(load_tables(spark, root)))
+
+
+def longest_route_per_airline(spark: SparkSession, root: str) -> DataFrame:
+    return history.longest_route_per_airline(_distances(load_tables(spark, root)))
+
+
 # Approximate aggregates -----------------------------------------------------
 
 def approx_distinct_aircraft_per_airline(spark: SparkSession, root: str) -> DataFrame:

@@ -521,3 +521,55 @@ SPEED_ANOMALIES_SQL = "WITH " + _POSITIONS_SQL + f"""
                  AS implied_kmh
         FROM legs WHERE ptime IS NOT NULL AND time IS NOT NULL AND time <> ptime)
 SELECT * FROM k WHERE implied_kmh > 1500"""
+
+
+def daily_regional_leaders(enriched: DataFrame) -> DataFrame:
+    """Per UTC day and continent, the airline name with most distinct regional flights.
+
+    Regional rows start and end on the same known continent; a NULL airline
+    name pools unmatched codes and can lead. Ties go to the smaller name,
+    NULL last. The archive-wide, day-level companion of the per-fetch
+    regional report.
+    """
+    regional = enriched.filter(F.col("continent") == F.col("dest_continent"))
+    counts = regional.groupBy(clock.utc_date("snapshot_ts").alias("flight_date"), "continent",
+                              "airline_name").agg(F.countDistinct("flight_id").alias("flights"))
+    order = [F.col("flights").desc(), F.col("airline_name").asc_nulls_last()]
+    return top_k_per_group(counts, ["flight_date", "continent"], order, 1, rank_col=None).select(
+        "flight_date", "continent", "airline_name", "flights")
+
+
+DAILY_REGIONAL_LEADERS_SQL = sql.with_ctes(*sql.ENRICHED_CTES) + """
+, c AS (SELECT CAST(timezone('UTC', snapshot_ts) AS DATE) AS flight_date, continent, airline_name,
+               count(DISTINCT flight_id) AS flights
+        FROM enriched WHERE continent = dest_continent GROUP BY 1, 2, 3)
+, r AS (SELECT *, row_number() OVER (PARTITION BY flight_date, continent
+                                     ORDER BY flights DESC, airline_name ASC NULLS LAST) AS q FROM c)
+SELECT flight_date, continent, airline_name, flights FROM r WHERE q = 1"""
+
+
+def longest_route_per_airline(distances: DataFrame) -> DataFrame:
+    """Per airline code, its longest route flown, with the airports' names.
+
+    Routes are reduced to distinct (airline, codes, airport rows, distance)
+    before ranking, so the window sees one row per route an airline flies.
+    Ties: distance rounded to 6 places, then origin and destination code,
+    then the airport names (NULL last).
+    """
+    routes = distances.filter(F.col("distance").isNotNull()).select(
+        "airline_icao", "origin_airport_iata", "destination_airport_iata", "name_airport",
+        "dest_airport_name", "distance").distinct()
+    order = [F.round("distance", 6).desc(), F.col("origin_airport_iata").asc(),
+             F.col("destination_airport_iata").asc(), F.col("name_airport").asc_nulls_last(),
+             F.col("dest_airport_name").asc_nulls_last()]
+    return top_k_per_group(routes, ["airline_icao"], order, 1, rank_col=None)
+
+
+LONGEST_ROUTE_PER_AIRLINE_SQL = sql.with_ctes(*sql.DISTANCE_CTES) + """
+, r AS (SELECT DISTINCT airline_icao, origin_airport_iata, destination_airport_iata, name_airport,
+               dest_airport_name, distance FROM flight_distances WHERE distance IS NOT NULL)
+, k AS (SELECT *, row_number() OVER (PARTITION BY airline_icao ORDER BY round(distance, 6) DESC,
+               origin_airport_iata, destination_airport_iata, name_airport ASC NULLS LAST,
+               dest_airport_name ASC NULLS LAST) AS q FROM r)
+SELECT airline_icao, origin_airport_iata, destination_airport_iata, name_airport, dest_airport_name,
+       distance FROM k WHERE q = 1"""

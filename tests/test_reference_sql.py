@@ -80,6 +80,8 @@ CASES = {
     "stream_dedup_rows": (jobs.stream_dedup_rows, streaming.DEDUP_ROWS_SQL),
     "stream_archive_sink": (jobs.stream_archive_sink, streaming.ARCHIVE_SINK_SQL),
     "route_duration_by_model": (jobs.route_duration_by_model, models.ROUTE_DURATION_BY_MODEL_SQL),
+    "daily_regional_leaders": (jobs.daily_regional_leaders, history.DAILY_REGIONAL_LEADERS_SQL),
+    "longest_route_per_airline": (jobs.longest_route_per_airline, history.LONGEST_ROUTE_PER_AIRLINE_SQL),
 }
 
 
