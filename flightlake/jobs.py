@@ -362,9 +362,8 @@ def current_flight_state_upsert(spark: SparkSession, root: str) -> DataFrame:
 def result_csv_export(spark: SparkSession, root: str) -> DataFrame:
     """Export the six reports over every fetch as headed CSV; one row per exported report."""
     t = load_tables(spark, root)
-    airports = _clean_airports(t)
-    results = run.six_reports(t.flights, airports, t.airlines)
-    return run.export_reports(spark, results, scratch_path(spark, "reports-csv"))
+    return run.export_six_reports(spark, t.flights, _clean_airports(t), t.airlines,
+                                  scratch_path(spark, "reports-csv"))
 
 
 def flight_report_run(spark: SparkSession, root: str) -> DataFrame:

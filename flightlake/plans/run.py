@@ -4,8 +4,9 @@ reports and export them as CSV.
 The run mirrors how the feed is used: the newest fetch in the input is
 landed into the hour-partitioned archive together with the airport and
 airline listings stamped with the same instant; it is read back from its
-partition, cleaned, enriched once (the enriched rows are cached for the two
-reports that share them and released at the end), reported and exported.
+partition, cleaned, enriched once (the enriched rows and the distances are
+cached for the reports that share them and released at the end), reported
+and exported.
 """
 
 from __future__ import annotations
@@ -23,11 +24,12 @@ REPORTS = ("top_airline", "top_regional_airline", "longest_flight", "avg_distanc
 
 
 def six_reports(flights: DataFrame, airports_clean: DataFrame, airlines: DataFrame,
-                enriched: DataFrame | None = None) -> dict[str, DataFrame]:
+                enriched: DataFrame | None = None, distances: DataFrame | None = None
+                ) -> dict[str, DataFrame]:
     """The six reports over ``flights``, keyed by report name."""
     enriched = enriched if enriched is not None else enrich.enriched_flights(
         flights, airports_clean, airlines)
-    distances = enrich.flight_distances(flights, airports_clean)
+    distances = distances if distances is not None else enrich.flight_distances(flights, airports_clean)
     return {
         "top_airline": reports.top_airline(flights, airlines),
         "top_regional_airline": reports.top_regional_airline(enriched),
@@ -53,6 +55,23 @@ def export_reports(spark: SparkSession, results: dict[str, DataFrame], out_root:
     return summary
 
 
+def export_six_reports(spark: SparkSession, flights: DataFrame, airports_clean: DataFrame,
+                       airlines: DataFrame, out_root: str) -> DataFrame:
+    """Produce and export the six reports; returns the export summary.
+
+    The enriched rows and the distances each feed two reports, so they are
+    cached for the export and released afterwards.
+    """
+    enriched = enrich.enriched_flights(flights, airports_clean, airlines).cache()
+    distances = enrich.flight_distances(flights, airports_clean).cache()
+    try:
+        results = six_reports(flights, airports_clean, airlines, enriched, distances)
+        return export_reports(spark, results, out_root)
+    finally:
+        enriched.unpersist()
+        distances.unpersist()
+
+
 def report_run(spark: SparkSession, flights: DataFrame, airports: DataFrame, airlines: DataFrame,
                lookup: DataFrame, work_root: str) -> DataFrame:
     """Land the newest fetch of ``flights``, report on it, export; returns the export summary."""
@@ -72,9 +91,4 @@ def report_run(spark: SparkSession, flights: DataFrame, airports: DataFrame, air
                                            schemas.AIRLINES_ARCHIVE).select(*schemas.AIRLINES.fieldNames())
 
     airports_clean = lookups.clean_airports(airports_now, lookup)
-    enriched = enrich.enriched_flights(landed, airports_clean, airlines_now).cache()
-    try:
-        results = six_reports(landed, airports_clean, airlines_now, enriched)
-        return export_reports(spark, results, f"{work_root}/reports")
-    finally:
-        enriched.unpersist()
+    return export_six_reports(spark, landed, airports_clean, airlines_now, f"{work_root}/reports")
