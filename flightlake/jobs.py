@@ -13,9 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.operators import cleaning, enrich, lookups
 from flightlake import schemas
 from flightlake.functions import clock
+from flightlake.operators import cleaning, enrich, lookups
 from flightlake.plans import core, history, models, network, quality, reports, run, sketches, state
 from flightlake.session import scratch_path
 from flightlake.sources import archive
@@ -43,45 +43,55 @@ def _enriched(t: Tables) -> DataFrame:
 # Cleaned and enriched views -------------------------------------------------
 
 def clean_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Flights with a known origin, destination and airline code."""
     return cleaning.clean_flights(load_tables(spark, root).flights)
 
 
 def clean_airlines(spark: SparkSession, root: str) -> DataFrame:
+    """Airline listing rows with a usable ICAO code, otherwise unchanged."""
     return cleaning.clean_airlines(load_tables(spark, root).airlines)
 
 
 def country_continent(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct non-NULL airport country spelling with its code and continent."""
     t = load_tables(spark, root)
     return lookups.country_continent(t.airports, _lookup(t))
 
 
 def clean_airports(spark: SparkSession, root: str) -> DataFrame:
+    """Usable airports with their continent."""
     return _clean_airports(load_tables(spark, root))
 
 
 def airport_coordinates(spark: SparkSession, root: str) -> DataFrame:
+    """Every airport listing row with its coordinates read as numbers, or NULL."""
     return core.airport_coordinates(load_tables(spark, root).airports)
 
 
 def flight_distances(spark: SparkSession, root: str) -> DataFrame:
+    """Clean flights (repeats once) with both airports and the route distance."""
     return _distances(load_tables(spark, root))
 
 
 def enriched_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Clean flights (repeats once) left-joined to origin, airline and destination."""
     return _enriched(load_tables(spark, root))
 
 
 def route_distances(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct airport pair flown, once per pair of listing rows, with its distance."""
     t = load_tables(spark, root)
     return core.route_distances(t.flights, _clean_airports(t))
 
 
 def unresolved_countries(spark: SparkSession, root: str) -> DataFrame:
+    """Country spellings (NULL included) that resolve to no continent, with row counts."""
     t = load_tables(spark, root)
     return core.unresolved_countries(t.airports, _lookup(t))
 
 
 def orphan_flight_references(spark: SparkSession, root: str) -> DataFrame:
+    """Codes on clean flights that match no clean airport or airline."""
     t = load_tables(spark, root)
     return core.orphan_flight_references(t.flights, _clean_airports(t), t.airlines)
 
@@ -89,45 +99,55 @@ def orphan_flight_references(spark: SparkSession, root: str) -> DataFrame:
 # Per-fetch reports ----------------------------------------------------------
 
 def top_airline(spark: SparkSession, root: str) -> DataFrame:
+    """Per fetch, the airline code with most flights, named from the listing."""
     t = load_tables(spark, root)
     return reports.top_airline(t.flights, t.airlines)
 
 
 def airline_flight_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Active flights per fetch and airline code ('' is a code of its own)."""
     return reports.airline_flight_counts(load_tables(spark, root).flights)
 
 
 def regional_flight_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per fetch, continent and airline name, joined rows that start and end there."""
     return reports.regional_flight_counts(_enriched(load_tables(spark, root)))
 
 
 def top_regional_airline(spark: SparkSession, root: str) -> DataFrame:
+    """Per fetch and continent, the airline name with most regional flights (NULL can win)."""
     return reports.top_regional_airline(_enriched(load_tables(spark, root)))
 
 
 def longest_flight(spark: SparkSession, root: str) -> DataFrame:
+    """Per fetch, the flight with the longest airport-to-airport distance."""
     return reports.longest_flight(_distances(load_tables(spark, root)))
 
 
 def avg_distance_by_continent(spark: SparkSession, root: str) -> DataFrame:
+    """Per fetch, the mean route distance per origin continent (NULLs skipped)."""
     return reports.avg_distance_by_continent(_distances(load_tables(spark, root)))
 
 
 def top_airline_by_name(spark: SparkSession, root: str) -> DataFrame:
+    """Per fetch, the airline name with most flights, merging codes that share a name."""
     t = load_tables(spark, root)
     return reports.top_airline_by_name(t.flights, t.airlines)
 
 
 def top_manufacturer(spark: SparkSession, root: str) -> DataFrame:
+    """Per fetch, the aircraft manufacturer with most active flights."""
     t = load_tables(spark, root)
     return reports.top_manufacturer(t.flights, t.aircraft_types)
 
 
 def top_models_by_origin_country(spark: SparkSession, root: str) -> DataFrame:
+    """Per fetch and origin-airport country (NULL for unknown origins), the top models."""
     return reports.top_models_by_origin_country(_enriched(load_tables(spark, root)))
 
 
 def top_models_by_airline_country(spark: SparkSession, root: str) -> DataFrame:
+    """Per fetch and airline home country, the top models; carriers without a country drop out."""
     t = load_tables(spark, root)
     return reports.top_models_by_airline_country(t.flights, t.airline_countries)
 
@@ -135,129 +155,159 @@ def top_models_by_airline_country(spark: SparkSession, root: str) -> DataFrame:
 # Archive-wide analyses ------------------------------------------------------
 
 def flight_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """Per flight: first and last fetch, fetch count, highest altitude, ever on ground."""
     return history.flight_lifecycle(load_tables(spark, root).flights)
 
 
 def hourly_active_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC hour: fetches, distinct flights, and distinct flights seen airborne."""
     return history.hourly_active_flights(load_tables(spark, root).flights)
 
 
 def daily_airline_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct flights per UTC date and airline code among clean rows."""
     return history.daily_airline_activity(load_tables(spark, root).flights)
 
 
 def airline_rank_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC date, the airline code with the most distinct flights."""
     return history.airline_rank_history(load_tables(spark, root).flights)
 
 
 def airport_daily_departures(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct flights per UTC date and origin code among clean rows."""
     return history.airport_daily_departures(load_tables(spark, root).flights)
 
 
 def route_popularity(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 routes with most distinct flights, ranked 1..20."""
     return history.route_popularity(load_tables(spark, root).flights)
 
 
 def fleet_utilisation(spark: SparkSession, root: str) -> DataFrame:
+    """Per registration: distinct flights and fetches, first and last fetch, airlines flown for."""
     return history.fleet_utilisation(load_tables(spark, root).flights)
 
 
 def snapshot_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Consecutive fetches more than 60 minutes apart."""
     return history.snapshot_coverage_gaps(load_tables(spark, root).flights)
 
 
 def duplicate_landing_report(spark: SparkSession, root: str) -> DataFrame:
+    """Fetches holding an exact repeated row (all columns equal, NULLs equal)."""
     return history.duplicate_landing_report(load_tables(spark, root).flights)
 
 
 def stale_position_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose position report is more than 600 seconds older than its fetch."""
     return history.stale_position_report(load_tables(spark, root).flights)
 
 
 def emergency_squawk_events(spark: SparkSession, root: str) -> DataFrame:
+    """Per flight and emergency code: first fetch showing it and how many fetches did."""
     return history.emergency_squawk_events(load_tables(spark, root).flights)
 
 
 def altitude_band_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Airborne position reports (repeats once) per 5,000-foot altitude band."""
     return history.altitude_band_histogram(load_tables(spark, root).flights)
 
 
 def busiest_hour_by_continent(spark: SparkSession, root: str) -> DataFrame:
+    """Per origin continent, the UTC hour of day with most (flight, fetch) reports."""
     t = load_tables(spark, root)
     return history.busiest_hour_by_continent(t.flights, _clean_airports(t))
 
 
 def continent_flow_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct flights per (origin continent, destination continent), NULL a value of its own."""
     return history.continent_flow_matrix(_enriched(load_tables(spark, root)))
 
 
 def manufacturer_share_by_continent(spark: SparkSession, root: str) -> DataFrame:
+    """Per origin continent and manufacturer, distinct flights and their share of the continent."""
     t = load_tables(spark, root)
     return history.manufacturer_share_by_continent(t.flights, _clean_airports(t), t.aircraft_types)
 
 
 def airline_model_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per airline code, its 3 most flown models by distinct flights."""
     return history.airline_model_mix(load_tables(spark, root).flights)
 
 
 def airport_rank_per_country(spark: SparkSession, root: str) -> DataFrame:
+    """Per country, its 3 busiest origin airports by distinct flights."""
     t = load_tables(spark, root)
     return history.airport_rank_per_country(t.flights, _clean_airports(t))
 
 
 def airline_country_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Per airline code, the number of distinct destination countries reached."""
     t = load_tables(spark, root)
     return history.airline_country_reach(t.flights, _clean_airports(t))
 
 
 def regional_share_by_airline(spark: SparkSession, root: str) -> DataFrame:
+    """Per airline code, the share of its flights (with both continents known) kept on one continent."""
     return history.regional_share_by_airline(_enriched(load_tables(spark, root)))
 
 
 def flight_counts_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct flights by origin continent and country, with subtotals and a grand total."""
     t = load_tables(spark, root)
     return history.flight_counts_rollup(t.flights, _clean_airports(t))
 
 
 def longest_flights_top10(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 distinct flights with the longest route, each at its longest row."""
     return history.longest_flights_top10(_distances(load_tables(spark, root)))
 
 
 def distance_percentiles_exact(spark: SparkSession, root: str) -> DataFrame:
+    """Exact nearest-rank median and 90th percentile of distance per origin continent."""
     return history.distance_percentiles_exact(_distances(load_tables(spark, root)))
 
 
 def flight_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Per flight, its positions ordered by fetch time."""
     return history.flight_tracks(load_tables(spark, root).flights)
 
 
 def distance_flown(spark: SparkSession, root: str) -> DataFrame:
+    """Per flight, positions and the km covered between successive positions."""
     return history.distance_flown(load_tables(spark, root).flights)
 
 
 def speed_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Later positions whose jump from the previous one implies more than 1,500 km/h."""
     return history.speed_anomalies(load_tables(spark, root).flights)
 
 
 def daily_regional_leaders(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day and continent, the airline name with most distinct regional flights."""
     return history.daily_regional_leaders(_enriched(load_tables(spark, root)))
 
 
 def longest_route_per_airline(spark: SparkSession, root: str) -> DataFrame:
+    """Per airline code, its longest route flown, with the airports' names."""
     return history.longest_route_per_airline(_distances(load_tables(spark, root)))
 
 
 # Approximate aggregates -----------------------------------------------------
 
 def approx_distinct_aircraft_per_airline(spark: SparkSession, root: str) -> DataFrame:
+    """Per airline code, the number of distinct transponder addresses flown."""
     return sketches.approx_distinct_aircraft_per_airline(load_tables(spark, root).flights)
 
 
 def approx_distance_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of route distance per origin continent."""
     return sketches.approx_distance_quantiles(_distances(load_tables(spark, root)))
 
 
 def approx_heavy_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Routes carrying at least 1% of all clean flight reports."""
     return sketches.approx_heavy_routes(load_tables(spark, root).flights)
 
 
@@ -279,18 +329,22 @@ def airports_validation_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def airline_name_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Listing rows grouped by a name key blind to case, spacing and Unicode form."""
     return quality.airline_name_groups(load_tables(spark, root).airlines)
 
 
 def airport_code_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """IATA codes listed for two or more different airport rows."""
     return quality.airport_code_conflicts(load_tables(spark, root).airports)
 
 
 def airline_code_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """ICAO codes listed under two or more distinct names (NULL counts as a name)."""
     return quality.airline_code_conflicts(load_tables(spark, root).airlines)
 
 
 def aircraft_code_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Per registration with rows both missing and knowing the model code: the code to fill."""
     return quality.aircraft_code_backfill(load_tables(spark, root).flights)
 
 
@@ -401,26 +455,31 @@ def stream_dedup_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_active_flights_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the flights; distinct visible flights per one-hour window of fetch time."""
     work = _run_stream(spark, root, "stream-hourly", sjobs.active_flights_per_hour)
     return sinks.read_latest(spark, f"{work}/out", sjobs.HOURLY)
 
 
 def stream_airline_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the flights; running count of distinct reports per airline code."""
     work = _run_stream(spark, root, "stream-airlines", sjobs.airline_counts)
     return sinks.read_latest(spark, f"{work}/out", sjobs.AIRLINE_REPORTS)
 
 
 def stream_current_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the flights; upsert each flight's newest position into a keyed table."""
     work = _run_stream(spark, root, "stream-positions", sjobs.current_positions)
     return sinks.read_latest(spark, f"{work}/out", sjobs.CURRENT_POSITIONS)
 
 
 def stream_emergency_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the flights; one alert per flight and emergency code, at its earliest fetch."""
     work = _run_stream(spark, root, "stream-alerts", sjobs.emergency_alerts)
     return sinks.read_latest(spark, f"{work}/out", sjobs.ALERTS)
 
 
 def stream_late_fetch_report(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the flights; report fetches that arrive after a newer fetch was landed."""
     work = _run_stream(spark, root, "stream-late", sjobs.late_fetch_report)
     return sinks.read_latest(spark, f"{work}/out/report", late.LATE_FETCHES)
 
@@ -428,32 +487,39 @@ def stream_late_fetch_report(spark: SparkSession, root: str) -> DataFrame:
 # Route network --------------------------------------------------------------
 
 def airport_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted PageRank of airports; ranks sum to 1."""
     return network.pagerank(load_tables(spark, root).flights)
 
 
 def route_network_components(spark: SparkSession, root: str) -> DataFrame:
+    """Each airport with the smallest code of its undirected connected component."""
     return network.connected_components(load_tables(spark, root).flights)
 
 
 def hub_hop_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Fewest directed route hops from the busiest origin airport to each reachable code."""
     return network.hop_distance(load_tables(spark, root).flights)
 
 
 # Learned models -------------------------------------------------------------
 
 def flight_duration_model(spark: SparkSession, root: str) -> DataFrame:
+    """Gradient-boosted trees predicting airborne minutes from route distance and aircraft."""
     t = load_tables(spark, root)
     return models.flight_duration_model(t.flights, _distances(t), t.aircraft_types)
 
 
 def aircraft_code_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Random forest predicting a flight's model code from its flight profile."""
     t = load_tables(spark, root)
     return models.aircraft_code_classifier(t.flights, t.aircraft_types)
 
 
 def route_duration_by_model(spark: SparkSession, root: str) -> DataFrame:
+    """Airborne minutes per route and aircraft model, from flights seen from start to end."""
     return models.route_duration_by_model(load_tables(spark, root).flights)
 
 
 def airport_location_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """k-means clusters of usable airport positions on the unit sphere."""
     return models.airport_location_clusters(load_tables(spark, root).airports)
