@@ -21,9 +21,18 @@ from flightlake.functions.codes import EMERGENCY_SQUAWKS
 from flightlake.operators.cleaning import FETCH_KEY, clean_flights
 from flightlake.sources import archive
 from flightlake.streaming import sinks
+from flightlake.streaming.late import report_batch
 
 LATENESS = "14 days"
 
+# Schemas of the keyed result tables the live jobs maintain.
+CURRENT_POSITIONS = schemas.struct(
+    ("flight_id", schemas.S), ("snapshot_ts", schemas.TS), ("latitude", schemas.D),
+    ("longitude", schemas.D), ("altitude", schemas.I), ("on_ground", schemas.I))
+ALERTS = schemas.struct(("flight_id", schemas.S), ("squawk", schemas.S), ("snapshot_ts", schemas.TS))
+HOURLY = schemas.struct(("window_start", schemas.TS), ("window_end", schemas.TS), ("flights", schemas.L))
+AIRLINE_REPORTS = schemas.struct(("airline_icao", schemas.S), ("reports", schemas.L))
+
 
 def flight_stream(spark: SparkSession, folder: str, glob: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
@@ -145,20 +154,12 @@ def late_fetch_report(stream: DataFrame, table: str, checkpoint: str) -> Streami
         F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        from flightlake.streaming.late import report_batch
         report_batch(batch, batch_id, table)
 
     return (with_pos.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
-CURRENT_POSITIONS = schemas.struct(
-    ("flight_id", schemas.S), ("snapshot_ts", schemas.TS), ("latitude", schemas.D),
-    ("longitude", schemas.D), ("altitude", schemas.I), ("on_ground", schemas.I))
-ALERTS = schemas.struct(("flight_id", schemas.S), ("squawk", schemas.S), ("snapshot_ts", schemas.TS))
-HOURLY = schemas.struct(("window_start", schemas.TS), ("window_end", schemas.TS), ("flights", schemas.L))
-AIRLINE_REPORTS = schemas.struct(("airline_icao", schemas.S), ("reports", schemas.L))
-
 
 # Reference SQL of the final results of the streaming jobs over the feed table.
 ARCHIVE_SINK_SQL = ("SELECT *, strftime(timezone('UTC', snapshot_ts), '%Y-%m-%d') AS snapshot_date, "
