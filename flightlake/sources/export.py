@@ -21,8 +21,13 @@ def _csv_ready(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """One report as headed CSV files in its own, new folder (an existing one is an error)."""
-    _csv_ready(df).write.mode("errorifexists").option("header", True).csv(path)
+    """One report as headed CSV files in its own, new folder (an existing one is an error).
+
+    Values keep their edge spaces (Spark's CSV writer trims them by default,
+    and listing names carry meaningful ones).
+    """
+    (_csv_ready(df).write.mode("errorifexists").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:

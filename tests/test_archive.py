@@ -48,3 +48,20 @@ def test_landing_ignores_session_zone(spark, data_dir):
         spark.conf.set("spark.sql.session.timeZone", before)
     utc = archive.stamp(flights).select("flight_id", "snapshot_date", "snapshot_hour").collect()
     assert sorted(india) == sorted(utc)
+
+
+def test_feed_formats_round_trip(spark, data_dir):
+    from flightlake.sources.tables import read_feed
+    flights = read_table(spark, f"{data_dir}/sf0.001", "flights")
+    folder = scratch_path(spark, "test-feed-json")
+    flights.write.json(folder)
+    back = read_feed(spark, folder, "flights", "json")
+    assert back.schema == schemas.FLIGHTS
+    assert back.exceptAll(flights).isEmpty() and flights.exceptAll(back).isEmpty()
+    airlines = read_table(spark, f"{data_dir}/sf0.001", "airlines").filter(
+        (F.col("code") != "") & (F.col("icao") != "") & (F.col("name") != ""))
+    folder = scratch_path(spark, "test-feed-csv")
+    (airlines.write.option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(folder))
+    back = read_feed(spark, folder, "airlines", "csv")
+    assert back.exceptAll(airlines).isEmpty() and airlines.exceptAll(back).isEmpty()
