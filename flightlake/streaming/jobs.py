@@ -24,6 +24,9 @@ from flightlake.streaming import sinks
 from flightlake.streaming.late import report_batch
 
 LATENESS = "14 days"
+# Trigger of a catch-up run: process what has landed, then stop. A
+# continuous deployment passes e.g. {"processingTime": "1 minute"} instead.
+AVAILABLE_NOW = {"availableNow": True}
 
 # Schemas of the keyed result tables the live jobs maintain.
 CURRENT_POSITIONS = schemas.struct(
@@ -54,7 +57,8 @@ def run_available(query: StreamingQuery) -> None:
 
 # Landing --------------------------------------------------------------------
 
-def land(stream: DataFrame, archive_path: str, checkpoint: str) -> StreamingQuery:
+def land(stream: DataFrame, archive_path: str, checkpoint: str,
+         trigger: dict | None = None) -> StreamingQuery:
     """Append arriving rows to the hour-partitioned archive, exactly once.
 
     The file sink commits each micro-batch's files to its log only after
@@ -64,11 +68,11 @@ def land(stream: DataFrame, archive_path: str, checkpoint: str) -> StreamingQuer
     return (archive.stamp(stream).writeStream.format("parquet")
             .partitionBy(*schemas.PARTITION_COLUMNS)
             .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start(archive_path))
+            .trigger(**(trigger or AVAILABLE_NOW)).start(archive_path))
 
 
 def dedup_rows(stream: DataFrame, out_path: str, checkpoint: str,
-               lateness: str = LATENESS) -> StreamingQuery:
+               lateness: str = LATENESS, trigger: dict | None = None) -> StreamingQuery:
     """Land each distinct flight row once, also when a copy arrives in a later batch.
 
     Copies share (flight_id, snapshot_ts) by the feed's promise; the key set
@@ -76,13 +80,13 @@ def dedup_rows(stream: DataFrame, out_path: str, checkpoint: str,
     """
     distinct = stream.withWatermark("snapshot_ts", lateness).dropDuplicates(FETCH_KEY)
     return (distinct.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start(out_path))
+            .trigger(**(trigger or AVAILABLE_NOW)).start(out_path))
 
 
 # Keyed live results ---------------------------------------------------------
 
 def active_flights_per_hour(stream: DataFrame, table: str, checkpoint: str,
-                            lateness: str = LATENESS) -> StreamingQuery:
+                            lateness: str = LATENESS, trigger: dict | None = None) -> StreamingQuery:
     """Distinct visible flights per one-hour window of fetch time.
 
     A (window, flight) pair is counted the first time it is seen (dedup
@@ -97,23 +101,24 @@ def active_flights_per_hour(stream: DataFrame, table: str, checkpoint: str,
     result = counts.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
                            .alias("window_end"), "flights")
     return (result.writeStream.outputMode("complete").foreachBatch(sinks.replace_each_batch(table))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
 def airline_counts(stream: DataFrame, table: str, checkpoint: str,
-                   lateness: str = LATENESS) -> StreamingQuery:
+                   lateness: str = LATENESS, trigger: dict | None = None) -> StreamingQuery:
     """Running count of distinct (flight_id, snapshot_ts) reports per airline code."""
     reports = (clean_flights(stream).select("flight_id", "snapshot_ts", "airline_icao")
                .withWatermark("snapshot_ts", lateness).dropDuplicates(FETCH_KEY))
     counts = reports.groupBy("airline_icao").agg(F.count(F.lit(1)).alias("reports"))
     return (counts.writeStream.outputMode("complete").foreachBatch(sinks.replace_each_batch(table))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
 POSITION_FIELDS = ["snapshot_ts", "latitude", "longitude", "altitude", "on_ground"]
 
 
-def current_positions(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+def current_positions(stream: DataFrame, table: str, checkpoint: str,
+                      trigger: dict | None = None) -> StreamingQuery:
     """Upsert each flight's newest position into a table keyed by flight_id.
 
     The newest row is the greatest (snapshot_ts, ...) struct per flight,
@@ -123,10 +128,11 @@ def current_positions(stream: DataFrame, table: str, checkpoint: str) -> Streami
     rows = newest.select("flight_id", *[F.col(f"_p.{c}").alias(c) for c in POSITION_FIELDS])
     return (rows.writeStream.outputMode("update")
             .foreachBatch(sinks.upsert_each_batch(table, ["flight_id"], CURRENT_POSITIONS))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
-def emergency_alerts(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+def emergency_alerts(stream: DataFrame, table: str, checkpoint: str,
+                     trigger: dict | None = None) -> StreamingQuery:
     """One alert per flight and emergency code, stamped with the earliest fetch showing it.
 
     The alert table is keyed by (flight_id, squawk): a repeated or late row
@@ -137,10 +143,11 @@ def emergency_alerts(stream: DataFrame, table: str, checkpoint: str) -> Streamin
               .groupBy("flight_id", "squawk").agg(F.min("snapshot_ts").alias("snapshot_ts")))
     return (alerts.writeStream.outputMode("update")
             .foreachBatch(sinks.upsert_each_batch(table, ["flight_id", "squawk"], ALERTS))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
-def late_fetch_report(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+def late_fetch_report(stream: DataFrame, table: str, checkpoint: str,
+                      trigger: dict | None = None) -> StreamingQuery:
     """Fetches whose rows arrive after a newer fetch has already been landed.
 
     Arrival order is the order of files and of rows within them. Per
@@ -157,7 +164,7 @@ def late_fetch_report(stream: DataFrame, table: str, checkpoint: str) -> Streami
         report_batch(batch, batch_id, table)
 
     return (with_pos.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+            .trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
 

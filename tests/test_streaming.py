@@ -74,3 +74,19 @@ def test_dedup_across_batches_and_late_report(spark, flights):
     late_fetches = {r[0] for r in report.filter(F.col("arrival_batch") == 1).select("snapshot_ts").collect()}
     older_fetches = {r[0] for r in older.select("snapshot_ts").distinct().collect()}
     assert older_fetches <= late_fetches
+
+
+def test_continuous_trigger(spark, flights):
+    landing = scratch_path(spark, "test-continuous")
+    _drop(flights, landing)
+    work = scratch_path(spark, "test-continuous-out")
+    query = sjobs.emergency_alerts(sjobs.flight_stream(spark, landing), f"{work}/t", f"{work}/c",
+                                   trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = sinks.read_latest(spark, f"{work}/t", sjobs.ALERTS)
+    want = (flights.filter(F.col("squawk").isin("7500", "7600", "7700"))
+            .groupBy("flight_id", "squawk").agg(F.min("snapshot_ts").alias("snapshot_ts")))
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
