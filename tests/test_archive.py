@@ -27,7 +27,7 @@ def test_leading_zero_append_and_latest(spark, data_dir):
     latest = archive.latest_snapshot(spark, path, schemas.AIRLINES_ARCHIVE)
     assert latest.count() == n and latest.select("snapshot_hour").distinct().first()[0] == "00"
     plan = latest._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan or "snapshot_date" in plan
+    assert "(snapshot_date" in plan and "= 2024-01-02)" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
     as_of = archive.snapshot_as_of(spark, path, dt.datetime(2024, 1, 1, 7, 30, tzinfo=UTC),
                                    schemas.AIRLINES_ARCHIVE)
     assert as_of.count() == n
