@@ -289,6 +289,11 @@ def daily_regional_leaders(spark: SparkSession, root: str) -> DataFrame:
     return history.daily_regional_leaders(_enriched(load_tables(spark, root)))
 
 
+def airport_turnarounds(spark: SparkSession, root: str) -> DataFrame:
+    """Per airport, turnarounds of aircraft between two consecutive flights."""
+    return history.airport_turnarounds(load_tables(spark, root).flights)
+
+
 def longest_route_per_airline(spark: SparkSession, root: str) -> DataFrame:
     """Per airline code, its longest route flown, with the airports' names."""
     return history.longest_route_per_airline(_distances(load_tables(spark, root)))

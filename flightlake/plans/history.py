@@ -573,3 +573,46 @@ LONGEST_ROUTE_PER_AIRLINE_SQL = sql.with_ctes(*sql.DISTANCE_CTES) + """
                dest_airport_name ASC NULLS LAST) AS q FROM r)
 SELECT airline_icao, origin_airport_iata, destination_airport_iata, name_airport, dest_airport_name,
        distance FROM k WHERE q = 1"""
+
+
+def airport_turnarounds(flights: DataFrame) -> DataFrame:
+    """Per airport, turnarounds of aircraft between two consecutive flights.
+
+    Rows need a registration (not NULL, '' or 'N/A'). Each flight of a
+    registration is reduced to its first and last fetch and its route; the
+    flights of a registration are ordered by first fetch (then flight_id).
+    A turnaround is a consecutive pair whose second flight departs from the
+    first one's destination after the first was last seen; its minutes run
+    from that last sighting to the next flight's first sighting, an upper
+    bound of the time on the ground. The window runs over one row per
+    flight, bounded by the flights an aircraft flies in the archive.
+    """
+    per_flight = flights.filter(present("registration")).groupBy("registration", "flight_id").agg(
+        F.min("snapshot_ts").alias("first_seen"), F.max("snapshot_ts").alias("last_seen"),
+        F.min("origin_airport_iata").alias("origin"), F.min("destination_airport_iata").alias("dest"))
+    w = Window.partitionBy("registration").orderBy("first_seen", "flight_id")
+    pairs = (per_flight.withColumn("_next_origin", F.lead("origin").over(w))
+             .withColumn("_next_first", F.lead("first_seen").over(w)))
+    turns = pairs.filter((F.col("_next_origin") == F.col("dest"))
+                         & (F.col("_next_first") > F.col("last_seen")))
+    minutes = (clock.epoch_seconds("_next_first") - clock.epoch_seconds("last_seen")) / 60.0
+    return (turns.select(F.col("dest").alias("airport_iata"), minutes.alias("_m"))
+            .groupBy("airport_iata")
+            .agg(F.count(F.lit(1)).alias("turnarounds"), F.avg("_m").alias("avg_minutes"),
+                 F.min("_m").alias("min_minutes"), F.max("_m").alias("max_minutes")))
+
+
+AIRPORT_TURNAROUNDS_SQL = """
+WITH per AS (
+  SELECT registration, flight_id, min(snapshot_ts) AS first_seen, max(snapshot_ts) AS last_seen,
+         min(origin_airport_iata) AS origin, min(destination_airport_iata) AS dest
+  FROM flights WHERE registration IS NOT NULL AND registration NOT IN ('', 'N/A')
+  GROUP BY registration, flight_id)
+, seq AS (
+  SELECT *, lead(origin) OVER w AS next_origin, lead(first_seen) OVER w AS next_first
+  FROM per WINDOW w AS (PARTITION BY registration ORDER BY first_seen, flight_id))
+, t AS (SELECT dest AS airport_iata, (epoch(next_first) - epoch(last_seen)) / 60.0 AS m FROM seq
+        WHERE next_origin = dest AND next_first > last_seen)
+SELECT airport_iata, count(*) AS turnarounds, avg(m) AS avg_minutes, min(m) AS min_minutes,
+       max(m) AS max_minutes
+FROM t GROUP BY airport_iata"""

@@ -82,6 +82,7 @@ CASES = {
     "route_duration_by_model": (jobs.route_duration_by_model, models.ROUTE_DURATION_BY_MODEL_SQL),
     "daily_regional_leaders": (jobs.daily_regional_leaders, history.DAILY_REGIONAL_LEADERS_SQL),
     "longest_route_per_airline": (jobs.longest_route_per_airline, history.LONGEST_ROUTE_PER_AIRLINE_SQL),
+    "airport_turnarounds": (jobs.airport_turnarounds, history.AIRPORT_TURNAROUNDS_SQL),
 }
 
 
