@@ -85,3 +85,22 @@ def test_scale_settings():
     assert int(big["spark.sql.shuffle.partitions"]) == 81920
     small = scale_settings(total_cores=8, scanned_bytes=10 * 1024 ** 2)
     assert int(small["spark.sql.shuffle.partitions"]) == 16
+
+
+names = st.sampled_from(["alpha", "beta", "gamma", "", None])
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["x", "y", "z"]), names, st.integers(0, 3)),
+                min_size=1, max_size=60, unique_by=lambda r: (r[0], r[1])))
+def test_top_k_per_group_matches_a_python_sort(spark, rows):
+    from flightlake.operators.ranking import top_k_per_group
+    df = spark.createDataFrame(rows, "g string, name string, n int")
+    order = [F.col("n").desc(), F.col("name").asc_nulls_last()]
+    got = {(r.g, r["rank"]): (r["name"], r.n) for r in top_k_per_group(df, ["g"], order, 2).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        members = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1] is None, r[1] or ""))
+        for i, r in enumerate(members[:2], start=1):
+            want[(g, i)] = (r[1], r[2])
+    assert got == want
