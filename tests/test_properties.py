@@ -104,3 +104,27 @@ def test_top_k_per_group_matches_a_python_sort(spark, rows):
         for i, r in enumerate(members[:2], start=1):
             want[(g, i)] = (r[1], r[2])
     assert got == want
+
+
+def test_coverage_gaps_across_empty_days(spark):
+    import datetime as dt
+    from flightlake.plans import history
+    utc = dt.timezone.utc
+    # Made-up fetch instants: fetches near midnight, and three days with no fetch at all.
+    instants = [dt.datetime(2024, 5, 6, 23, 30, tzinfo=utc), dt.datetime(2024, 5, 6, 23, 59, tzinfo=utc),
+                dt.datetime(2024, 5, 7, 0, 20, tzinfo=utc), dt.datetime(2024, 5, 7, 3, 0, tzinfo=utc),
+                dt.datetime(2024, 5, 11, 1, 0, tzinfo=utc), dt.datetime(2024, 5, 11, 1, 30, tzinfo=utc)]
+    names = schemas.FLIGHTS.fieldNames()
+    rows = []
+    for i, t in enumerate(instants + instants[:2]):
+        v = dict.fromkeys(names)
+        v.update(flight_id=f"{i:08x}", snapshot_ts=t)
+        rows.append(tuple(v[n] for n in names))
+    flights = spark.createDataFrame(rows, schemas.FLIGHTS).repartition(3)
+    gaps = history.snapshot_coverage_gaps(flights, 60.0)
+    got = sorted((r.s, r.gap_minutes) for r in
+                 gaps.select(F.unix_seconds("gap_start").alias("s"), "gap_minutes").collect())
+    ordered = sorted(set(instants))
+    want = sorted((int(a.timestamp()), (b - a).total_seconds() / 60.0)
+                  for a, b in zip(ordered, ordered[1:]) if (b - a).total_seconds() / 60.0 > 60.0)
+    assert got == want
