@@ -128,3 +128,29 @@ def test_coverage_gaps_across_empty_days(spark):
     want = sorted((int(a.timestamp()), (b - a).total_seconds() / 60.0)
                   for a, b in zip(ordered, ordered[1:]) if (b - a).total_seconds() / 60.0 > 60.0)
     assert got == want
+
+
+def test_track_distance_and_speed_on_a_made_up_track(spark):
+    import datetime as dt
+    from flightlake.plans import history
+    t0 = dt.datetime(2024, 5, 6, 12, 0, tzinfo=dt.timezone.utc)
+    names = schemas.FLIGHTS.fieldNames()
+
+    def row(minutes, lat, lon, time_offset):
+        v = dict.fromkeys(names)
+        v.update(flight_id="0000000a", snapshot_ts=t0 + dt.timedelta(minutes=minutes), latitude=lat,
+                 longitude=lon, time=int(t0.timestamp()) + time_offset)
+        return tuple(v[n] for n in names)
+
+    # Made-up positions: one degree east every hour (about 111 km/h), then a one-degree
+    # jump reported one minute later (about 6,674 km/h), a repeated row, and a row
+    # without a position.
+    rows = [row(0, 0.0, 0.0, 0), row(60, 0.0, 1.0, 3600), row(61, 0.0, 2.0, 3660),
+            row(61, 0.0, 2.0, 3660), row(90, None, 3.0, 5400)]
+    df = spark.createDataFrame(rows, schemas.FLIGHTS)
+    flown = history.distance_flown(df).first()
+    assert flown.positions == 3
+    one_degree = 2 * math.pi * EARTH_RADIUS_KM / 360
+    assert abs(flown.flown_km - 2 * one_degree) < 1e-6
+    fast = history.speed_anomalies(df).collect()
+    assert len(fast) == 1 and abs(fast[0].implied_kmh - one_degree * 60) < 1e-6
