@@ -62,3 +62,19 @@ def test_validation_writes_both_tables(spark, sf001):
     total = read_table(spark, sf001, "flights").count()
     assert accepted.count() + quarantined.count() == total
     assert accepted.filter("reason IS NOT NULL").isEmpty() and quarantined.filter("reason IS NULL").isEmpty()
+
+
+def test_airport_validation_writes_both_tables(spark, odd):
+    from flightlake.operators.lookups import country_lookup
+    from flightlake.plans import quality
+    from flightlake.session import scratch_path
+    t = {n: read_table(spark, odd, n) for n in ("airports", "country_aliases", "country_codes", "country_continents")}
+    lookup = country_lookup(t["country_aliases"], t["country_codes"], t["country_continents"])
+    path = scratch_path(spark, "test-airport-validation")
+    quality.write_split(quality.validate_airports(t["airports"], lookup), path)
+    usable = quality.read_split(spark, path, "accepted")
+    held = quality.read_split(spark, path, "quarantined")
+    assert usable.count() + held.count() == t["airports"].count()
+    assert {r.reason for r in held.select("reason").distinct().collect()} <= {
+        "no_iata", "no_icao", "bad_coordinates", "no_continent"}
+    assert set(usable.columns) >= set(t["airports"].columns) | {"reason"}
