@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.llm import chat, decontaminate, exact_dedup, packing, quality, secrets
+from flightlake.llm import chat, decontaminate, exact_dedup, packing, page_text, quality, secrets
 from flightlake.llm import token_counts as tokens
 
 TOKENIZER = "piece_bpe_32k.model"
@@ -74,3 +74,8 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Per document, its size in bytes and in tokens of the 32k piece vocabulary."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     return tokens.token_counts(table(spark, root, "documents"), path)
+
+
+def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Per web page, its main text without the furniture around it."""
+    return page_text.page_texts(table(spark, root, "pages"))
