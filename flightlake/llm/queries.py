@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.llm import chat, decontaminate, exact_dedup, packing, page_text, quality, secrets
+from flightlake.llm import chat, decontaminate, exact_dedup, near_dedup, packing, page_text, quality, secrets
 from flightlake.llm import token_counts as tokens
 
 TOKENIZER = "piece_bpe_32k.model"
@@ -79,3 +79,8 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
     """Per web page, its main text without the furniture around it."""
     return page_text.page_texts(table(spark, root, "pages"))
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, the class of near-duplicates it belongs to and whether it stays."""
+    return near_dedup.near_duplicates(table(spark, root, "documents"))
