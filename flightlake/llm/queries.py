@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.llm import chat, decontaminate, exact_dedup, near_dedup, packing, page_text, quality, secrets
+from flightlake.llm import chat, decontaminate, exact_dedup, near_dedup, packing, page_text, quality, repeated_text, secrets
 from flightlake.llm import token_counts as tokens
 
 TOKENIZER = "piece_bpe_32k.model"
@@ -21,6 +21,14 @@ def _sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, what is left once passages that appear earlier in the corpus are cut out."""
+    found = repeated_text.without_repeats(table(spark, root, "documents"))
+    size = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", size.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Per document, how many of its words lie in passages of benchmark items, and in which."""
     found = decontaminate.benchmark_matches(table(spark, root, "documents"), table(spark, root, "benchmark"))
