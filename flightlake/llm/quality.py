@@ -10,12 +10,12 @@ nearest neighbours vote, each with the weight of its similarity.
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.llm.words import joined, slices, split_words
@@ -100,7 +100,7 @@ def vote(voters: Voters, shares: np.ndarray) -> np.ndarray:
     return scores
 
 
-def held_out(id_col: str = "doc_id") -> F.Column:
+def held_out(id_col: str = "doc_id") -> Column:
     """Whether a document's label is kept for testing: a third of all, by a checksum of the id."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
@@ -135,6 +135,19 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     return fit(shares.reshape(-1, TERMS).astype(np.float32), rows.column("label").to_numpy())
 
 
+def score(voters: Voters, spark: SparkSession) -> Callable[[str], Column]:
+    """A function of a text column that gives its score."""
+    shared = spark.sparkContext.broadcast(voters)
+
+    @F.arrow_udf("double")
+    def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            parts = [vote(shared.value, term_shares(texts)) for _, texts in slices(batch)]
+            yield pa.array(np.concatenate([np.zeros(0), *parts]))
+
+    return scores
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    label_col: str = "quality") -> DataFrame:
     """``docs`` with a column ``score`` from 0 to 1, higher for better text.
@@ -142,12 +155,5 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     Only the text decides. A null text counts as empty; empty texts resemble no
     document and get the mean label.
     """
-    voters = docs.sparkSession.sparkContext.broadcast(train(docs, labels, id_col, text_col, label_col))
-
-    @F.arrow_udf("double")
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            parts = [vote(voters.value, term_shares(texts)) for _, texts in slices(batch)]
-            yield pa.array(np.concatenate([np.zeros(0), *parts]))
-
-    return docs.withColumn("score", score(F.col(text_col)))
+    voters = train(docs, labels, id_col, text_col, label_col)
+    return docs.withColumn("score", score(voters, docs.sparkSession)(text_col))
