@@ -111,10 +111,10 @@ def draws(row: np.ndarray, hashes: np.ndarray, weight: np.ndarray, rows: int) ->
     drawn = drawn.reshape(rows, count)
     own = drawn.copy()
     r, c = np.nonzero((drawn == 0) & own.any(1)[:, None])
-    step = np.uint64(0)
+    step = np.zeros(1, np.uint64)
     while len(r):   # a row with any draw lends it in the end
-        step += np.uint64(1)
-        lender = (mix(c.astype(np.uint64) * FACTORS[5] + step * FACTORS[6]) % np.uint64(count)).astype(np.int64)
+        step += FACTORS[6]
+        lender = (mix(c.astype(np.uint64) * FACTORS[5] + step) % np.uint64(count)).astype(np.int64)
         drawn[r, c] = own[r, lender]
         left = drawn[r, c] == 0
         r, c = r[left], c[left]
