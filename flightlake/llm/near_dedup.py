@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlake.llm.storage import stored
+from flightlake.llm.storage import packed, stored, unpacked
 from flightlake.llm.words import Words, mix, word_slices
 
 SHINGLE = 5
@@ -149,7 +149,7 @@ def sketches(docs: DataFrame, weights: np.ndarray, kind: str) -> DataFrame:
 
 
 def weighted_sets(docs: DataFrame, weights: np.ndarray, kind: str) -> DataFrame:
-    """Per row of ``docs`` (id, text) its weighted shingles as a set of numbers.
+    """Per row of ``docs`` (id, packed text) its weighted shingles as a set of numbers.
 
     The lowest bits of a number are the weight. A shingle that occurs n times
     gives n numbers, so that common numbers add up to the common weight.
@@ -159,7 +159,7 @@ def weighted_sets(docs: DataFrame, weights: np.ndarray, kind: str) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in word_slices(batch.column("text")):
+            for words in word_slices(pa.array([unpacked(text.as_py()) for text in batch.column("text")], pa.binary())):
                 row, hashes, times, weight = shingles(words, shared.value)
                 steps = np.repeat(np.rint(weight * WEIGHT_STEPS).astype(np.uint64), times)
                 nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
@@ -187,12 +187,8 @@ def candidate_pairs(distinct: DataFrame) -> DataFrame:
             .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
 
 
-def similar_pairs(pairs: DataFrame, docs: DataFrame, weights: np.ndarray, kind: str,
-                  similarity: float = SIMILARITY) -> DataFrame:
+def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The pairs whose texts have at least the weighted Jaccard similarity asked for."""
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stored(weighted_sets(docs.join(involved, "id").dropDuplicates(["id"]).select("id", "text"), weights, kind),
-                  "weighted-sets")
     common = F.aggregate(F.array_intersect("x.parts", "y.parts"), F.lit(0).cast("long"),
                          lambda total, part: total + part.bitwiseAND(F.lit((1 << WEIGHT_BITS) - 1)))
     return (pairs.join(sets.alias("x"), F.col("a") == F.col("x.id")).join(sets.alias("y"), F.col("b") == F.col("y.id"))
@@ -201,6 +197,22 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, weights: np.ndarray, kind:
             .select("a", "b"))
 
 
+def similar_classes(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Smallest id of the class of each id, as ``connected`` gives it.
+
+    Each document is first compared with one other. Of its further pairs, only
+    those between classes can still change anything, and only they are compared.
+    """
+    first = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    links = stored(similar_pairs(first, sets, similarity), "first-links")
+    least = connected(links)
+    apart = (pairs.join(first, ["a", "b"], "left_anti")
+             .join(least.select(F.col("id").alias("a"), F.col("least").alias("of_a")), "a", "left")
+             .join(least.select(F.col("id").alias("b"), F.col("least").alias("of_b")), "b", "left")
+             .filter(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b"))
+    return connected(links.unionByName(similar_pairs(apart, sets, similarity)))
+
+
 def connected(pairs: DataFrame) -> DataFrame:
     """Smallest id connected to each id of the pairs; ids that are smallest themselves are left out.
 
@@ -242,7 +254,10 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY,
     distinct = stored(found.filter("words IS NOT NULL").groupBy("words")
                       .agg(F.min("id").alias("id"), F.first("bands").alias("bands")), "distinct-texts")
     pairs = stored(candidate_pairs(distinct.filter("id IS NOT NULL")), "candidate-pairs")
-    links = connected(similar_pairs(pairs, source, weights, kind, similarity))
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = stored(weighted_sets(packed(source).join(involved, "id").dropDuplicates(["id"]), weights, kind),
+                  "weighted-sets")
+    links = similar_classes(pairs, sets, similarity)
     classes = distinct.select("words", "id").join(links, "id", "left").select(
         "words", F.coalesce("least", "id").alias("class_id"))
     return (found.select("id", "words").join(classes, "words", "left")

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlake.llm.storage import stored
+from flightlake.llm.storage import packed, stored, unpacked
 from flightlake.llm.suffix_sort import Suffixes
 from flightlake.llm.words import BYTE_VALUES, joined, mix, powers, slices
 
@@ -172,23 +172,6 @@ def _hashed_repeats(contexts: DataFrame, kind: str, length: int) -> DataFrame:
             .select("id", "start", (F.col("start") + length).alias("end")))
 
 
-def packed(docs: DataFrame) -> DataFrame:
-    """``docs`` with the text compressed, for the shuffles that carry it."""
-    @F.arrow_udf("binary")
-    def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = pa.Codec("zstd", 3)
-        for texts in batches:
-            yield pa.array([len(text).to_bytes(8) + codec.compress(text, asbytes=True)
-                            for _, part in slices(texts) for text in part], pa.binary())
-
-    return docs.select("id", pack("text").alias("text"))
-
-
-def unpacked(text: bytes) -> bytes:
-    size = int.from_bytes(text[:8])
-    return pa.Codec("zstd").decompress(text[8:], size, asbytes=True) if size else b""
-
-
 def repeated_spans(docs: DataFrame, kind: str, length: int = LENGTH) -> DataFrame:
     """Stretches (id, start, end) of the texts that repeats cover; they may overlap."""
     marks = _anchor_rows(docs, kind, length)

@@ -1,9 +1,14 @@
-"""Intermediate tables in the folder that all machines share."""
+"""Intermediate tables in the folder that all machines share, and compressed texts for shuffles."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from flightlake.llm.words import slices
 from flightlake.session import scratch_path
 
 
@@ -16,3 +21,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """``docs`` with the text compressed, for the shuffles that carry it."""
+    @F.arrow_udf("binary")
+    def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = pa.Codec("zstd", 3)
+        for texts in batches:
+            yield pa.array([len(text).to_bytes(8) + codec.compress(text, asbytes=True)
+                            for _, part in slices(texts) for text in part], pa.binary())
+
+    return docs.select("id", pack("text").alias("text"))
+
+
+def unpacked(text: bytes) -> bytes:
+    size = int.from_bytes(text[:8])
+    return pa.Codec("zstd").decompress(text[8:], size, asbytes=True) if size else b""
