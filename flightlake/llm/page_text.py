@@ -21,6 +21,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightlake.llm.storage import stored
+
 LEAST_IMPORTANCE = 0.05   # 0: on all pages of the site, 1: on one page only
 LEAST_PAGES = 10          # a smaller site can't tell template from content
 
@@ -185,7 +187,10 @@ def page_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
             yield pa.array([main_text(page.as_py() or "", set(template.as_py() or ()))
                             for page, template in zip(sources, templates, strict=True)], pa.string())
 
-    return (source.join(site_templates(source.select("host", "html")), "host", "left")
+    # Stored first, so that the join knows its size: small templates go to the pages, and pages of
+    # a very large site are never gathered in one task.
+    templates = stored(site_templates(source.select("host", "html")), "site-templates")
+    return (source.join(templates, "host", "left")
             .select("id", "url", extract("html", "template").alias("text"))
             .select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text",
                     F.length("text").cast("long").alias("n_chars")))
