@@ -24,6 +24,9 @@ from flightlake.streaming import jobs as sjobs
 from flightlake.streaming import late, sinks
 
 
+MODEL_REPORT_ORDER = ["snapshot_ts", "country", "rank"]
+
+
 def _lookup(t: Tables) -> DataFrame:
     return lookups.country_lookup(t.country_aliases, t.country_codes, t.country_continents)
 
@@ -32,12 +35,12 @@ def _clean_airports(t: Tables) -> DataFrame:
     return lookups.clean_airports(t.airports, _lookup(t))
 
 
-def _distances(t: Tables) -> DataFrame:
-    return enrich.flight_distances(t.flights, _clean_airports(t))
+def _distances(t: Tables, repeats: bool = False) -> DataFrame:
+    return enrich.flight_distances(t.flights, _clean_airports(t), repeats)
 
 
-def _enriched(t: Tables) -> DataFrame:
-    return enrich.enriched_flights(t.flights, _clean_airports(t), t.airlines)
+def _enriched(t: Tables, repeats: bool = False) -> DataFrame:
+    return enrich.enriched_flights(t.flights, _clean_airports(t), t.airlines, repeats)
 
 
 # Cleaned and enriched views -------------------------------------------------
@@ -105,8 +108,9 @@ def top_airline(spark: SparkSession, root: str) -> DataFrame:
 
 
 def airline_flight_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Active flights per fetch and airline code ('' is a code of its own)."""
-    return reports.airline_flight_counts(load_tables(spark, root).flights)
+    """Active flights per fetch and airline code ('' is a code of its own), most first."""
+    return reports.airline_flight_counts(load_tables(spark, root).flights).orderBy(
+        "snapshot_ts", F.col("flights").desc(), "airline_icao")
 
 
 def regional_flight_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -121,7 +125,7 @@ def top_regional_airline(spark: SparkSession, root: str) -> DataFrame:
 
 def longest_flight(spark: SparkSession, root: str) -> DataFrame:
     """Per fetch, the flight with the longest airport-to-airport distance."""
-    return reports.longest_flight(_distances(load_tables(spark, root)))
+    return reports.longest_flight(_distances(load_tables(spark, root), repeats=True))
 
 
 def avg_distance_by_continent(spark: SparkSession, root: str) -> DataFrame:
@@ -143,13 +147,13 @@ def top_manufacturer(spark: SparkSession, root: str) -> DataFrame:
 
 def top_models_by_origin_country(spark: SparkSession, root: str) -> DataFrame:
     """Per fetch and origin-airport country (NULL for unknown origins), the top models."""
-    return reports.top_models_by_origin_country(_enriched(load_tables(spark, root)))
+    return reports.top_models_by_origin_country(_enriched(load_tables(spark, root))).orderBy(*MODEL_REPORT_ORDER)
 
 
 def top_models_by_airline_country(spark: SparkSession, root: str) -> DataFrame:
     """Per fetch and airline home country, the top models; carriers without a country drop out."""
     t = load_tables(spark, root)
-    return reports.top_models_by_airline_country(t.flights, t.airline_countries)
+    return reports.top_models_by_airline_country(t.flights, t.airline_countries).orderBy(*MODEL_REPORT_ORDER)
 
 
 # Archive-wide analyses ------------------------------------------------------
@@ -222,7 +226,7 @@ def busiest_hour_by_continent(spark: SparkSession, root: str) -> DataFrame:
 
 def continent_flow_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Distinct flights per (origin continent, destination continent), NULL a value of its own."""
-    return history.continent_flow_matrix(_enriched(load_tables(spark, root)))
+    return history.continent_flow_matrix(_enriched(load_tables(spark, root), repeats=True))
 
 
 def manufacturer_share_by_continent(spark: SparkSession, root: str) -> DataFrame:
@@ -250,7 +254,7 @@ def airline_country_reach(spark: SparkSession, root: str) -> DataFrame:
 
 def regional_share_by_airline(spark: SparkSession, root: str) -> DataFrame:
     """Per airline code, the share of its flights (with both continents known) kept on one continent."""
-    return history.regional_share_by_airline(_enriched(load_tables(spark, root)))
+    return history.regional_share_by_airline(_enriched(load_tables(spark, root), repeats=True))
 
 
 def flight_counts_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -261,12 +265,12 @@ def flight_counts_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def longest_flights_top10(spark: SparkSession, root: str) -> DataFrame:
     """The 10 distinct flights with the longest route, each at its longest row."""
-    return history.longest_flights_top10(_distances(load_tables(spark, root)))
+    return history.longest_flights_top10(_distances(load_tables(spark, root), repeats=True))
 
 
 def distance_percentiles_exact(spark: SparkSession, root: str) -> DataFrame:
     """Exact nearest-rank median and 90th percentile of distance per origin continent."""
-    return history.distance_percentiles_exact(_distances(load_tables(spark, root)))
+    return history.distance_percentiles_exact(_distances(load_tables(spark, root), repeats=True))
 
 
 def flight_tracks(spark: SparkSession, root: str) -> DataFrame:
@@ -286,7 +290,7 @@ def speed_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_regional_leaders(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC day and continent, the airline name with most distinct regional flights."""
-    return history.daily_regional_leaders(_enriched(load_tables(spark, root)))
+    return history.daily_regional_leaders(_enriched(load_tables(spark, root), repeats=True))
 
 
 def airport_turnarounds(spark: SparkSession, root: str) -> DataFrame:
@@ -296,7 +300,7 @@ def airport_turnarounds(spark: SparkSession, root: str) -> DataFrame:
 
 def longest_route_per_airline(spark: SparkSession, root: str) -> DataFrame:
     """Per airline code, its longest route flown, with the airports' names."""
-    return history.longest_route_per_airline(_distances(load_tables(spark, root)))
+    return history.longest_route_per_airline(_distances(load_tables(spark, root), repeats=True))
 
 
 # Approximate aggregates -----------------------------------------------------
@@ -321,16 +325,16 @@ def approx_heavy_routes(spark: SparkSession, root: str) -> DataFrame:
 def flights_validation_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Validate every flight row, land accepted and quarantined tables, read them back."""
     path = scratch_path(spark, "flights-validation")
-    quality.write_split(quality.validate_flights(load_tables(spark, root).flights), path)
-    return quality.read_split(spark, path).select("flight_id", "snapshot_ts", "reason")
+    landed = quality.write_split(quality.validate_flights(load_tables(spark, root).flights), path)
+    return landed.select("flight_id", "snapshot_ts", "reason")
 
 
 def airports_validation_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Validate every airport listing row, land usable and quarantined tables, read them back."""
     t = load_tables(spark, root)
     path = scratch_path(spark, "airports-validation")
-    quality.write_split(quality.validate_airports(t.airports, _lookup(t)), path)
-    return quality.read_split(spark, path).select("iata", "icao", "country", "reason")
+    landed = quality.write_split(quality.validate_airports(t.airports, _lookup(t)), path)
+    return landed.select("iata", "icao", "country", "reason")
 
 
 def airline_name_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -414,31 +418,36 @@ def current_flight_state_upsert(spark: SparkSession, root: str) -> DataFrame:
     flights = load_tables(spark, root).flights
     day = clock.utc_date("snapshot_ts")
     days = [r[0] for r in flights.select(day.alias("d")).distinct().orderBy(F.col("d").desc()).collect()]
-    batches = [flights.filter(day == F.lit(d)) for d in days]
+    bounds = [dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc) for d in days]
+    batches = [flights.filter((F.col("snapshot_ts") >= archive.instant_literal(start))
+                              & (F.col("snapshot_ts") < archive.instant_literal(start + dt.timedelta(days=1))))
+               for start in bounds]
     return state.merge_batches(spark, batches + batches[-1:], scratch_path(spark, "flight-state"))
 
 
 def result_csv_export(spark: SparkSession, root: str) -> DataFrame:
-    """Export the six reports over every fetch as headed CSV; one row per exported report."""
+    """Export the reports over every fetch as headed CSV; one row per exported report."""
     t = load_tables(spark, root)
-    return run.export_six_reports(spark, t.flights, _clean_airports(t), t.airlines,
-                                  scratch_path(spark, "reports-csv"))
+    results = run.fetch_reports(t.flights, t.airlines, t.aircraft_types, t.airline_countries,
+                                _enriched(t), _distances(t))
+    return run.export_reports(spark, results, scratch_path(spark, "reports-csv"))
 
 
 def flight_report_run(spark: SparkSession, root: str) -> DataFrame:
-    """Land the newest fetch with its listings, produce the six reports, export them."""
+    """Land the newest fetch with its listings, produce the reports, export them."""
     t = load_tables(spark, root)
-    return run.report_run(spark, t.flights, t.airports, t.airlines, _lookup(t),
+    return run.report_run(spark, t.flights, t.airports, t.airlines, t.aircraft_types, t.airline_countries, _lookup(t),
                           scratch_path(spark, "report-run"))
 
 
 # Streaming ------------------------------------------------------------------
 
-FLIGHTS_FILE = "flights.parquet"
+# A pattern, since a stream reads the parts of a folder or a single file only through one.
+FLIGHTS_FILES = "flights.parque[t]"
 
 
 def _stream(spark: SparkSession, root: str):
-    return sjobs.flight_stream(spark, root, glob=FLIGHTS_FILE)
+    return sjobs.flight_stream(spark, f"{root.rstrip('/')}/{FLIGHTS_FILES}")
 
 
 def _run_stream(spark, root, name, start):
@@ -486,7 +495,7 @@ def stream_emergency_alerts(spark: SparkSession, root: str) -> DataFrame:
 def stream_late_fetch_report(spark: SparkSession, root: str) -> DataFrame:
     """Stream the flights; report fetches that arrive after a newer fetch was landed."""
     work = _run_stream(spark, root, "stream-late", sjobs.late_fetch_report)
-    return sinks.read_latest(spark, f"{work}/out/report", late.LATE_FETCHES)
+    return sinks.read_latest(spark, f"{work}/out", late.LATE_FETCHES)
 
 
 # Route network --------------------------------------------------------------

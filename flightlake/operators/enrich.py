@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.functions.geo import haversine_km, parse_latitude, parse_longitude
-from flightlake.operators.cleaning import clean_airlines, clean_flights, distinct_fetch_rows
+from flightlake.operators.cleaning import FETCH_KEY, clean_airlines, clean_flights, distinct_fetch_rows
 from flightlake.operators.joins import broadcast_checked
 
 
@@ -52,20 +52,29 @@ def with_airline(rows: DataFrame, airlines: DataFrame, how: str = "left") -> Dat
     return rows.join(a, rows["airline_icao"] == a["_a_icao"], how).drop("_a_icao")
 
 
+ROUTE_COLUMNS = ["aircraft_code", "airline_icao", "origin_airport_iata", "destination_airport_iata"]
+
+
+def _route_rows(flights: DataFrame, repeats: bool) -> DataFrame:
+    clean = clean_flights(flights)
+    return clean.select(*FETCH_KEY, *ROUTE_COLUMNS) if repeats else distinct_fetch_rows(clean, ROUTE_COLUMNS)
+
+
 DISTANCE_COLUMNS = ["flight_id", "snapshot_ts", "aircraft_code", "airline_icao",
                     "origin_airport_iata", "destination_airport_iata", "name_airport",
                     "continent", "dest_airport_name", "distance"]
 
 
-def flight_distances(flights: DataFrame, airports: DataFrame) -> DataFrame:
+def flight_distances(flights: DataFrame, airports: DataFrame, repeats: bool = False) -> DataFrame:
     """Clean flights (repeats once) with both airports and the route distance.
 
     ``airports`` is the clean airport listing. An origin that matches no
     airport drops the row; an unmatched destination keeps it with NULL
     destination fields and distance. A code listed twice multiplies rows.
+    With ``repeats``, repeated rows stay, which saves a shuffle where the
+    result doesn't depend on them.
     """
-    rows = distinct_fetch_rows(clean_flights(flights), [
-        "aircraft_code", "airline_icao", "origin_airport_iata", "destination_airport_iata"])
+    rows = _route_rows(flights, repeats)
     joined = with_destination(with_origin(rows, airports, "inner"), airports, "left")
     return joined.withColumn(
         "distance", haversine_km("_o_lat", "_o_lon", "_d_lat", "_d_lon")).select(*DISTANCE_COLUMNS)
@@ -75,14 +84,15 @@ ENRICHED_COLUMNS = ["flight_id", "snapshot_ts", "aircraft_code", "airline_icao",
                     "country", "continent", "dest_country", "dest_continent"]
 
 
-def enriched_flights(flights: DataFrame, airports: DataFrame, airlines: DataFrame) -> DataFrame:
+def enriched_flights(flights: DataFrame, airports: DataFrame, airlines: DataFrame,
+                     repeats: bool = False) -> DataFrame:
     """Clean flights (repeats once) left-joined to origin, airline and destination.
 
     ``airports`` is the clean airport listing, ``airlines`` the raw airline
     listing (cleaned here). Every matching dimension row yields a row, so
-    repeated codes multiply flights; no match gives NULLs.
+    repeated codes multiply flights; no match gives NULLs. ``repeats`` is as
+    in ``flight_distances``.
     """
-    rows = distinct_fetch_rows(clean_flights(flights), [
-        "aircraft_code", "airline_icao", "origin_airport_iata", "destination_airport_iata"])
+    rows = _route_rows(flights, repeats)
     joined = with_destination(with_airline(with_origin(rows, airports), airlines), airports)
     return joined.select(*ENRICHED_COLUMNS)

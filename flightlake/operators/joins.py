@@ -1,11 +1,11 @@
-"""Dimension joins whose broadcast is decided by a row-count check.
+"""Dimension joins whose broadcast is decided by a size check.
 
 The listings (airports, airlines, countries, aircraft types) keep a fixed
 size while ``flights`` grows, so joining them is a map-side hash join with
-no shuffle of the fact table. The decision is not taken on faith: the
-dimension is counted first, and only a side under ``max_rows`` gets the
-broadcast hint. A larger side is left to the planner, which picks a
-shuffled join, with adaptive skew splitting for hot keys.
+no shuffle of the fact table. The decision is not taken on faith: Spark knows
+the size of the files behind a listing when it is read, and only a listing
+under ``max_bytes`` gets the broadcast hint. A larger one is left to the
+planner, which picks a shuffled join, with adaptive skew splitting for hot keys.
 """
 
 from __future__ import annotations
@@ -13,21 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a dimension may hold and still be broadcast. A listing row is a few
-# hundred bytes, so this bounds each broadcast to a few hundred megabytes.
-BROADCAST_MAX_ROWS = 1_000_000
+# Bytes of files a listing may be read from and still be broadcast. In memory
+# that is a few hundred megabytes at most.
+BROADCAST_MAX_BYTES = 32 << 20
 
-_counts: dict[tuple[int, int], int] = {}
 
+def source_bytes(df: DataFrame) -> int:
+    """Size of all sources that ``df`` is computed from, as Spark's statistics have it."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
 
-def checked_rows(df: DataFrame) -> int:
-    """Row count of ``df``, remembered per plan for the session."""
-    key = (id(df.sparkSession), df.semanticHash())
-    if key not in _counts:
-        _counts[key] = df.count()
-    return _counts[key]
 
-
-def broadcast_checked(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if checked_rows(df) <= max_rows else df
+def broadcast_checked(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``df`` with a broadcast hint if its sources hold at most ``max_bytes``."""
+    return F.broadcast(df) if source_bytes(df) <= max_bytes else df

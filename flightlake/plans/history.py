@@ -176,20 +176,16 @@ FROM p WHERE gap_start IS NOT NULL AND (epoch(gap_end) - epoch(gap_start)) / 60.
 
 
 def duplicate_landing_report(flights: DataFrame) -> DataFrame:
-    """Fetches holding an exact repeated row (all columns equal, NULLs equal).
+    """Fetches holding a repeated row.
 
-    Rows are first grouped by every column, which is the one wide shuffle;
-    the later steps work on one row per distinct row, then per flight.
+    Rows of one flight in one fetch are copies, so counting by these two
+    columns is enough and the others are never read.
     """
-    per_row = flights.groupBy(*flights.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    per_flight = per_row.groupBy("snapshot_ts", "flight_id").agg(
-        F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct"),
-        F.max("_copies").alias("_max_copies"))
+    per_flight = flights.groupBy("snapshot_ts", "flight_id").agg(F.count(F.lit(1)).alias("_rows"))
     per_fetch = per_flight.groupBy("snapshot_ts").agg(
-        F.sum("_rows").alias("rows"), F.sum("_distinct").alias("distinct_rows"),
-        F.sum((F.col("_rows") > 1).cast("long")).alias("repeated_flights"),
-        F.max("_max_copies").alias("_max_copies"))
-    return per_fetch.filter(F.col("_max_copies") > 1).select(
+        F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
+        F.sum((F.col("_rows") > 1).cast("long")).alias("repeated_flights"))
+    return per_fetch.filter("repeated_flights > 0").select(
         "snapshot_ts", "rows", "distinct_rows", "repeated_flights")
 
 
@@ -582,7 +578,7 @@ def airport_turnarounds(flights: DataFrame) -> DataFrame:
     registration is reduced to its first and last fetch and its route; the
     flights of a registration are ordered by first fetch (then flight_id).
     A turnaround is a consecutive pair whose second flight departs from the
-    first one's destination after the first was last seen; its minutes run
+    first one's destination, a known code, after the first was last seen; its minutes run
     from that last sighting to the next flight's first sighting, an upper
     bound of the time on the ground. The window runs over one row per
     flight, bounded by the flights an aircraft flies in the archive.
@@ -593,7 +589,7 @@ def airport_turnarounds(flights: DataFrame) -> DataFrame:
     w = Window.partitionBy("registration").orderBy("first_seen", "flight_id")
     pairs = (per_flight.withColumn("_next_origin", F.lead("origin").over(w))
              .withColumn("_next_first", F.lead("first_seen").over(w)))
-    turns = pairs.filter((F.col("_next_origin") == F.col("dest"))
+    turns = pairs.filter(present("dest") & (F.col("_next_origin") == F.col("dest"))
                          & (F.col("_next_first") > F.col("last_seen")))
     minutes = (clock.epoch_seconds("_next_first") - clock.epoch_seconds("last_seen")) / 60.0
     return (turns.select(F.col("dest").alias("airport_iata"), minutes.alias("_m"))
@@ -612,7 +608,7 @@ WITH per AS (
   SELECT *, lead(origin) OVER w AS next_origin, lead(first_seen) OVER w AS next_first
   FROM per WINDOW w AS (PARTITION BY registration ORDER BY first_seen, flight_id))
 , t AS (SELECT dest AS airport_iata, (epoch(next_first) - epoch(last_seen)) / 60.0 AS m FROM seq
-        WHERE next_origin = dest AND next_first > last_seen)
+        WHERE next_origin = dest AND dest NOT IN ('', 'N/A') AND next_first > last_seen)
 SELECT airport_iata, count(*) AS turnarounds, avg(m) AS avg_minutes, min(m) AS min_minutes,
        max(m) AS max_minutes
 FROM t GROUP BY airport_iata"""

@@ -13,7 +13,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlake import sql
@@ -22,6 +22,7 @@ from flightlake.functions.codes import present
 from flightlake.functions.geo import parse_latitude, parse_longitude
 from flightlake.operators.cleaning import clean_flights, distinct_fetch_rows
 from flightlake.operators.joins import broadcast_checked
+from flightlake.session import checkpoint_root
 
 SEED = 7
 
@@ -88,6 +89,11 @@ SELECT origin_airport_iata, destination_airport_iata, aircraft_code, count(*) AS
 FROM d GROUP BY 1, 2, 3"""
 
 
+def _held_out(fraction: float) -> Column:
+    """Whether a flight is kept for testing: by its id, so that recomputed rows never change sides."""
+    return F.pmod(F.xxhash64("flight_id", F.lit(SEED)), F.lit(10_000)) < int(fraction * 10_000)
+
+
 def flight_duration_model(flights: DataFrame, distances: DataFrame, aircraft_types: DataFrame,
                           test_fraction: float = 0.25) -> DataFrame:
     """Gradient-boosted trees predicting airborne minutes from route distance and aircraft.
@@ -101,7 +107,9 @@ def flight_duration_model(flights: DataFrame, distances: DataFrame, aircraft_typ
             .withColumn("aircraft_code", F.when(present("aircraft_code"), F.col("aircraft_code"))
                         .otherwise(F.lit("unknown")))
             .fillna({"manufacturer": "unknown", "engine_count": 0}))
-    train, test = data.randomSplit([1.0 - test_fraction, test_fraction], seed=SEED)
+    checkpoint_root(flights.sparkSession)
+    data = data.checkpoint()
+    train, test = data.filter(~_held_out(test_fraction)), data.filter(_held_out(test_fraction))
     if train.isEmpty():
         # Nothing was seen from start to end: no model, no predictions.
         return data.select("flight_id", "aircraft_code", "distance_km", "duration_min",
@@ -122,16 +130,22 @@ def flight_duration_model(flights: DataFrame, distances: DataFrame, aircraft_typ
 
 
 def flight_profiles(flights: DataFrame) -> DataFrame:
-    """Per flight: cruise speed and altitude, climb and descent rates, and its model code."""
+    """Per flight: cruise speed and altitude, climb and descent rates, and its model code.
+
+    A flight that was only seen on the ground has no speeds or rates (NULL).
+    """
     rows = distinct_fetch_rows(flights, ["on_ground", "ground_speed", "altitude", "vertical_speed",
                                          "aircraft_code"])
-    air = rows.filter(F.col("on_ground") == 0)
-    return air.groupBy("flight_id").agg(
-        F.avg("ground_speed").cast("double").alias("cruise_speed"),
-        F.max("ground_speed").cast("double").alias("max_speed"),
-        F.max("altitude").cast("double").alias("cruise_altitude"),
-        F.max("vertical_speed").cast("double").alias("max_climb"),
-        F.min("vertical_speed").cast("double").alias("max_descent"),
+
+    def airborne(column: str) -> Column:
+        return F.when(F.col("on_ground") == 0, F.col(column))
+
+    return rows.groupBy("flight_id").agg(
+        F.avg(airborne("ground_speed")).cast("double").alias("cruise_speed"),
+        F.max(airborne("ground_speed")).cast("double").alias("max_speed"),
+        F.max(airborne("altitude")).cast("double").alias("cruise_altitude"),
+        F.max(airborne("vertical_speed")).cast("double").alias("max_climb"),
+        F.min(airborne("vertical_speed")).cast("double").alias("max_descent"),
         F.max(F.when(present("aircraft_code"), F.col("aircraft_code"))).alias("aircraft_code"))
 
 
@@ -146,31 +160,26 @@ def aircraft_code_classifier(flights: DataFrame, aircraft_types: DataFrame,
     held-out labelled flights (``split`` = 'test', for accuracy) and to every
     flight without a known code (``split`` = 'missing').
     """
-    profiles = flight_profiles(flights).fillna(0.0, subset=PROFILE_FEATURES)
+    checkpoint_root(flights.sparkSession)
+    profiles = flight_profiles(flights).fillna(0.0, subset=PROFILE_FEATURES).checkpoint()
     listed = broadcast_checked(aircraft_types.select("aircraft_code").distinct())
     labelled = profiles.join(listed, "aircraft_code")
     missing = profiles.filter(F.col("aircraft_code").isNull())
-    train, test = labelled.randomSplit([1.0 - test_fraction, test_fraction], seed=SEED)
+    train, test = labelled.filter(~_held_out(test_fraction)), labelled.filter(_held_out(test_fraction))
     cols = ["flight_id", "split", *PROFILE_FEATURES]
     if train.isEmpty():
         # No flight with a listed model code: nothing to learn from.
         return profiles.select("flight_id", F.lit("test").alias("split"), *PROFILE_FEATURES,
                                "aircraft_code", F.lit(None).cast("string").alias("predicted_code")).limit(0)
-    indexer = StringIndexer(inputCol="aircraft_code", outputCol="label", handleInvalid="skip").fit(train)
-    pipeline = Pipeline(stages=[
-        indexer,
+    indexer = StringIndexer(inputCol="aircraft_code", outputCol="label").fit(train)
+    forest = Pipeline(stages=[
         VectorAssembler(inputCols=PROFILE_FEATURES, outputCol="features"),
         RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=30, maxDepth=8,
                                seed=SEED),
         IndexToString(inputCol="prediction", outputCol="predicted_code", labels=indexer.labels),
-    ])
-    model = pipeline.fit(train)
-    scored_test = model.transform(test.withColumn("split", F.lit("test")))
-    scored_missing = model.transform(
-        missing.withColumn("aircraft_code", F.lit(indexer.labels[0])).withColumn("split", F.lit("missing")))
-    return (scored_test.select(*cols, "aircraft_code", "predicted_code")
-            .unionByName(scored_missing.select(*cols, F.lit(None).cast("string").alias("aircraft_code"),
-                                               "predicted_code")))
+    ]).fit(indexer.transform(train))
+    scored = test.withColumn("split", F.lit("test")).unionByName(missing.withColumn("split", F.lit("missing")))
+    return forest.transform(scored).select(*cols, "aircraft_code", "predicted_code")
 
 
 def airport_location_clusters(airports: DataFrame, k: int = 12) -> DataFrame:

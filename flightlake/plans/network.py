@@ -10,14 +10,19 @@ so plans stay small and a lost executor only redoes one iteration.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.operators.cleaning import clean_flights
-from flightlake.operators.joins import BROADCAST_MAX_ROWS, checked_rows
 from flightlake.session import checkpoint_root
 
 
+# Airports a node table may hold and still be broadcast: some tens of megabytes.
+BROADCAST_NODES = 1_000_000
+
+
 def route_edges(flights: DataFrame) -> DataFrame:
     """Directed edges ``src -> dst`` (codes differing) with distinct flights as weight."""
     rows = clean_flights(flights).filter(
@@ -33,23 +38,23 @@ def _nodes(edges: DataFrame) -> DataFrame:
 
 
 def _small(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_MAX_ROWS else df
+    return F.broadcast(df) if rows <= BROADCAST_NODES else df
 
 
 def pagerank(flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
-             max_iterations: int = 1000, check_every: int = 5) -> DataFrame:
+             check_every: int = 5) -> DataFrame:
     """Weighted PageRank of airports; ranks sum to 1.
 
     Each node passes ``damping`` of its rank along its out-edges in
     proportion to weight; nodes without out-edges spread theirs over all
     nodes; every node also receives ``(1 - damping) / n``. Iterates until
     the L1 change of one step is below ``tolerance`` (checked every
-    ``check_every`` steps).
+    ``check_every`` steps); each step shrinks it by ``damping`` at least.
     """
     checkpoint_root(flights.sparkSession)
     edges = route_edges(flights).checkpoint()
     nodes = _nodes(edges).checkpoint()
-    n = checked_rows(nodes)
+    n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("airport_iata"), F.lit(0.0).alias("pagerank")).limit(0)
     out = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
@@ -59,7 +64,7 @@ def pagerank(flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
     ranks = nodes.withColumn("rank", F.lit(1.0 / n)).join(has_out, "node", "left") \
         .withColumn("_has_out", F.coalesce("_has_out", F.lit(False))).checkpoint()
 
-    for step in range(1, max_iterations + 1):
+    for step in count(1):
         dangling = ranks.filter(~F.col("_has_out")).select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         contrib = (transitions.join(_small(ranks.select(F.col("node").alias("src"), "rank"), n), "src")
                    .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("_in")))
@@ -69,13 +74,12 @@ def pagerank(flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
         new_ranks = updated.select("node", F.col("_new").alias("rank"), "_has_out",
                                    F.abs(F.col("_new") - F.col("rank")).alias("_delta")).checkpoint()
         ranks = new_ranks.drop("_delta")
-        if step % check_every == 0 or step == max_iterations:
-            if new_ranks.agg(F.sum("_delta")).first()[0] < tolerance:
-                break
+        if step % check_every == 0 and new_ranks.agg(F.sum("_delta")).first()[0] < tolerance:
+            break
     return ranks.select(F.col("node").alias("airport_iata"), F.col("rank").alias("pagerank"))
 
 
-def connected_components(flights: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def connected_components(flights: DataFrame) -> DataFrame:
     """Each airport with the smallest code of its undirected connected component.
 
     Labels start as the node itself and take the least label among the node
@@ -87,8 +91,8 @@ def connected_components(flights: DataFrame, max_iterations: int = 1000) -> Data
     edges = directed.union(directed.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
         .distinct().checkpoint()
     labels = _nodes(edges).withColumn("component", F.col("node")).checkpoint()
-    n = checked_rows(labels)
-    for _ in range(max_iterations):
+    n = labels.count()
+    while True:
         offers = (edges.join(_small(labels.select(F.col("node").alias("src"), "component"), n), "src")
                   .groupBy(F.col("dst").alias("node")).agg(F.min("component").alias("_offer")))
         updated = labels.join(offers, "node", "left").select(
@@ -109,7 +113,7 @@ def busiest_origin(flights: DataFrame) -> str | None:
     return None if best is None else best["origin_airport_iata"]
 
 
-def hop_distance(flights: DataFrame, hub: str | None = None, max_hops: int = 10_000) -> DataFrame:
+def hop_distance(flights: DataFrame, hub: str | None = None) -> DataFrame:
     """Fewest directed route hops from ``hub`` (default: the busiest origin) to each reachable code.
 
     Breadth-first: each round joins the frontier to the edges and keeps codes
@@ -124,7 +128,7 @@ def hop_distance(flights: DataFrame, hub: str | None = None, max_hops: int = 10_
     if hub is None:
         return reached.limit(0)
     frontier = reached.select(F.col("airport_iata").alias("src"))
-    for hops in range(1, max_hops + 1):
+    for hops in count(1):
         step = (edges.join(frontier, "src").select(F.col("dst").alias("airport_iata")).distinct()
                 .join(reached, "airport_iata", "left_anti").checkpoint())
         if step.isEmpty():

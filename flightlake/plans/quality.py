@@ -3,7 +3,7 @@ name grouping and model-code backfill."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlake import sql
@@ -65,19 +65,15 @@ def validate_airports(airports: DataFrame, lookup: DataFrame) -> DataFrame:
             .select(*airports.columns, "reason", STATUS))
 
 
-def write_split(validated: DataFrame, path: str) -> None:
+def write_split(validated: DataFrame, path: str) -> DataFrame:
     """Write accepted and quarantined rows as two tables in one pass.
 
     The rows land partitioned by ``status``, so ``path/status=accepted`` and
     ``path/status=quarantined`` are the two tables, written by a single scan.
+    Returns both as read back, also when there was no row to write.
     """
     validated.write.mode("errorifexists").partitionBy(STATUS).parquet(path)
-
-
-def read_split(spark: SparkSession, path: str, status: str | None = None) -> DataFrame:
-    """Read the tables written by :func:`write_split` (both, or one ``status``)."""
-    df = spark.read.parquet(path)
-    return df if status is None else df.filter(F.col(STATUS) == status)
+    return validated.sparkSession.read.schema(validated.schema).parquet(path)
 
 
 FLIGHTS_VALIDATION_QUARANTINE_SQL = """

@@ -1,4 +1,4 @@
-"""One reporting run: land a fetch, clean and enrich it, produce the six
+"""One reporting run: land a fetch, clean and enrich it, produce the
 reports and export them as CSV.
 
 The run mirrors how the feed is used: the newest fetch in the input is
@@ -19,25 +19,23 @@ from flightlake.operators import enrich, lookups
 from flightlake.plans import reports
 from flightlake.sources import archive, export
 
-REPORTS = ("top_airline", "top_regional_airline", "longest_flight", "avg_distance_by_continent",
-           "top_airline_by_name", "top_models_by_origin_country")
+ORDER = ("snapshot_ts", "continent", "country", "rank")
 
 
-def six_reports(flights: DataFrame, airports_clean: DataFrame, airlines: DataFrame,
-                enriched: DataFrame | None = None, distances: DataFrame | None = None
-                ) -> dict[str, DataFrame]:
-    """The six reports over ``flights``, keyed by report name."""
-    enriched = enriched if enriched is not None else enrich.enriched_flights(
-        flights, airports_clean, airlines)
-    distances = distances if distances is not None else enrich.flight_distances(flights, airports_clean)
-    return {
+def fetch_reports(flights: DataFrame, airlines: DataFrame, aircraft_types: DataFrame,
+                  airline_countries: DataFrame, enriched: DataFrame, distances: DataFrame) -> dict[str, DataFrame]:
+    """The reports over ``flights`` by name, each in reading order."""
+    results = {
         "top_airline": reports.top_airline(flights, airlines),
         "top_regional_airline": reports.top_regional_airline(enriched),
         "longest_flight": reports.longest_flight(distances),
         "avg_distance_by_continent": reports.avg_distance_by_continent(distances),
         "top_airline_by_name": reports.top_airline_by_name(flights, airlines),
+        "top_manufacturer": reports.top_manufacturer(flights, aircraft_types),
         "top_models_by_origin_country": reports.top_models_by_origin_country(enriched),
+        "top_models_by_airline_country": reports.top_models_by_airline_country(flights, airline_countries),
     }
+    return {name: df.orderBy(*[c for c in ORDER if c in df.columns]) for name, df in results.items()}
 
 
 def export_reports(spark: SparkSession, results: dict[str, DataFrame], out_root: str) -> DataFrame:
@@ -55,25 +53,8 @@ def export_reports(spark: SparkSession, results: dict[str, DataFrame], out_root:
     return summary
 
 
-def export_six_reports(spark: SparkSession, flights: DataFrame, airports_clean: DataFrame,
-                       airlines: DataFrame, out_root: str) -> DataFrame:
-    """Produce and export the six reports; returns the export summary.
-
-    The enriched rows and the distances each feed two reports, so they are
-    cached for the export and released afterwards.
-    """
-    enriched = enrich.enriched_flights(flights, airports_clean, airlines).cache()
-    distances = enrich.flight_distances(flights, airports_clean).cache()
-    try:
-        results = six_reports(flights, airports_clean, airlines, enriched, distances)
-        return export_reports(spark, results, out_root)
-    finally:
-        enriched.unpersist()
-        distances.unpersist()
-
-
 def report_run(spark: SparkSession, flights: DataFrame, airports: DataFrame, airlines: DataFrame,
-               lookup: DataFrame, work_root: str) -> DataFrame:
+               aircraft_types: DataFrame, airline_countries: DataFrame, lookup: DataFrame, work_root: str) -> DataFrame:
     """Land the newest fetch of ``flights``, report on it, export; returns the export summary."""
     fetch = flights.filter(F.col("snapshot_ts") == flights.select(F.max("snapshot_ts")).scalar())
     flights_path = f"{work_root}/archive/flights"
@@ -91,4 +72,11 @@ def report_run(spark: SparkSession, flights: DataFrame, airports: DataFrame, air
                                            schemas.AIRLINES_ARCHIVE).select(*schemas.AIRLINES.fieldNames())
 
     airports_clean = lookups.clean_airports(airports_now, lookup)
-    return export_six_reports(spark, landed, airports_clean, airlines_now, f"{work_root}/reports")
+    enriched = enrich.enriched_flights(landed, airports_clean, airlines_now).cache()
+    distances = enrich.flight_distances(landed, airports_clean).cache()
+    try:
+        results = fetch_reports(landed, airlines_now, aircraft_types, airline_countries, enriched, distances)
+        return export_reports(spark, results, f"{work_root}/reports")
+    finally:
+        enriched.unpersist()
+        distances.unpersist()

@@ -18,10 +18,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flightlake import schemas
 
-STATE_COLUMNS = schemas.FLIGHTS.fieldNames() + ["first_seen"]
+STATE = T.StructType([*schemas.FLIGHTS.fields, T.StructField("first_seen", schemas.TS)])
+STATE_COLUMNS = STATE.fieldNames()
 
 
 def as_state(batch: DataFrame) -> DataFrame:
@@ -43,7 +45,7 @@ def merge_batches(spark: SparkSession, batches: Iterable[DataFrame], table_path:
     """Merge ``batches`` in turn into the state table stored below ``table_path``.
 
     Version ``v`` of the table lives in ``table_path/version=v``; the
-    returned frame reads the last version written.
+    returned frame reads the last version written, or is empty without any batch.
     """
     state = None
     version = 0
@@ -51,10 +53,10 @@ def merge_batches(spark: SparkSession, batches: Iterable[DataFrame], table_path:
         merged = merge(state, batch)
         target = f"{table_path.rstrip('/')}/version={version}"
         merged.write.mode("errorifexists").parquet(target)
-        state = spark.read.parquet(target)
+        state = spark.read.schema(STATE).parquet(target)
         version += 1
     if state is None:
-        raise ValueError("no batch to merge")
+        return spark.createDataFrame([], STATE)
     return state
 
 

@@ -7,12 +7,16 @@ goes below the folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Set in Python processes that spark-submit has started.
+SUBMITTED = "PYSPARK_GATEWAY_PORT"
 
 
 def build_session(master: str = "local[*]", app_name: str = "flightlake",
@@ -20,25 +24,30 @@ def build_session(master: str = "local[*]", app_name: str = "flightlake",
                   extra: dict | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
-    Adaptive execution re-plans joins and coalesces shuffle partitions at run
-    time; skew-join splitting handles a hot carrier or hub airport if a
-    dimension ever grows past the broadcast check. The session time zone is
-    pinned to UTC, although every job is written not to depend on it.
+    Whatever an application was submitted with stays as it is; the arguments
+    fill in the rest. Adaptive execution re-plans joins and coalesces shuffle
+    partitions at run time; skew-join splitting handles a hot carrier or hub
+    airport if a dimension ever grows past the broadcast check. The time zone
+    is UTC, although every job is written not to depend on it.
     """
-    builder = (
-        SparkSession.builder.master(master).appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.driver.memory", driver_memory)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-    )
-    for key, value in (extra or {}).items():
-        builder = builder.config(key, value)
-    return builder.getOrCreate()
+    settings = {
+        "spark.master": master,
+        "spark.app.name": app_name,
+        "spark.ui.enabled": "false",
+        "spark.driver.memory": driver_memory,
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
+        **(extra or {}),
+    }
+    if SUBMITTED in os.environ:
+        SparkContext._ensure_initialized()
+        submitted = SparkConf()
+        settings = {key: value for key, value in settings.items() if not submitted.contains(key)}
+    return SparkSession.builder.config(map=settings).getOrCreate()
 
 
 def checkpoint_root(spark: SparkSession) -> str:

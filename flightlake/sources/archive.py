@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +26,7 @@ from flightlake.functions import clock
 from flightlake.sources import fs
 
 DATE, HOUR = schemas.PARTITION_COLUMNS
+STREAM_LOG = "_spark_metadata"
 
 
 def stamp(df: DataFrame) -> DataFrame:
@@ -53,7 +54,12 @@ def append(df: DataFrame, path: str) -> None:
     written by few tasks instead of every task writing a small file into
     every hour; adaptive execution splits an hour that is too large for one
     task and merges hours that are small, so file sizes stay even.
+
+    A folder that a stream lands into can't be appended to: readers of such a
+    folder see only the files in the stream's log.
     """
+    if fs.exists(df.sparkSession, f"{path.rstrip('/')}/{STREAM_LOG}"):
+        raise ValueError(f"{path} belongs to a stream; land these rows through it, or into another folder")
     df.hint("rebalance", DATE, HOUR).write.mode("append").partitionBy(DATE, HOUR).parquet(path)
 
 
@@ -71,35 +77,32 @@ def _in_partition(df: DataFrame, key: tuple[str, str]) -> DataFrame:
     return df.filter((F.col(DATE) == key[0]) & (F.col(HOUR) == key[1]))
 
 
+def _newest_fetch(archive: DataFrame, parts: list[tuple[str, str]], wanted: Column) -> DataFrame:
+    """Rows of the newest fetch that is ``wanted``, from the highest of ``parts`` that holds one.
+
+    Hour folders can be empty, so the search goes on downwards until a fetch is found.
+    """
+    for part in sorted(parts, reverse=True):
+        rows = _in_partition(archive, part).filter(wanted)
+        latest = rows.agg(F.max(F.unix_micros("snapshot_ts"))).first()[0]
+        if latest is not None:
+            return rows.filter(F.col("snapshot_ts") == F.timestamp_micros(F.lit(latest)))
+    return archive.limit(0)
+
+
 def latest_snapshot(spark: SparkSession, path: str,
                     schema: T.StructType = schemas.FLIGHTS_ARCHIVE) -> DataFrame:
     """Rows of the most recent fetch, read from its partition only."""
-    archive = read(spark, path, schema)
-    parts = _partitions(spark, path)
-    if not parts:
-        return archive.limit(0)
-    newest = _in_partition(archive, max(parts))
-    latest = newest.select(F.max("snapshot_ts")).scalar()
-    return newest.filter(F.col("snapshot_ts") == latest)
+    return _newest_fetch(read(spark, path, schema), _partitions(spark, path), F.lit(True))
 
 
 def snapshot_as_of(spark: SparkSession, path: str, instant: dt.datetime,
                    schema: T.StructType = schemas.FLIGHTS_ARCHIVE) -> DataFrame:
-    """Rows of the latest fetch at or before ``instant``; none if there is no such fetch.
-
-    Only the partition of ``instant`` and, when it holds no earlier fetch,
-    the next lower partition are read.
-    """
-    archive = read(spark, path, schema)
+    """Rows of the latest fetch at or before ``instant``; none if there is no such fetch."""
     utc = instant.astimezone(dt.timezone.utc)
     key = (utc.strftime("%Y-%m-%d"), utc.strftime("%H"))
-    parts = sorted((p for p in _partitions(spark, path) if p <= key), reverse=True)
-    cutoff = instant_literal(instant)
-    for part in parts[:2]:
-        rows = _in_partition(archive, part).filter(F.col("snapshot_ts") <= cutoff)
-        if not rows.isEmpty():
-            return rows.filter(F.col("snapshot_ts") == rows.select(F.max("snapshot_ts")).scalar())
-    return archive.limit(0)
+    return _newest_fetch(read(spark, path, schema), [p for p in _partitions(spark, path) if p <= key],
+                         F.col("snapshot_ts") <= instant_literal(instant))
 
 
 # Reference SQL of the landing and read-back jobs over the feed tables.

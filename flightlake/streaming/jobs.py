@@ -3,10 +3,10 @@
 Every job runs with a checkpoint, so a restart resumes from the last
 committed micro-batch: the file source remembers which files it has read,
 stateful operators restore their state, and the sinks are exactly-once.
-Late fetches are common in the feed (fetches landed days after newer ones),
-so event-time state is kept for ``lateness`` (14 days by default, the whole
-retention window of the feed); rows later than that would be dropped by
-Spark's watermark.
+Late fetches are common in the feed, and no limit is set on how late they may
+come. So there is no watermark, and the keys seen stay in the streaming state.
+On a cluster, keep that state on disk: set
+``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider.
 """
 
 from __future__ import annotations
@@ -21,13 +21,15 @@ from flightlake.functions.codes import EMERGENCY_SQUAWKS
 from flightlake.operators.cleaning import FETCH_KEY, clean_flights
 from flightlake.sources import archive
 from flightlake.streaming import sinks
-from flightlake.streaming.late import report_batch
+from flightlake.streaming.late import late_fetches
 
-LATENESS = "14 days"
 # Trigger of a catch-up run: process what has landed, then stop. A
 # continuous deployment passes e.g. {"processingTime": "1 minute"} instead.
 AVAILABLE_NOW = {"availableNow": True}
 
+# Tasks that write one hour of a batch: few, so that files don't get small, but never one alone.
+WRITERS = 4
+
 # Schemas of the keyed result tables the live jobs maintain.
 CURRENT_POSITIONS = schemas.struct(
     ("flight_id", schemas.S), ("snapshot_ts", schemas.TS), ("latitude", schemas.D),
@@ -65,20 +67,21 @@ def land(stream: DataFrame, archive_path: str, checkpoint: str,
     they are complete; readers of ``archive_path`` see committed files only,
     so a batch cut short by a stop is invisible and is redone on restart.
     """
-    return (archive.stamp(stream).writeStream.format("parquet")
+    return (archive.stamp(stream).repartition(*schemas.PARTITION_COLUMNS, F.pmod(F.xxhash64("flight_id"), F.lit(WRITERS)))
+            .writeStream.format("parquet")
             .partitionBy(*schemas.PARTITION_COLUMNS)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or AVAILABLE_NOW)).start(archive_path))
 
 
 def dedup_rows(stream: DataFrame, out_path: str, checkpoint: str,
-               lateness: str = LATENESS, trigger: dict | None = None) -> StreamingQuery:
+               trigger: dict | None = None) -> StreamingQuery:
     """Land each distinct flight row once, also when a copy arrives in a later batch.
 
     Copies share (flight_id, snapshot_ts) by the feed's promise; the key set
-    is streaming state, evicted once the watermark passes a fetch.
+    is streaming state.
     """
-    distinct = stream.withWatermark("snapshot_ts", lateness).dropDuplicates(FETCH_KEY)
+    distinct = stream.dropDuplicates(FETCH_KEY)
     return (distinct.writeStream.format("parquet").option("checkpointLocation", checkpoint)
             .trigger(**(trigger or AVAILABLE_NOW)).start(out_path))
 
@@ -86,7 +89,7 @@ def dedup_rows(stream: DataFrame, out_path: str, checkpoint: str,
 # Keyed live results ---------------------------------------------------------
 
 def active_flights_per_hour(stream: DataFrame, table: str, checkpoint: str,
-                            lateness: str = LATENESS, trigger: dict | None = None) -> StreamingQuery:
+                            trigger: dict | None = None) -> StreamingQuery:
     """Distinct visible flights per one-hour window of fetch time.
 
     A (window, flight) pair is counted the first time it is seen (dedup
@@ -95,8 +98,7 @@ def active_flights_per_hour(stream: DataFrame, table: str, checkpoint: str,
     rewritten each batch.
     """
     hours = stream.select(clock.utc_hour_start("snapshot_ts").alias("window_start"), "flight_id")
-    counts = (hours.withWatermark("window_start", lateness)
-              .dropDuplicates(["window_start", "flight_id"])
+    counts = (hours.dropDuplicates(["window_start", "flight_id"])
               .groupBy("window_start").agg(F.count(F.lit(1)).alias("flights")))
     result = counts.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
                            .alias("window_end"), "flights")
@@ -105,10 +107,10 @@ def active_flights_per_hour(stream: DataFrame, table: str, checkpoint: str,
 
 
 def airline_counts(stream: DataFrame, table: str, checkpoint: str,
-                   lateness: str = LATENESS, trigger: dict | None = None) -> StreamingQuery:
+                   trigger: dict | None = None) -> StreamingQuery:
     """Running count of distinct (flight_id, snapshot_ts) reports per airline code."""
     reports = (clean_flights(stream).select("flight_id", "snapshot_ts", "airline_icao")
-               .withWatermark("snapshot_ts", lateness).dropDuplicates(FETCH_KEY))
+               .dropDuplicates(FETCH_KEY))
     counts = reports.groupBy("airline_icao").agg(F.count(F.lit(1)).alias("reports"))
     return (counts.writeStream.outputMode("complete").foreachBatch(sinks.replace_each_batch(table))
             .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())
@@ -150,22 +152,21 @@ def late_fetch_report(stream: DataFrame, table: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Fetches whose rows arrive after a newer fetch has already been landed.
 
-    Arrival order is the order of files and of rows within them. Per
-    micro-batch each fetch gets its first arrival position; a fetch is late
-    when some fetch with a greater instant arrived earlier, in an earlier
-    batch (tracked by the report table's high-water mark) or earlier in the
-    same batch. The per-batch work is over one row per fetch.
+    The state has one row per fetch: where its first row arrived, in the order
+    of files and of rows within them, and how many rows came. Each batch
+    derives the report from all of it, so the result doesn't depend on how
+    files fall into batches, and a second landing never counts as a first.
     """
-    with_pos = stream.select(
-        "snapshot_ts", F.col("_metadata.file_modification_time").alias("_mtime"),
-        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    arrivals = stream.select("snapshot_ts", F.struct(
+        F.col("_metadata.file_modification_time").alias("time"), F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.row_index").alias("row")).alias("arrival")).groupBy("snapshot_ts").agg(
+        F.min("arrival").alias("arrival"), F.count(F.lit(1)).alias("rows"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        report_batch(batch, batch_id, table)
-
-    return (with_pos.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or AVAILABLE_NOW)).start())
+        sinks.write_version(late_fetches(batch), table, batch_id)
 
+    return (arrivals.writeStream.outputMode("complete").foreachBatch(write)
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())
 
 
 # Reference SQL of the final results of the streaming jobs over the feed table.

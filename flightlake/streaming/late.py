@@ -1,4 +1,4 @@
-"""Per-batch step of the late-fetch report (see ``jobs.late_fetch_report``)."""
+"""Which fetches came late, from the first arrival of each."""
 
 from __future__ import annotations
 
@@ -6,42 +6,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlake import schemas
-from flightlake.streaming import sinks
 
 LATE_FETCHES = schemas.struct(
-    ("snapshot_ts", schemas.TS), ("arrival_batch", schemas.L), ("rows", schemas.L),
+    ("snapshot_ts", schemas.TS), ("arrived_at", schemas.TS), ("rows", schemas.L),
     ("newer_landed", schemas.TS), ("late_minutes", schemas.D))
-MARK = schemas.struct(("high_water", schemas.TS))
 
 
-def report_batch(batch: DataFrame, batch_id: int, table: str) -> None:
-    spark = batch.sparkSession
-    previous_id = sinks.latest_before(spark, f"{table}/report", batch_id)
-    if previous_id is not None:
-        previous = spark.read.schema(LATE_FETCHES).parquet(
-            sinks.version_path(spark, f"{table}/report", previous_id))
-        mark = spark.read.schema(MARK).parquet(sinks.version_path(spark, f"{table}/mark", previous_id))
-    else:
-        previous = spark.createDataFrame([], LATE_FETCHES)
-        mark = spark.createDataFrame([], MARK)
-    high_water = mark.select(F.max("high_water")).scalar()
+def late_fetches(arrivals: DataFrame) -> DataFrame:
+    """Fetches that a newer one preceded; ``arrivals`` has snapshot_ts, arrival and rows.
 
-    fetches = batch.groupBy("snapshot_ts").agg(
-        F.min(F.struct("_mtime", "_file", "_row")).alias("_first"), F.count(F.lit(1)).alias("rows"))
-    # One row per fetch of this batch, ordered by first arrival: the newest
-    # instant seen strictly before each fetch arrived.
-    w = Window.orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)
-    ordered = fetches.withColumn("_before", F.max("snapshot_ts").over(w))
-    newer = F.greatest(F.col("_before"), high_water)
-    late = (ordered.withColumn("newer_landed", newer)
+    The window is over one row per fetch, a few dozen a day. ``newer_landed`` is
+    the newest fetch that was there before, ``late_minutes`` how far ahead it was.
+    """
+    earlier = Window.orderBy("arrival").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = (F.unix_micros("newer_landed") - F.unix_micros("snapshot_ts")) / 6.0e7
+    return (arrivals.withColumn("newer_landed", F.max("snapshot_ts").over(earlier))
             .filter(F.col("newer_landed") > F.col("snapshot_ts"))
-            .select("snapshot_ts", F.lit(batch_id).cast("long").alias("arrival_batch"), "rows",
-                    "newer_landed",
-                    ((F.unix_micros("newer_landed") - F.unix_micros("snapshot_ts")) / 6.0e7)
-                    .alias("late_minutes")))
-    report = previous.unionByName(late)
-    new_mark = batch.select(F.max("snapshot_ts").alias("_m")).select(
-        F.greatest(F.col("_m"), high_water).alias("high_water"))
-    # The mark is written first: a completed report version implies its mark.
-    sinks.write_version(new_mark, f"{table}/mark", batch_id)
-    sinks.write_version(report, f"{table}/report", batch_id)
+            .select("snapshot_ts", F.col("arrival.time").alias("arrived_at"), "rows", "newer_landed",
+                    minutes.alias("late_minutes")))

@@ -38,6 +38,19 @@ def test_leading_zero_append_and_latest(spark, data_dir):
     assert before.count() == 0
 
 
+def test_fetches_below_empty_hours_are_found(spark, data_dir):
+    airlines = read_table(spark, f"{data_dir}/sf0.001", "airlines")
+    path = scratch_path(spark, "test-empty-hours")
+    archive.append(archive.stamp_fetch(airlines, dt.datetime(2024, 1, 1, 7, 5, tzinfo=UTC)), path)
+    for day in ("2024-01-01", "2024-01-02"):
+        for hour in ("21", "22", "23"):   # folders without files, as a cleaned-up hour leaves them
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/snapshot_date={day}/snapshot_hour={hour}")
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+    assert archive.latest_snapshot(spark, path, schemas.AIRLINES_ARCHIVE).count() == airlines.count()
+    later = dt.datetime(2024, 1, 2, 22, 30, tzinfo=UTC)
+    assert archive.snapshot_as_of(spark, path, later, schemas.AIRLINES_ARCHIVE).count() == airlines.count()
+
+
 def test_landing_ignores_session_zone(spark, data_dir):
     flights = read_table(spark, f"{data_dir}/sf0.001", "flights")
     before = spark.conf.get("spark.sql.session.timeZone")

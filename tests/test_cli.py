@@ -5,6 +5,8 @@ import subprocess
 import sys
 import tempfile
 
+import pyspark
+
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 
@@ -28,3 +30,16 @@ def test_cli_exports_csv_once(data_dir):
     assert parts and open(os.path.join(target, parts[0])).readline().strip() == "snapshot_ts,name,icao,count"
     again = _run("top_airline", root, "--csv", target)
     assert again.returncode != 0
+
+
+def test_submitted_settings_stay(tmp_path):
+    script = tmp_path / "session.py"
+    script.write_text("from flightlake.session import build_session\n"
+                      "spark = build_session()\n"
+                      "print('CAME UP', spark.sparkContext.master, spark.conf.get('spark.sql.shuffle.partitions'))\n")
+    submit = os.path.join(os.path.dirname(pyspark.__file__), "bin", "spark-submit")
+    out = subprocess.run([submit, "--master", "local[2]", "--conf", "spark.sql.shuffle.partitions=77",
+                          "--conf", "spark.ui.enabled=false", str(script)],
+                         env=dict(os.environ, PYTHONPATH=REPO, PYSPARK_PYTHON=sys.executable),
+                         capture_output=True, text=True, timeout=600)
+    assert "CAME UP local[2] 77" in out.stdout, out.stderr[-2000:]

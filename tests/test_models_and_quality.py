@@ -1,12 +1,15 @@
 """Learned models beat simple baselines on held-out rows; quality jobs agree
 with straightforward Python versions."""
 
+import datetime as dt
 import unicodedata
 import re
 
 import numpy as np
 
-from flightlake import jobs
+from flightlake import jobs, schemas
+from flightlake.plans import history
+from flightlake.session import scratch_path
 from flightlake.sources.tables import read_table
 
 
@@ -56,9 +59,9 @@ def test_validation_writes_both_tables(spark, sf001):
     from flightlake.plans import quality
     from flightlake.session import scratch_path
     path = scratch_path(spark, "test-validation")
-    quality.write_split(quality.validate_flights(read_table(spark, sf001, "flights")), path)
-    accepted = quality.read_split(spark, path, "accepted")
-    quarantined = quality.read_split(spark, path, "quarantined")
+    landed = quality.write_split(quality.validate_flights(read_table(spark, sf001, "flights")), path)
+    accepted = landed.filter("status = 'accepted'")
+    quarantined = landed.filter("status = 'quarantined'")
     total = read_table(spark, sf001, "flights").count()
     assert accepted.count() + quarantined.count() == total
     assert accepted.filter("reason IS NOT NULL").isEmpty() and quarantined.filter("reason IS NULL").isEmpty()
@@ -71,10 +74,33 @@ def test_airport_validation_writes_both_tables(spark, odd):
     t = {n: read_table(spark, odd, n) for n in ("airports", "country_aliases", "country_codes", "country_continents")}
     lookup = country_lookup(t["country_aliases"], t["country_codes"], t["country_continents"])
     path = scratch_path(spark, "test-airport-validation")
-    quality.write_split(quality.validate_airports(t["airports"], lookup), path)
-    usable = quality.read_split(spark, path, "accepted")
-    held = quality.read_split(spark, path, "quarantined")
+    landed = quality.write_split(quality.validate_airports(t["airports"], lookup), path)
+    usable = landed.filter("status = 'accepted'")
+    held = landed.filter("status = 'quarantined'")
     assert usable.count() + held.count() == t["airports"].count()
     assert {r.reason for r in held.select("reason").distinct().collect()} <= {
         "no_iata", "no_icao", "bad_coordinates", "no_continent"}
     assert set(usable.columns) >= set(t["airports"].columns) | {"reason"}
+
+
+def test_empty_flights_give_empty_results(spark, sf001):
+    root = scratch_path(spark, "test-no-flights")
+    read_table(spark, sf001, "flights").limit(0).write.parquet(f"{root}/flights.parquet")
+    for job in (jobs.current_flight_state_upsert, jobs.flights_validation_quarantine, jobs.latest_snapshot):
+        assert job(spark, root).count() == 0
+
+
+def test_every_flight_without_a_code_gets_one(spark, sf001):
+    flights = read_table(spark, sf001, "flights")
+    known = flights.filter("aircraft_code NOT IN ('', 'N/A')").select("flight_id").distinct()
+    without = flights.select("flight_id").distinct().join(known, "flight_id", "left_anti").count()
+    assert jobs.aircraft_code_classifier(spark, sf001).filter("split = 'missing'").count() == without
+
+
+def test_turnarounds_need_a_known_airport(spark):
+    # Made up: one aircraft flies A to B, waits 90 minutes, B to nowhere known, from there to C.
+    legs = [("f1", 0, "AAA", "BBB"), ("f2", 90, "BBB", "N/A"), ("f3", 200, "N/A", "CCC")]
+    rows = [{"flight_id": f, "registration": "K-TEST", "origin_airport_iata": a, "destination_airport_iata": b,
+             "snapshot_ts": dt.datetime(2024, 5, 6, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=m)} for f, m, a, b in legs]
+    flights = spark.createDataFrame([[r.get(c) for c in schemas.FLIGHTS.fieldNames()] for r in rows], schemas.FLIGHTS)
+    assert [tuple(r) for r in history.airport_turnarounds(flights).collect()] == [("BBB", 1, 90.0, 90.0, 90.0)]

@@ -62,23 +62,6 @@ def test_declared_schema_is_kept(spark, odd):
     assert read_table(spark, odd, "airports").schema == schemas.AIRPORTS
 
 
-def test_declared_deduplicated_input_skips_the_shuffle(spark, sf001):
-    from flightlake.operators.cleaning import DEDUPLICATED_INPUT, distinct_fetch_rows
-    from flightlake.session import scratch_path
-    path = scratch_path(spark, "test-dedup-input")
-    read_table(spark, sf001, "flights").distinct().write.parquet(path)
-    deduped = spark.read.schema(schemas.FLIGHTS).parquet(path)
-    expected = reports.top_airline(deduped, read_table(spark, sf001, "airlines"))
-    spark.conf.set(DEDUPLICATED_INPUT, "true")
-    try:
-        rows = distinct_fetch_rows(deduped, ["airline_icao"])
-        assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
-        got = reports.top_airline(deduped, read_table(spark, sf001, "airlines"))
-        assert _same(got, expected)
-    finally:
-        spark.conf.unset(DEDUPLICATED_INPUT)
-
-
 def test_scale_settings():
     from flightlake.session import scale_settings
     big = scale_settings(total_cores=8000, scanned_bytes=20 * 1024 ** 4)

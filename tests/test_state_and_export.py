@@ -23,7 +23,7 @@ def test_merge_is_order_independent_and_idempotent(spark, data_dir):
 
 def test_csv_export_round_trip(spark, data_dir):
     summary = jobs.result_csv_export(spark, f"{data_dir}/sf0.001").collect()
-    assert len(summary) == 6
+    assert len(summary) == 8
     counts = {r.report: int(r.rows) for r in summary}
     assert counts["top_airline"] == jobs.top_airline(spark, f"{data_dir}/sf0.001").count()
     assert counts["top_models_by_origin_country"] == jobs.top_models_by_origin_country(
