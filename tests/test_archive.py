@@ -26,7 +26,11 @@ def test_leading_zero_append_and_latest(spark, data_dir):
     assert parts == {("2024-01-01", "07"): 2 * n, ("2024-01-02", "00"): n}
     latest = archive.latest_snapshot(spark, path, schemas.AIRLINES_ARCHIVE)
     assert latest.count() == n and latest.select("snapshot_hour").distinct().first()[0] == "00"
-    plan = latest._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")   # else the plan's text may end before its filters
+    try:
+        plan = archive.latest_snapshot(spark, path, schemas.AIRLINES_ARCHIVE)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "(snapshot_date" in plan and "= 2024-01-02)" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
     as_of = archive.snapshot_as_of(spark, path, dt.datetime(2024, 1, 1, 7, 30, tzinfo=UTC),
                                    schemas.AIRLINES_ARCHIVE)
