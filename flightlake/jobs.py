@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from flightlake import schemas
 from flightlake.functions import clock
 from flightlake.operators import cleaning, enrich, lookups
-from flightlake.plans import core, history, models, network, quality, reports, run, sketches, state
+from flightlake.plans import (core, history, models, network, operations, proximity, quality, reports, run,
+                              sketches, state)
 from flightlake.session import scratch_path
 from flightlake.sources import archive
 from flightlake.sources.tables import Tables, load_tables
@@ -357,6 +358,36 @@ def aircraft_code_backfill(spark: SparkSession, root: str) -> DataFrame:
     return quality.aircraft_code_backfill(load_tables(spark, root).flights)
 
 
+def missing_airport_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Origin or destination codes that a flight lacks, from where it stood on the ground."""
+    t = load_tables(spark, root)
+    return proximity.missing_airport_recovery(t.flights, _clean_airports(t))
+
+
+# Operations -----------------------------------------------------------------
+
+def separation_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of airborne flights closer than the standard separation in one fetch."""
+    return proximity.separation_conflicts(load_tables(spark, root).flights)
+
+
+def airline_punctuality(spark: SparkSession, root: str) -> DataFrame:
+    """Per airline code: flights arrived, share on time and mean delay."""
+    t = load_tables(spark, root)
+    return operations.airline_punctuality(t.flights, t.flight_schedules)
+
+
+def aircraft_lent_between_airlines(spark: SparkSession, root: str) -> DataFrame:
+    """Per registered operator and flying airline: flights with lent aircraft."""
+    t = load_tables(spark, root)
+    return operations.aircraft_lent_between_airlines(t.flights, t.aircraft_register)
+
+
+def fetch_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per fetch: flights that appeared, returned, vanished, took off or landed since the one before."""
+    return operations.fetch_changes(load_tables(spark, root).flights)
+
+
 # Archive landing and read-back ----------------------------------------------
 
 # Fetch instant stamped on a listing when a run names none: the end of the
@@ -409,6 +440,13 @@ def snapshot_as_of(spark: SparkSession, root: str,
     return archive.snapshot_as_of(spark, path, instant).select(*schemas.FLIGHTS.fieldNames())
 
 
+def archive_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """Land the flights, rewrite the archive without repeats; rows per hour before and after."""
+    path = _land_flights(spark, root)
+    clean = archive.compact(spark, path, scratch_path(spark, "flights-compacted"))
+    return archive.compaction_report(archive.read(spark, path), archive.read(spark, clean))
+
+
 def current_flight_state_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge the flights into a state table one UTC day at a time, newest day first.
 
@@ -433,6 +471,13 @@ def result_csv_export(spark: SparkSession, root: str) -> DataFrame:
     return run.export_reports(spark, results, scratch_path(spark, "reports-csv"))
 
 
+def report_book(spark: SparkSession, root: str) -> DataFrame:
+    """Every report of every fetch as numbered lines, also exported as headed CSV."""
+    t = load_tables(spark, root)
+    return run.report_book(spark, t.flights, t.airlines, t.aircraft_types, t.airline_countries,
+                           _enriched(t), _distances(t), scratch_path(spark, "report-book"))
+
+
 def flight_report_run(spark: SparkSession, root: str) -> DataFrame:
     """Land the newest fetch with its listings, produce the reports, export them."""
     t = load_tables(spark, root)
@@ -523,6 +568,12 @@ def flight_duration_model(spark: SparkSession, root: str) -> DataFrame:
     return models.flight_duration_model(t.flights, _distances(t), t.aircraft_types)
 
 
+def arrival_time_model(spark: SparkSession, root: str) -> DataFrame:
+    """Random forest predicting when departed flights arrive."""
+    t = load_tables(spark, root)
+    return models.arrival_time_model(t.flight_schedules, t.flights)
+
+
 def aircraft_code_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Random forest predicting a flight's model code from its flight profile."""
     t = load_tables(spark, root)

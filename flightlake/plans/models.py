@@ -8,11 +8,13 @@ prediction so that its quality can be measured.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from flightlake.operators.joins import broadcast_checked
 from flightlake.session import checkpoint_root
 
 SEED = 7
+log = logging.getLogger(__name__)
 
 
 def complete_flights(flights: DataFrame) -> DataFrame:
@@ -182,6 +185,65 @@ def aircraft_code_classifier(flights: DataFrame, aircraft_types: DataFrame,
     return forest.transform(scored).select(*cols, "aircraft_code", "predicted_code")
 
 
+# Flights that an airline or airport needs before its own mean outweighs the overall one.
+PRIOR_FLIGHTS = 20
+ARRIVAL_GROUPS = ["airline_icao", "aircraft_code", "origin_airport_iata", "destination_airport_iata"]
+
+
+def _with_usual_gain(data: DataFrame, train: DataFrame, column: str) -> DataFrame:
+    """``data`` with how much flights of the same ``column`` usually gain en route (0 if unknown)."""
+    usual = train.groupBy(column).agg((F.sum("_gain") / (F.count(F.lit(1)) + PRIOR_FLIGHTS)).alias(f"_by_{column}"))
+    return data.join(usual, column, "left").fillna(0.0, subset=[f"_by_{column}"])
+
+
+def arrival_time_model(schedules: DataFrame, flights: DataFrame) -> DataFrame:
+    """When departed flights arrive, predicted from what is known at departure.
+
+    A random forest learns how much a flight gains or loses between departure
+    and arrival from its delay, planned duration, hour, airline, aircraft and
+    airports. Flights whose id ends in '0' are held out; they and all others that
+    haven't arrived are predicted. The mean absolute error over held-out flights
+    is logged. Labels are whole seconds, whose sums are exact in any order, so
+    that the same input gives the same trees.
+    """
+    checkpoint_root(schedules.sparkSession)
+    seconds = {name: F.unix_seconds(name) for name in
+               ("scheduled_departure", "actual_departure", "scheduled_arrival", "actual_arrival")}
+    about = flights.groupBy("flight_id").agg(*[F.min(c).alias(c) for c in ARRIVAL_GROUPS])
+    departed = (schedules.dropna(subset=["scheduled_departure", "actual_departure", "scheduled_arrival"])
+                .join(about, "flight_id", "left")
+                .select("flight_id", "scheduled_arrival", "actual_arrival", *ARRIVAL_GROUPS,
+                        F.col("flight_id").endswith("0").alias("held_out"),
+                        (seconds["actual_departure"] - seconds["scheduled_departure"]).alias("delay"),
+                        (seconds["scheduled_arrival"] - seconds["scheduled_departure"]).alias("planned"),
+                        clock.utc_hour_of_day("scheduled_departure").alias("hour"),
+                        (seconds["actual_arrival"] - seconds["scheduled_arrival"]).alias("_late"))
+                .withColumn("_gain", F.col("_late") - F.col("delay"))
+                .repartition("flight_id").sortWithinPartitions("flight_id").checkpoint())
+    train = departed.filter(~F.col("held_out") & F.col("_gain").isNotNull())
+    wanted = departed.filter(F.col("held_out") | F.col("actual_arrival").isNull())
+    if train.isEmpty():
+        return wanted.select("flight_id", "held_out", F.col("scheduled_arrival").alias("predicted_arrival"))
+
+    data = departed
+    for column in ARRIVAL_GROUPS:
+        data = _with_usual_gain(data, train, column)
+    features = ["delay", "planned", "hour", *[f"_by_{c}" for c in ARRIVAL_GROUPS]]
+    data = (VectorAssembler(inputCols=features, outputCol="features").transform(data)
+            .repartition("flight_id").sortWithinPartitions("flight_id").checkpoint())
+    forest = RandomForestRegressor(labelCol="_gain", featuresCol="features", predictionCol="_predicted_gain",
+                                   numTrees=20, maxDepth=6, minInstancesPerNode=20, seed=SEED)
+    model = forest.fit(data.filter(~F.col("held_out") & F.col("_gain").isNotNull()))
+    late = F.col("delay") + F.round("_predicted_gain").cast("long")
+    scored = model.transform(data.filter(F.col("held_out") | F.col("actual_arrival").isNull())).select(
+        "flight_id", "held_out", "_late", late.alias("_predicted_late"),
+        F.timestamp_micros(F.unix_micros("scheduled_arrival") + late * 1_000_000).alias("predicted_arrival")).checkpoint()
+    error = scored.filter("held_out").agg(F.avg(F.abs(F.col("_late") - F.col("_predicted_late"))) / 60).first()[0]
+    if error is not None:
+        log.info("arrival times: mean absolute error of %.2f minutes over held-out flights", error)
+    return scored.select("flight_id", "held_out", "predicted_arrival")
+
+
 def airport_location_clusters(airports: DataFrame, k: int = 12) -> DataFrame:
     """k-means clusters of usable airport positions on the unit sphere.
 

@@ -35,6 +35,9 @@ COUNTRY_ALIASES = struct(("country", S), ("alpha2", S))
 COUNTRY_CONTINENTS = struct(("alpha2", S), ("continent", S))
 AIRCRAFT_TYPES = struct(("aircraft_code", S), ("manufacturer", S), ("model", S), ("engine_count", I))
 AIRLINE_COUNTRIES = struct(("icao", S), ("country", S))
+AIRCRAFT_REGISTER = struct(("icao_24bit", S), ("operator_icao", S), ("valid_from", TS), ("valid_to", TS))
+FLIGHT_SCHEDULES = struct(("flight_id", S), ("scheduled_departure", TS), ("actual_departure", TS),
+                          ("scheduled_arrival", TS), ("actual_arrival", TS))
 
 TABLES = {
     "flights": FLIGHTS,
@@ -45,6 +48,8 @@ TABLES = {
     "country_continents": COUNTRY_CONTINENTS,
     "aircraft_types": AIRCRAFT_TYPES,
     "airline_countries": AIRLINE_COUNTRIES,
+    "aircraft_register": AIRCRAFT_REGISTER,
+    "flight_schedules": FLIGHT_SCHEDULES,
 }
 
 # Partition columns of every archive; strings, so '07' keeps its leading zero.

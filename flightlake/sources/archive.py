@@ -16,6 +16,7 @@ partitions only.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from flightlake.sources import fs
 
 DATE, HOUR = schemas.PARTITION_COLUMNS
 STREAM_LOG = "_spark_metadata"
+ATTEMPT = "attempt"
 
 
 def stamp(df: DataFrame) -> DataFrame:
@@ -68,6 +70,47 @@ def read(spark: SparkSession, path: str, schema: T.StructType = schemas.FLIGHTS_
     return spark.read.schema(schema).parquet(path)
 
 
+def compacted(spark: SparkSession, out: str) -> str | None:
+    """The finished rewrite below ``out`` (the first by name), if any."""
+    for attempt in fs.partition_values(spark, out, ATTEMPT):
+        path = f"{out.rstrip('/')}/{ATTEMPT}={attempt}"
+        if fs.exists(spark, f"{path}/_SUCCESS"):
+            return path
+    return None
+
+
+def compact(spark: SparkSession, path: str, out: str, schema: T.StructType = schemas.FLIGHTS_ARCHIVE) -> str:
+    """Rewrite the archive at ``path`` without repeated rows and in few files per hour; returns where.
+
+    ``out`` is the folder of this one compaction. Every attempt writes its own
+    folder there, and only one that Spark has marked as finished counts. So a
+    stopped run leaves nothing that a reader could take for the archive, running
+    again completes it, and running once more changes nothing. The old archive
+    stays as it is, for its readers, until its owner removes it.
+    """
+    done = compacted(spark, out)
+    if done is None:
+        append(read(spark, path, schema).distinct(), f"{out.rstrip('/')}/{ATTEMPT}={uuid.uuid4().hex}")
+        done = compacted(spark, out)
+    return done
+
+
+def compaction_report(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of every hour partition before and after a compaction; no data column is read."""
+    def rows(archive: DataFrame, name: str) -> DataFrame:
+        return archive.groupBy(DATE, HOUR).agg(F.count(F.lit(1)).alias(name))
+
+    return rows(before, "rows_before").join(rows(after, "rows_after"), [DATE, HOUR], "left")
+
+
+COMPACTION_REPORT_SQL = """
+SELECT snapshot_date, snapshot_hour, sum(n)::BIGINT AS rows_before, count(*) AS rows_after
+FROM (SELECT flight_id, snapshot_ts, strftime(timezone('UTC', snapshot_ts), '%Y-%m-%d') AS snapshot_date,
+             strftime(timezone('UTC', snapshot_ts), '%H') AS snapshot_hour, count(*) AS n
+      FROM flights GROUP BY ALL)
+GROUP BY snapshot_date, snapshot_hour"""
+
+
 def _partitions(spark: SparkSession, path: str) -> list[tuple[str, str]]:
     return [(d, h) for d in fs.partition_values(spark, path, DATE)
             for h in fs.partition_values(spark, f"{path.rstrip('/')}/{DATE}={d}", HOUR)]

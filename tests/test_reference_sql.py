@@ -4,7 +4,7 @@ on a scale folder of the tables and on the copy with odd rows."""
 import pytest
 
 from flightlake import jobs
-from flightlake.plans import core, history, models, quality, reports, state
+from flightlake.plans import core, history, models, operations, proximity, quality, reports, run, state
 from flightlake.sources import archive
 from flightlake.streaming import jobs as streaming
 from tests.sql_check import assert_same_rows
@@ -82,6 +82,14 @@ CASES = {
     "route_duration_by_model": (jobs.route_duration_by_model, models.ROUTE_DURATION_BY_MODEL_SQL),
     "daily_regional_leaders": (jobs.daily_regional_leaders, history.DAILY_REGIONAL_LEADERS_SQL),
     "longest_route_per_airline": (jobs.longest_route_per_airline, history.LONGEST_ROUTE_PER_AIRLINE_SQL),
+    "report_book": (jobs.report_book, run.REPORT_BOOK_SQL),
+    "archive_compaction": (jobs.archive_compaction, archive.COMPACTION_REPORT_SQL),
+    "missing_airport_recovery": (jobs.missing_airport_recovery, proximity.MISSING_AIRPORT_RECOVERY_SQL),
+    "separation_conflicts": (jobs.separation_conflicts, proximity.SEPARATION_CONFLICTS_SQL),
+    "airline_punctuality": (jobs.airline_punctuality, operations.AIRLINE_PUNCTUALITY_SQL),
+    "aircraft_lent_between_airlines": (jobs.aircraft_lent_between_airlines,
+                                       operations.AIRCRAFT_LENT_BETWEEN_AIRLINES_SQL),
+    "fetch_changes": (jobs.fetch_changes, operations.FETCH_CHANGES_SQL),
     "airport_turnarounds": (jobs.airport_turnarounds, history.AIRPORT_TURNAROUNDS_SQL),
 }
 
