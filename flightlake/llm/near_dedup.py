@@ -3,13 +3,15 @@
 A document is the set of its five-word shingles, each weighted by how often it
 occurs in the document and by how rare its words are in the corpus. Improved
 consistent weighted sampling draws shingles so that two documents draw the same
-one as often as their weighted sets overlap. Each shingle takes part in one of
-``BANDS * ROWS`` draws, picked by its hash; a draw that no shingle fell into
-borrows the result of another. Documents that agree on all draws of a band are
-compared by their exact weighted Jaccard similarity. Chains of similar documents form a class.
+one about as often as their weighted sets overlap. Each occurrence of a shingle
+takes part in one of ``BANDS * ROWS`` draws, picked by its hash, so one that is
+repeated often weighs in many; a draw that nothing fell into borrows the result
+of another. Documents that agree on all draws of a band are compared by their
+exact weighted Jaccard similarity. Chains of similar documents form a class.
 
 Equal texts are one document in all of this and join its class at the end. In a
-band, documents are compared with one leader each, never all with all.
+band, documents are compared with one leader first. After that, only documents
+of different classes can still change anything, and all of those are compared.
 """
 
 from __future__ import annotations
@@ -28,7 +30,6 @@ from flightlake.llm.words import Words, mix, word_slices
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 5
-LEADERS = 4              # orders of documents that bands take their leaders from
 WORD_BUCKETS = 1 << 16   # words are counted by hash, so the table of weights never grows
 WEIGHT_STEPS = 64        # precision of a weight
 WEIGHT_BITS = 12
@@ -89,6 +90,12 @@ def shingles(words: Words, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return row[new], hashes[new], np.diff(np.append(new, len(row))), mean[new]
 
 
+def occurrences(hashes: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """A number for each occurrence of each shingle: the n-th has the same one in every text."""
+    nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    return mix(np.repeat(hashes, times) + nth.astype(np.uint64) * FACTORS[7])
+
+
 def _uniform(hashes: np.ndarray, draw: int) -> np.ndarray:
     return ((mix(hashes + FACTORS[draw + 8]) >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0 ** -53
 
@@ -105,6 +112,8 @@ def draws(row: np.ndarray, hashes: np.ndarray, weight: np.ndarray, rows: int) ->
         rank = np.log(c) - r * (level + 1 - beta)
         code = mix(hashes ^ (level.astype(np.int64).astype(np.uint64) * FACTORS[0])) | np.uint64(1)
         cell = row * count + (((hashes >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)).astype(np.int64)
+        order = np.argsort(cell)
+        cell, rank, code = cell[order], rank[order], code[order]
         start = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
         least = np.repeat(np.minimum.reduceat(rank, start), np.diff(np.append(start, len(cell))))
         drawn[cell[start]] = np.maximum.reduceat(np.where(rank == least, code, np.uint64(0)), start)
@@ -138,7 +147,8 @@ def sketches(docs: DataFrame, weights: np.ndarray, kind: str) -> DataFrame:
         for batch in batches:
             for words in word_slices(batch.column("text")):
                 row, hashes, times, weight = shingles(words, shared.value)
-                keys = band_keys(draws(row, hashes, times * weight, len(words.rows)))
+                keys = band_keys(draws(np.repeat(row, times), occurrences(hashes, times), np.repeat(weight, times),
+                                       len(words.rows)))
                 digests = [xxhash.xxh3_128_digest(words.hash[a:b].tobytes()) if b > a else None
                            for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
@@ -162,8 +172,7 @@ def weighted_sets(docs: DataFrame, weights: np.ndarray, kind: str) -> DataFrame:
             for words in word_slices(pa.array([unpacked(text.as_py()) for text in batch.column("text")], pa.binary())):
                 row, hashes, times, weight = shingles(words, shared.value)
                 steps = np.repeat(np.rint(weight * WEIGHT_STEPS).astype(np.uint64), times)
-                nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-                values = (mix(np.repeat(hashes, times) + nth.astype(np.uint64) * FACTORS[7]) & ~mask) | steps
+                values = (occurrences(hashes, times) & ~mask) | steps
                 sizes = np.bincount(np.repeat(row, times), minlength=len(words.rows))
                 total = np.bincount(np.repeat(row, times), steps.astype(np.float64), len(words.rows)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
@@ -173,18 +182,44 @@ def weighted_sets(docs: DataFrame, weights: np.ndarray, kind: str) -> DataFrame:
     return docs.mapInArrow(describe, f"id {kind}, total long, parts array<long>")
 
 
-def candidate_pairs(distinct: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of documents that share a band, b with the leader a of the band.
+def shared_bands(distinct: DataFrame) -> DataFrame:
+    """The bands that several documents are in: band, id of each of them, and their number."""
+    members = distinct.select("id", F.explode("bands").alias("band"))
+    return members.join(members.groupBy("band").agg(F.count(F.lit(1)).alias("members")).filter("members > 1"), "band")
+
+
+def leader_pairs(shared: DataFrame) -> DataFrame:
+    """Each document with the leaders of its bands, and the number of ``bands`` that it shares with each.
+
+    The document that meets most others leads. So the original of many copies
+    leads wherever it is, even if the copies are less like each other.
+    """
+    reach = shared.groupBy("id").agg(F.sum("members").alias("reach"))
+    leaders = (shared.join(reach, "id").groupBy("band")
+               .agg(F.max_by("id", F.struct("reach", F.xxhash64("id"), "id")).alias("leader")))
+    return (shared.join(leaders, "band").filter("id != leader")
+            .groupBy("id", "leader").agg(F.count(F.lit(1)).alias("bands")))
+
+
+def ordered(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    return pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
+
+
+def pairs_between(shared: DataFrame, least: DataFrame) -> DataFrame:
+    """All pairs (a, b) of documents of one band that are of different classes.
 
-    Bands take their leaders by a few different orders, so a document of a large
-    group meets several others.
+    One of the two is always outside the largest class of the band, so members
+    of a large class are never paired with each other.
     """
-    members = distinct.select("id", F.posexplode("bands").alias("order", "band")).select(
-        "id", "band", F.xxhash64("id", F.col("order") % LEADERS).alias("rank"))
-    leaders = (members.groupBy("band").agg(F.min_by("id", "rank").alias("a"), F.count(F.lit(1)).alias("members"))
-               .filter("members > 1"))
-    return (members.join(leaders, "band").filter("id != a")
-            .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
+    placed = shared.join(least, "id", "left").select("band", "id", F.coalesce("least", "id").alias("class"))
+    largest = (placed.groupBy("band", "class").agg(F.count(F.lit(1)).alias("size")).groupBy("band")
+               .agg(F.max_by("class", F.struct("size", "class")).alias("largest"), F.count(F.lit(1)).alias("classes"))
+               .filter("classes > 1").drop("classes"))
+    mixed = stored(placed.join(largest, "band"), "mixed-bands")
+    x, y = mixed.alias("x"), mixed.filter("class != largest").alias("y")
+    pairs = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.class") != F.col("y.class"))
+                   & ((F.col("x.class") == F.col("x.largest")) | (F.col("x.id") < F.col("y.id"))))
+    return ordered(pairs, "x.id", "y.id")
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -197,20 +232,25 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILAR
             .select("a", "b"))
 
 
-def similar_classes(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def similar_classes(shared: DataFrame, leading: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Smallest id of the class of each id, as ``connected`` gives it.
 
-    Each document is first compared with one other. Of its further pairs, only
-    those between classes can still change anything, and only they are compared.
+    Each document is first compared with the leader it shares most bands with,
+    then with its other leaders, and last with all documents of its bands. Each
+    time, pairs within a class are left out: they can't change anything.
     """
-    first = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    first = ordered(leading.groupBy("id").agg(F.max_by("leader", F.struct("bands", "leader")).alias("leader")),
+                    "id", "leader")
     links = stored(similar_pairs(first, sets, similarity), "first-links")
     least = connected(links)
+    pairs = ordered(leading, "id", "leader")
     apart = (pairs.join(first, ["a", "b"], "left_anti")
              .join(least.select(F.col("id").alias("a"), F.col("least").alias("of_a")), "a", "left")
              .join(least.select(F.col("id").alias("b"), F.col("least").alias("of_b")), "b", "left")
              .filter(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b"))
-    return connected(links.unionByName(similar_pairs(apart, sets, similarity)))
+    links = stored(links.unionByName(similar_pairs(apart, sets, similarity)), "leader-links")
+    rest = pairs_between(shared, connected(links)).join(pairs, ["a", "b"], "left_anti")
+    return connected(links.unionByName(similar_pairs(rest, sets, similarity)))
 
 
 def connected(pairs: DataFrame) -> DataFrame:
@@ -253,11 +293,12 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY,
     found = stored(sketches(source, weights, kind), "sketches")
     distinct = stored(found.filter("words IS NOT NULL").groupBy("words")
                       .agg(F.min("id").alias("id"), F.first("bands").alias("bands")), "distinct-texts")
-    pairs = stored(candidate_pairs(distinct.filter("id IS NOT NULL")), "candidate-pairs")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    shared = stored(shared_bands(distinct.filter("id IS NOT NULL")), "shared-bands")
+    leading = stored(leader_pairs(shared), "leader-pairs")
+    involved = shared.select("id").distinct()
     sets = stored(weighted_sets(packed(source).join(involved, "id").dropDuplicates(["id"]), weights, kind),
                   "weighted-sets")
-    links = similar_classes(pairs, sets, similarity)
+    links = similar_classes(shared, leading, sets, similarity)
     classes = distinct.select("words", "id").join(links, "id", "left").select(
         "words", F.coalesce("least", "id").alias("class_id"))
     return (found.select("id", "words").join(classes, "words", "left")

@@ -66,3 +66,33 @@ def test_repeated_rows_and_missing_ids(spark):
                                  "doc_id long, text string")
     got = sorted(map(tuple, near_dedup.near_duplicates(docs).collect()), key=str)
     assert got == [(5, 5, True), (5, 5, True), (9, 9, True), (None, 5, False), (None, None, True)]
+
+
+def test_copies_that_are_similar_only_to_their_original(spark):
+    # Made-up: each copy has other words changed, so two copies differ twice as much as one and the original.
+    rng = np.random.default_rng(7)
+    vocabulary = [f"word{i}" for i in range(3000)]
+    base = [str(w) for w in rng.choice(vocabulary, 1000)]
+    texts = [" ".join(edited(rng, base, 13 if copy else 0, vocabulary)) for copy in range(150)]
+    ids = rng.permutation(len(texts)).tolist()
+    docs = spark.createDataFrame(list(zip(ids, texts, strict=True)), "id long, text string")
+    sets = near_dedup.weighted_sets(near_dedup.packed(docs), near_dedup.word_weights(docs), "bigint").collect()
+    parts = {r["id"]: (r["total"], set(r["parts"])) for r in sets}
+    similar = []
+    for a in parts:
+        for b in parts:
+            if a < b:
+                common = sum(p & 4095 for p in parts[a][1] & parts[b][1])
+                if common >= 0.8 * (parts[a][0] + parts[b][0] - common):
+                    similar.append((a, b))
+    assert 100 < len(similar) < 2000
+    got = near_dedup.near_duplicates(docs.withColumnRenamed("id", "doc_id")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == components(similar, ids)
+
+
+def test_a_much_repeated_line_weighs_as_often_as_it_occurs(spark):
+    # Made-up: one line 200 times, then 40 words that no other text has.
+    line = "one line of ten words that all these texts repeat "
+    texts = [line * 200 + " ".join(f"own{i}x{j}" for j in range(40)) for i in range(30)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["class_id"] for r in near_dedup.near_duplicates(docs).collect()} == {0}
