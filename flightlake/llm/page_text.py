@@ -144,7 +144,8 @@ def main_text(page: str, template: set[int]) -> str:
 def site_templates(pages: DataFrame) -> DataFrame:
     """Per host, the style nodes and texts of low importance. ``pages`` has host and html.
 
-    A text on k of a site's n pages has the importance log(n / k) / log(n). A
+    A text on k of a site's n pages has the importance log(n / k) / log(n). Rows
+    with the same html are one page, however often it was fetched. A
     style node has that of the texts at it on average, which is their entropy.
     Only what nearly every page repeats is listed, so the list of a site is about
     as long as one page's.
@@ -156,9 +157,11 @@ def site_templates(pages: DataFrame) -> DataFrame:
             yield pa.array([[{"node": node, "content": content} for node, content in
                              {(b.node, b.content) for b in blocks(page.as_py() or "")}] for page in batch], kind)
 
-    sites = (pages.filter("host IS NOT NULL").groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    known = pages.filter("host IS NOT NULL").withColumn("page", F.md5("html"))
+    sites = (known.select("host", "page").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
              .filter(F.col("pages") >= LEAST_PAGES))
-    counts = (pages.filter("host IS NOT NULL").select("host", style_nodes("html").alias("found"))
+    counts = (known.select("host", "page", style_nodes("html").alias("found"))
+              .groupBy("host", "page").agg(F.first("found").alias("found"))
               .select("host", F.explode("found").alias("at"))
               .groupBy("host", "at.node", "at.content").agg(F.count(F.lit(1)).alias("on")))
     importance = F.log(F.col("pages") / F.col("on")) / F.log("pages")

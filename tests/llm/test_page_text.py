@@ -40,3 +40,14 @@ def test_what_a_site_repeats_is_template(spark):
     assert [got[i]["text"] for i in (100, 101, 102, 103)] == ["Welcome to our site", "", "one", "one"]
     assert got[None]["n_chars"] == 50000 * 5 - 1
     assert page_text.page_texts(pages.limit(0)).count() == 0
+
+
+def test_copies_of_one_page_are_no_template(spark):
+    # Made-up: one page fetched again and again, alone on its site or among others.
+    rows = [(i, "https://one.example/", "<p>The only story</p>") for i in range(12)]
+    rows += [(100 + i, "https://many.example/", "<p>Welcome</p><div>Often fetched</div>") for i in range(200)]
+    rows += [(400 + i, f"https://many.example/{i}", f"<p>Welcome</p><div>Story {i}</div>") for i in range(12)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in page_text.page_texts(pages).collect()}
+    assert got == {i: "The only story" if i < 100 else "Often fetched" if i < 400 else f"Story {i - 400}" for i in got}
+    assert len(got) == len(rows)
