@@ -11,7 +11,8 @@ exact weighted Jaccard similarity. Chains of similar documents form a class.
 
 Equal texts are one document in all of this and join its class at the end. In a
 band, documents are compared with one leader first. After that, only documents
-of different classes can still change anything, and all of those are compared.
+of different classes can still change anything. All of those are compared that
+have one of their rarest shingles in common, as similar documents always do.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ BANDS, ROWS = 25, 5
 WORD_BUCKETS = 1 << 16   # words are counted by hash, so the table of weights never grows
 WEIGHT_STEPS = 64        # precision of a weight
 WEIGHT_BITS = 12
+RARITY_BITS = 18         # shingles are counted by so many bits of their number
 FACTORS = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -205,23 +207,65 @@ def ordered(pairs: DataFrame, one: str, other: str) -> DataFrame:
     return pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
 
 
-def pairs_between(shared: DataFrame, least: DataFrame) -> DataFrame:
+def mixed_bands(shared: DataFrame, least: DataFrame) -> DataFrame:
+    """The bands with documents of several classes: band, id, its class and the largest class of the band."""
+    placed = shared.join(least, "id", "left").select("band", "id", F.coalesce("least", "id").alias("class"))
+    largest = (placed.groupBy("band", "class").agg(F.count(F.lit(1)).alias("size")).groupBy("band")
+               .agg(F.max_by("class", F.struct("size", "class")).alias("largest"), F.count(F.lit(1)).alias("classes"))
+               .filter("classes > 1").drop("classes"))
+    return placed.join(largest, "band")
+
+
+def pairs_between(mixed: DataFrame) -> DataFrame:
     """All pairs (a, b) of documents of one band that are of different classes.
 
     One of the two is always outside the largest class of the band, so members
     of a large class are never paired with each other.
     """
-    placed = shared.join(least, "id", "left").select("band", "id", F.coalesce("least", "id").alias("class"))
-    largest = (placed.groupBy("band", "class").agg(F.count(F.lit(1)).alias("size")).groupBy("band")
-               .agg(F.max_by("class", F.struct("size", "class")).alias("largest"), F.count(F.lit(1)).alias("classes"))
-               .filter("classes > 1").drop("classes"))
-    mixed = stored(placed.join(largest, "band"), "mixed-bands")
     x, y = mixed.alias("x"), mixed.filter("class != largest").alias("y")
     pairs = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.class") != F.col("y.class"))
                    & ((F.col("x.class") == F.col("x.largest")) | (F.col("x.id") < F.col("y.id"))))
     return ordered(pairs, "x.id", "y.id")
 
 
+def rarest_parts(sets: DataFrame, similarity: float) -> DataFrame:
+    """The rarest numbers of each set, as bands: two sets that are similar enough always share one.
+
+    They weigh more than a similar set can lack. That holds for any common order
+    of the numbers; with the rarest first, few other sets share one.
+    """
+    shift = np.uint64(64 - RARITY_BITS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(1 << RARITY_BITS, np.int64)
+        for batch in batches:
+            values = batch.column(0).flatten().to_numpy().view(np.uint64)
+            seen += np.bincount((values >> shift).astype(np.int64), minlength=len(seen))
+        used = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[used])], ["bucket", "times"])
+
+    counts = (sets.select("parts").mapInArrow(count, "bucket long, times long")
+              .groupBy("bucket").agg(F.sum("times").alias("times")).toArrow())
+    times = np.zeros(1 << RARITY_BITS, np.int64)
+    times[counts["bucket"].to_numpy()] = counts["times"].to_numpy()
+    shared = sets.sparkSession.sparkContext.broadcast(times)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chosen = []
+            for total, parts in zip(batch.column("total").to_pylist(), batch.column("parts"), strict=True):
+                values = parts.values.to_numpy().view(np.uint64)
+                values = values[np.lexsort((values, shared.value[(values >> shift).astype(np.int64)]))]
+                weight = np.cumsum((values & np.uint64((1 << WEIGHT_BITS) - 1)).astype(np.int64))
+                chosen.append(values[:np.searchsorted(weight, (1 - similarity) * total + 1, side="right") + 1])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), _lists(np.concatenate([np.zeros(0, np.uint64), *chosen]).view(np.int64),
+                                            np.array([len(c) for c in chosen], np.int64))], ["id", "bands"])
+
+    kind = sets.schema["id"].dataType.simpleString()
+    return sets.mapInArrow(choose, f"id {kind}, bands array<long>").select("id", F.explode("bands").alias("band"))
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The pairs whose texts have at least the weighted Jaccard similarity asked for."""
     common = F.aggregate(F.array_intersect("x.parts", "y.parts"), F.lit(0).cast("long"),
@@ -236,8 +280,9 @@ def similar_classes(shared: DataFrame, leading: DataFrame, sets: DataFrame, simi
     """Smallest id of the class of each id, as ``connected`` gives it.
 
     Each document is first compared with the leader it shares most bands with,
-    then with its other leaders, and last with all documents of its bands. Each
-    time, pairs within a class are left out: they can't change anything.
+    then with its other leaders. Documents whose bands still hold several classes
+    are last compared with all that share one of their rarest shingles. Each time,
+    pairs within a class are left out: they can't change anything.
     """
     first = ordered(leading.groupBy("id").agg(F.max_by("leader", F.struct("bands", "leader")).alias("leader")),
                     "id", "leader")
@@ -249,7 +294,11 @@ def similar_classes(shared: DataFrame, leading: DataFrame, sets: DataFrame, simi
              .join(least.select(F.col("id").alias("b"), F.col("least").alias("of_b")), "b", "left")
              .filter(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b"))
     links = stored(links.unionByName(similar_pairs(apart, sets, similarity)), "leader-links")
-    rest = pairs_between(shared, connected(links)).join(pairs, ["a", "b"], "left_anti")
+    least = connected(links)
+    apart = mixed_bands(shared, least).select("id").distinct()
+    sets = stored(sets.join(apart, "id", "left_semi"), "sets-apart")
+    mixed = stored(mixed_bands(rarest_parts(sets, similarity), least), "mixed-bands")
+    rest = pairs_between(mixed).join(pairs, ["a", "b"], "left_anti")
     return connected(links.unionByName(similar_pairs(rest, sets, similarity)))
 
 
