@@ -33,21 +33,24 @@ TOKEN = re.compile(
     r"|<[!?/][^>]*>", re.DOTALL | re.IGNORECASE)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 HIDDEN = re.compile(r"""\shidden(?=[\s=/]|\Z)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
-NAME = re.compile(r"[a-z]+")
 
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
           "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
           "tt", "u", "var", "wbr"}
 MAIN = {"article", "main"}
-# Elements and class names that mark page furniture; the page's own header isn't that of an article.
+# Elements and whole class names that mark page furniture; the page's own header isn't that of an article.
 FURNITURE = {"nav", "footer", "aside", "form", "noscript", "template", "svg", "math", "button", "select", "dialog",
              "menu", "object", "canvas", "audio", "video", "head"}
 FURNITURE_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "sponsor", "sponsored", "promo", "nav", "navbar",
     "navigation", "menu", "breadcrumb", "breadcrumbs", "footer", "sidebar", "cookie", "cookies", "consent", "notice",
     "notices", "popup", "modal", "subscribe", "newsletter", "signup", "login", "share", "sharing", "social", "related",
-    "recommended", "comment", "comments", "replies", "search", "pagination", "pager", "contentinfo", "complementary"}
+    "recommended", "comment", "comments", "replies", "search", "pagination", "pager", "contentinfo", "complementary",
+    "site-header", "site-footer", "site-nav", "main-nav", "main-menu", "nav-menu", "ad-banner", "ad-slot", "adsbygoogle",
+    "cookie-banner", "cookie-notice", "cookie-consent", "share-buttons", "related-posts", "related-articles",
+    "user-comments", "comment-list", "comments-area", "comment-form", "newsletter-signup", "search-form"}
+NEVER_NAMED = {"html", "body", *MAIN}   # their classes tell of the page, not of themselves
 # An element that opens ends an open one of these kinds, unless a container stands between.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
@@ -59,6 +62,7 @@ class Element(NamedTuple):
     path: str
     furniture: bool
     main: bool
+    named: tuple[int, ...]   # where the elements around it start that only their names make furniture
 
 
 class Block(NamedTuple):
@@ -77,14 +81,14 @@ def _signed(text: str) -> int:
     return int.from_bytes(xxhash.xxh64_digest(text.encode("utf-8", "replace")), "big", signed=True)
 
 
-def _open(tag: str, attributes: str, parent: Element) -> Element:
+def _open(tag: str, attributes: str, parent: Element, at: int) -> Element:
     marks = " ".join(m[2].strip("\"'").lower() for m in ATTRIBUTE.finditer(attributes)) if attributes else ""
-    names = set(NAME.findall(marks))
-    header = tag == "header" or "header" in names
-    furniture = (parent.furniture or tag in FURNITURE or bool(names & FURNITURE_NAMES) or header and not parent.main
+    names = set(marks.split()) if tag not in NEVER_NAMED else set()
+    furniture = (parent.furniture or tag in FURNITURE or tag == "header" and not parent.main
                  or bool(attributes and HIDDEN.search(attributes)))
+    named = bool(names & FURNITURE_NAMES) or "header" in names and not parent.main
     return Element(tag, f"{parent.path}>{tag}.{marks}" if tag not in INLINE else parent.path, furniture,
-                   parent.main or tag in MAIN)
+                   parent.main or tag in MAIN, (*parent.named, at) if named else parent.named)
 
 
 def _close(stack: list[Element], tags: set[str], stop: set[str]) -> None:
@@ -98,21 +102,31 @@ def _close(stack: list[Element], tags: set[str], stop: set[str]) -> None:
 
 
 def blocks(page: str) -> list[Block]:
-    """Text blocks of a page in order, without those of page furniture."""
-    stack = [Element("", "", False, False)]
-    found: list[Block] = []
-    pieces: list[str] = []
+    """Text blocks of a page in order, without those of page furniture.
+
+    An element that holds the main part is no furniture, whatever its name. An
+    article counts as that if none stands elsewhere: comments can be articles too.
+    """
+    stack = [Element("", "", False, False, ())]
+    found: list[tuple[Block, tuple[int, ...]]] = []
+    pieces: dict[tuple[int, ...], list[str]] = {}
+    holders: set[int] = set()
+    article_holders: set[int] = set()
+
+    def add(text: str) -> None:
+        if not stack[-1].furniture:
+            pieces.setdefault(stack[-1].named, []).append(text)
 
     def flush(element: Element) -> None:
-        if pieces:
-            if text := " ".join("".join(pieces).split()):
-                found.append(Block(_signed(element.path), text, element.main))
-            pieces.clear()
+        for named, parts in pieces.items():
+            if text := " ".join("".join(parts).split()):
+                found.append((Block(_signed(element.path), text, element.main and not named), named))
+        pieces.clear()
 
     at = 0
     for token in TOKEN.finditer(page):
-        if token.start() > at and not stack[-1].furniture:
-            pieces.append(html.unescape(page[at:token.start()]))
+        if token.start() > at:
+            add(html.unescape(page[at:token.start()]))
         at = token.end()
         if not (tag := token["tag"]):
             continue
@@ -120,18 +134,25 @@ def blocks(page: str) -> list[Block]:
         if tag not in INLINE:
             flush(stack[-1])
         elif tag == "br":
-            pieces.append(" ")
+            add(" ")
         if token["end"]:
             _close(stack, {tag}, set())
         elif tag not in EMPTY:
             if tag not in INLINE:
                 _close(stack, {"p"}, CONTAINERS)
                 _close(stack, CLOSES.get(tag, set()), CONTAINERS)
-            stack.append(_open(tag, token["attributes"], stack[-1]))
-    if not stack[-1].furniture:
-        pieces.append(html.unescape(page[at:]))
+            element = _open(tag, token["attributes"], stack[-1], at)
+            if tag == "main" and not element.furniture:
+                holders.update(element.named)
+                element = element._replace(named=())
+            elif tag == "article" and not element.furniture:
+                article_holders.update(element.named)
+            stack.append(element)
+    add(html.unescape(page[at:]))
     flush(stack[-1])
-    return found
+    if not any(block.main for block, _ in found):
+        holders |= article_holders
+    return [block for block, named in found if holders.issuperset(named)]
 
 
 def main_text(page: str, template: set[int]) -> str:

@@ -14,6 +14,12 @@ PAGES = {
     "no article": ('<body><header>Site</header><div id="sidebar"><p>side</p></div><div><p>A</p>B<ul><li>c<li>d</ul></div>'
                    '<div hidden>x</div><aside>y</aside></body>', "A\nB\nc\nd"),
     "broken markup": ('<article><p title="a > b">1 < 2 & 3 &gt; 2<p class=\'x>y</article>', "1 < 2 & 3 > 2"),
+    "names that only speak of furniture": (
+        '<body class="has-sidebar"><div class="content-with-sidebar"><article class="post comments-open"><p>Story</p>'
+        '</article></div><div class="sidebar">side</div></body>', "Story"),
+    "no article, names in parts": ('<div class="content-with-sidebar"><p>A <span class="share">Share</span>b</p></div>', "A b"),
+    "main part in a named element": ('<div class="sidebar"><p>x</p><main><p>Story</p></main></div>', "Story"),
+    "only article in a named element": ('<div id="banner"><h1>Title</h1><article>Story</article></div>', "Title\nStory"),
     "text alone": ("just  text", "just text"),
     "nothing": ("", ""),
     "unclosed comment": ("<p>a</p><!-- b <p>c", "a"),
