@@ -9,12 +9,15 @@ Words that no item uses reset it, so only runs of known words are walked at all.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightlake.llm.storage import stored
 from flightlake.llm.words import Words, slices, split_words, word_slices
 
 WINDOW = 10
@@ -160,6 +163,48 @@ def matchers(benchmark: DataFrame, window: int = WINDOW, id_col: str = "item_id"
         yield Matcher([(row["id"], row["text"]) for row in rows], window)
 
 
+def _block_matches(source: DataFrame, shared: Broadcast) -> DataFrame:
+    """The matches of one automaton in each row of ``source`` (id, text)."""
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hit = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
+        for batch in batches:
+            sizes, hits, items = [], [], []
+            for words in word_slices(batch.column("text")):
+                found = shared.value.match(words)
+                sizes += np.diff(words.first).tolist()
+                for row in range(len(words.rows)):
+                    spans, names = found.get(row, ((), ()))
+                    hits.append([{"first": a, "last": b} for a, b in spans])
+                    items.append(sorted(names))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(hits, hit),
+                 pa.array(items, pa.list_(pa.string()))], ["id", "n_words", "hits", "items"])
+
+    return source.mapInArrow(match, MATCHES.format(id=source.schema["id"].dataType.simpleString()))
+
+
+def _digest(text_col: str) -> Column:
+    return F.md5(F.coalesce(F.col(text_col), F.lit("")))
+
+
+def _text_matches(texts: DataFrame, blocks: list[Broadcast]) -> DataFrame:
+    """The matches of all automata, one row for each different text. ``texts`` has its digest as id."""
+    @F.udf("array<struct<first: int, last: int>>")
+    def joined(hits: list) -> list:
+        spans: list[list[int]] = []
+        for first, last in sorted(hits):
+            if spans and first <= spans[-1][1] + 1:
+                spans[-1][1] = max(last, spans[-1][1])
+            else:
+                spans.append([first, last])
+        return [tuple(span) for span in spans]
+
+    parts = [_block_matches(texts, block).dropDuplicates(["id"]) for block in blocks]
+    return reduce(DataFrame.unionByName, parts).groupBy("id").agg(
+        F.max("n_words").alias("n_words"), F.flatten(F.collect_list("hits")).alias("hits"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")).withColumn("hits", joined("hits"))
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: id, n_words, ``hits`` (ranges of words that benchmark
@@ -169,35 +214,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     is one window, one without words has none. A null text has no words. An item
     without id hits words but isn't named. Repeated items count once.
     """
-    kind = docs.schema[id_col].dataType.simpleString()
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    parts = []
-    for matcher in matchers(benchmark, window):
-        shared = docs.sparkSession.sparkContext.broadcast(matcher)
-
-        def match(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            hit = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
-            for batch in batches:
-                sizes, hits, items = [], [], []
-                for words in word_slices(batch.column("text")):
-                    found = shared.value.match(words)
-                    sizes += np.diff(words.first).tolist()
-                    for row in range(len(words.rows)):
-                        spans, names = found.get(row, ((), ()))
-                        hits.append([{"first": a, "last": b} for a, b in spans])
-                        items.append(sorted(names))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(hits, hit),
-                     pa.array(items, pa.list_(pa.string()))], ["id", "n_words", "hits", "items"])
-
-        parts.append(source.mapInArrow(match, MATCHES.format(id=kind)))
-    result = parts[0]
-    if len(parts) > 1:
-        for part in parts[1:]:
-            result = result.unionByName(part)
-        result = result.groupBy("id").agg(
-            F.max("n_words").alias("n_words"), F.flatten(F.collect_list("hits")).alias("hits"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    blocks = [docs.sparkSession.sparkContext.broadcast(m) for m in matchers(benchmark, window)]
+    if len(blocks) == 1:
+        result = _block_matches(source, blocks[0])
+    else:   # matches belong to a text, so rows keep apart whatever their ids are
+        found = _text_matches(source.select(_digest("text").alias("id"), "text"), blocks)
+        result = (source.select("id", _digest("text").alias("digest")).join(found.withColumnRenamed("id", "digest"), "digest")
+                  .select("id", "n_words", "hits", "items"))
     return result.withColumnRenamed("id", id_col)
 
 
@@ -218,31 +242,42 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     A passage goes if it is at least one window long. A document of which more
     than ``max_coverage`` of the words are hit goes as a whole, since what is left
     would be scraps around test items. Other documents stay as they are.
-    ``length_col`` is set anew where a text was cut.
+    ``length_col`` is set anew where a text was cut. Texts are judged and cut once,
+    by the hits of the whole benchmark.
     """
     changed = {text_col, length_col}
-    for matcher in matchers(benchmark, window):
-        shared = docs.sparkSession.sparkContext.broadcast(matcher)
-
-        def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                texts = batch.column(text_col)
-                keep, new = np.ones(len(texts), bool), {}
-                for rows, part in slices(texts):
-                    words = split_words(rows, part)
-                    for row, (hits, _) in shared.value.match(words).items():
-                        own = slice(words.first[row], words.first[row + 1])
-                        hit = sum(last - first + 1 for first, last in hits)
-                        keep[rows[row]] = hit <= max_coverage * (own.stop - own.start)
-                        new[rows[row]] = cut_hits(part[row], words.start[own], words.end[own], hits).decode()
-                if new:
-                    cut = [new.get(i, x) for i, x in enumerate(texts.to_pylist())]
-                    columns = [pa.array(cut, texts.type) if name == text_col
-                               else pa.array([len(new[i]) if i in new else x for i, x in enumerate(column.to_pylist())],
-                                             column.type) if name in changed else column
-                               for name, column in zip(batch.schema.names, batch.columns, strict=True)]
-                    batch = pa.RecordBatch.from_arrays(columns, schema=batch.schema).filter(pa.array(keep))
-                yield batch
-
-        docs = docs.mapInArrow(clean, docs.schema)
-    return docs
+    blocks = [docs.sparkSession.sparkContext.broadcast(m) for m in matchers(benchmark, window)]
+    shared = blocks[0] if len(blocks) == 1 else None
+    source = docs
+    if shared is None:
+        texts = docs.select(_digest(text_col).alias("id"), F.col(text_col).alias("text"))
+        found = stored(_text_matches(texts, blocks).filter("size(hits) > 0").select("id", "hits"), "benchmark-hits")
+        source = (docs.alias("d").join(found.alias("f"), _digest(f"d.{text_col}") == F.col("f.id"), "left")
+                  .select("d.*", F.col("f.hits").alias("benchmark_hits")))
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if shared is None:
+                known = batch.column(batch.num_columns - 1).to_pylist()
+                batch = batch.select(range(batch.num_columns - 1))
+            texts = batch.column(text_col)
+            keep, new = np.ones(len(texts), bool), {}
+            for rows, part in slices(texts):
+                words = split_words(rows, part)
+                found = ({row: hits for row, (hits, _) in shared.value.match(words).items()} if shared else
+                         {i: [[hit["first"], hit["last"]] for hit in known[row]] for i, row in enumerate(rows) if known[row]})
+                for row, hits in found.items():
+                    own = slice(words.first[row], words.first[row + 1])
+                    hit = sum(last - first + 1 for first, last in hits)
+                    keep[rows[row]] = hit <= max_coverage * (own.stop - own.start)
+                    new[rows[row]] = cut_hits(part[row], words.start[own], words.end[own], hits).decode()
+            if new:
+                cut = [new.get(i, x) for i, x in enumerate(texts.to_pylist())]
+                columns = [pa.array(cut, texts.type) if name == text_col
+                           else pa.array([len(new[i]) if i in new else x for i, x in enumerate(column.to_pylist())],
+                                         column.type) if name in changed else column
+                           for name, column in zip(batch.schema.names, batch.columns, strict=True)]
+                batch = pa.RecordBatch.from_arrays(columns, schema=batch.schema).filter(pa.array(keep))
+            yield batch
+
+    return source.mapInArrow(clean, docs.schema)
