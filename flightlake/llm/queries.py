@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.llm import chat, decontaminate, exact_dedup, near_dedup, packing, page_text, quality, repeated_text, secrets
+from flightlake.llm import chat, decontaminate, exact_dedup, infilling, near_dedup, ngram_join, packing, page_text
+from flightlake.llm import quality, repeated_text, secrets, whitening
 from flightlake.llm import token_counts as tokens
 
 TOKENIZER = "piece_bpe_32k.model"
@@ -92,3 +93,21 @@ def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Per document, the class of near-duplicates it belongs to and whether it stays."""
     return near_dedup.near_duplicates(table(spark, root, "documents"))
+
+
+def linked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, how many word shingles it has and which documents it is linked with by common ones."""
+    return ngram_join.linked_texts(table(spark, root, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Per embedding, its first eight whitened components, with how well they are whitened."""
+    found = whitening.whitened(table(spark, root, "embeddings"))
+    return found.withColumn("deviation", F.expr("try_cast(deviation AS BIGINT)"))
+
+
+def infilled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, its fill-in-the-middle form, with digests of the output and of the text rebuilt from it."""
+    filled = infilling.fill_in_middle(table(spark, root, "documents"))
+    return filled.select("doc_id", "n", "form", "prefix_chars", "middle_chars", _sha256(F.col("output")).alias("output_sha256"),
+                         _sha256(infilling.original_text()).alias("restored_sha256"))

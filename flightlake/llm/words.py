@@ -31,6 +31,18 @@ def _word_bytes() -> np.ndarray:
 
 
 WORD_BYTES = _word_bytes()
+
+
+def _spaced_bytes() -> np.ndarray:
+    """The same for words that are whatever stands between white space."""
+    table = np.arange(256).astype(np.uint8)
+    table[0] = ord("A")    # free, since letters are in lower case
+    table[ord("A"):ord("Z") + 1] = table[ord("a"):ord("z") + 1]
+    table[list(b" \t\n\v\f\r")] = 0
+    return table
+
+
+SPACED_BYTES = _spaced_bytes()
 BYTE_VALUES = np.random.default_rng(20240506).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 BASE = 0x9E3779B97F4A7C15
 _powers = {1: np.ones(1, np.uint64), -1: np.ones(1, np.uint64)}
@@ -74,16 +86,17 @@ def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[range, li
         at = to
 
 
-def joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """All texts in one buffer with a zero byte around each, and where each starts."""
-    data = np.frombuffer(b"\0" + b"\0".join(texts) + b"\0", np.uint8)
+def joined(texts: list[bytes], between: bytes = b"\0") -> tuple[np.ndarray, np.ndarray]:
+    """All texts in one buffer with a byte around each, and where each starts."""
+    data = np.frombuffer(between + between.join(texts) + between, np.uint8)
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     return data, np.cumsum(sizes + 1) - sizes
 
 
-def split_words(rows: range, texts: list[bytes]) -> Words:
-    data, text_at = joined(texts)
-    data = WORD_BYTES[data]
+def split_words(rows: range, texts: list[bytes], word_bytes: np.ndarray = WORD_BYTES) -> Words:
+    """``word_bytes`` gives what each byte counts as, 0 for bytes between words; a space is one."""
+    data, text_at = joined(texts, b" ")
+    data = word_bytes[data]
     inside = data != 0
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     start, end = edges[::2], edges[1::2]
@@ -94,7 +107,7 @@ def split_words(rows: range, texts: list[bytes]) -> Words:
     return Words(rows, start - base, end - base, hashes, first)
 
 
-def word_slices(texts: pa.Array) -> Iterator[Words]:
+def word_slices(texts: pa.Array, word_bytes: np.ndarray = WORD_BYTES) -> Iterator[Words]:
     """The words of every row of an Arrow string column, slice by slice."""
     for rows, part in slices(texts):
-        yield split_words(rows, part)
+        yield split_words(rows, part, word_bytes)
