@@ -82,41 +82,53 @@ def part_keys(tokens: np.ndarray, share: Fraction) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.uint64), *keys])
 
 
+def _digest(tokens: np.ndarray) -> int | None:
+    return xxhash.xxh3_64_intdigest(tokens.tobytes()) - (1 << 63) if len(tokens) else None
+
+
 def _lists(values: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, values)])
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
                                     pa.array(np.concatenate([np.zeros(0, np.uint64), *values]).view(np.int64)))
 
 
-def shingle_digests(docs: DataFrame, kind: str, share: Fraction | None = None) -> DataFrame:
-    """Per row of ``docs`` (id, text): number of shingles, a digest of their set and, given a share, its keys."""
+def shingle_digests(docs: DataFrame, kind: str) -> DataFrame:
+    """Per row of ``docs`` (id, text): the number of its shingles and a digest of their set, null without any."""
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in word_slices(batch.column("text"), SPACED_BYTES):
+                sets = token_sets(words)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").slice(words.rows.start, len(words.rows)), pa.array([len(s) for s in sets], pa.int64()),
+                     pa.array([_digest(s) for s in sets], pa.int64())], ["id", "size", "digest"])
+
+    return docs.mapInArrow(describe, f"id {kind}, size long, digest long")
+
+
+def keyed_sets(docs: DataFrame, share: Fraction) -> DataFrame:
+    """Per row of ``docs`` (text) with keys: the digest of its set, as id, and the keys."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in word_slices(batch.column("text"), SPACED_BYTES):
                 sets = token_sets(words)
-                columns = {"id": batch.column("id").slice(words.rows.start, len(words.rows)),
-                           "size": pa.array([len(s) for s in sets], pa.int64()),
-                           "digest": pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
-                                              pa.binary())}
-                if share:
-                    columns["keys"] = _lists([part_keys(s, share) for s in sets])
-                yield pa.RecordBatch.from_pydict(columns)
+                yield pa.RecordBatch.from_arrays([pa.array([_digest(s) for s in sets], pa.int64()),
+                                                  _lists([part_keys(s, share) for s in sets])], ["id", "keys"])
 
-    return docs.mapInArrow(describe, f"id {kind}, size long, digest binary" + (", keys array<long>" if share else ""))
+    return docs.select("text").mapInArrow(describe, "id long, keys array<long>")
 
 
-def packed_sets(docs: DataFrame, kind: str) -> DataFrame:
+def packed_sets(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (id, packed text) the hashes of its shingles."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = pa.array([unpacked(text.as_py()) for text in batch.column("text")], pa.binary())
             for words in word_slices(texts, SPACED_BYTES):
                 sets = token_sets(words)
-                yield pa.RecordBatch.from_arrays([batch.column("id").slice(words.rows.start, len(words.rows)),
+                yield pa.RecordBatch.from_arrays([pa.array([_digest(s) for s in sets], pa.int64()),
                                                   pa.array([len(s) for s in sets], pa.int64()), _lists(sets)],
                                                  ["id", "total", "tokens"])
 
-    return docs.mapInArrow(describe, f"id {kind}, total long, tokens array<long>")
+    return docs.select("text").mapInArrow(describe, "id long, total long, tokens array<long>")
 
 
 def linked_texts(docs: DataFrame, similarity: float = SIMILARITY,
@@ -135,13 +147,13 @@ def linked_texts(docs: DataFrame, similarity: float = SIMILARITY,
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     found = stored(shingle_digests(source, kind), "shingle-digests")
     distinct = stored(found.filter("digest IS NOT NULL").groupBy("digest").agg(F.min("id").alias("id")), "distinct-sets")
-    keyed = (shingle_digests(source.filter("id IS NOT NULL"), kind, share).filter("size(keys) > 0")
-             .groupBy("digest").agg(F.min("id").alias("id"), F.first("keys").alias("keys")))
-    shared = stored(shared_keys(keyed), "shared-keys")
-    involved = shared.select("id").distinct()
-    sets = stored(packed_sets(packed(source).join(involved, "id").dropDuplicates(["id"]), kind), "shingle-sets")
-    least = linked_sets(shared, sets, similarity)
-    components = distinct.join(least, "id", "left").select("digest", F.coalesce("least", "id").alias("component_id"))
+    shared = stored(shared_keys(keyed_sets(source.filter("id IS NOT NULL"), share)), "shared-keys")
+    involved = distinct.join(shared.select(F.col("id").alias("digest")).distinct(), "digest").select("id")
+    sets = stored(packed_sets(packed(source).join(involved, "id")).dropDuplicates(["id"]), "shingle-sets")
+    least = linked_sets(shared, sets, similarity).select(F.col("id").alias("digest"), "least")
+    classes = distinct.join(least, "digest", "left").withColumn("class", F.coalesce("least", "digest"))
+    components = classes.select("digest", "class").join(
+        classes.groupBy("class").agg(F.min("id").alias("component_id")), "class").drop("class")
     return (found.join(components, "digest", "left")
             .select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
                     F.coalesce("component_id", "id").alias("component_id")))

@@ -34,9 +34,14 @@ COLUMNS = 4096            # tokens in one step of the product; keeps its sums ex
 
 
 def shared_keys(keyed: DataFrame) -> DataFrame:
-    """The keys that several sets have: key, id of each of them, and their number."""
-    members = keyed.select("id", F.explode("keys").alias("key"))
-    return members.join(members.groupBy("key").agg(F.count(F.lit(1)).alias("members")).filter("members > 1"), "key")
+    """The keys that several sets have: key, id of each of them, and ``members``, the rows with that key.
+
+    ``keyed`` has an id and ``keys``. Rows with the same id are copies of one set.
+    """
+    rows = keyed.select("id", F.explode("keys").alias("key"))
+    several = (rows.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.count(F.lit(1)).alias("members"))
+               .filter("least != most").select("key", "members"))
+    return rows.join(several, "key").groupBy("key", "id").agg(F.first("members").alias("members"))
 
 
 def nearest_leaders(shared: DataFrame) -> DataFrame:
@@ -184,7 +189,9 @@ def linked_sets(shared: DataFrame, sets: DataFrame, similarity: float, weight_ma
                    .select("id", F.coalesce("least", "id").alias("class"),
                            F.coalesce("of_leader", "leader", "least", "id").alias("group")), "groups")
     visits = stored(group_visits(shared, nodes), "group-visits")
-    found = linked_classes(visits, nodes, sets, share, weight_mask)
+    found = stored(linked_classes(visits, nodes, sets, share, weight_mask), "group-links")
+    if found.isEmpty():
+        return least
     return connected(found.unionByName(least.select(F.col("least").alias("a"), F.col("id").alias("b"))))
 
 
