@@ -9,10 +9,9 @@ repeated often weighs in many; a draw that nothing fell into borrows the result
 of another. Documents that agree on all draws of a band are compared by their
 exact weighted Jaccard similarity. Chains of similar documents form a class.
 
-Equal texts are one document in all of this and join its class at the end. In a
-band, documents are compared with one leader first. After that, only documents
-of different classes can still change anything. All of those are compared that
-have one of their rarest shingles in common, as similar documents always do.
+Equal texts are one document in all of this and join its class at the end. All
+documents of a band that no chain joins yet are compared, group by group
+(``set_links``).
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightlake.llm.set_links import linked_sets, shared_keys
 from flightlake.llm.storage import packed, stored, unpacked
 from flightlake.llm.words import Words, mix, word_slices
 
@@ -33,8 +33,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 25, 5
 WORD_BUCKETS = 1 << 16   # words are counted by hash, so the table of weights never grows
 WEIGHT_STEPS = 64        # precision of a weight
-WEIGHT_BITS = 12
-RARITY_BITS = 18         # shingles are counted by so many bits of their number
+WEIGHT_MASK = (1 << 12) - 1
 FACTORS = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -167,7 +166,7 @@ def weighted_sets(docs: DataFrame, weights: np.ndarray, kind: str) -> DataFrame:
     gives n numbers, so that common numbers add up to the common weight.
     """
     shared = docs.sparkSession.sparkContext.broadcast(weights)
-    mask = np.uint64((1 << WEIGHT_BITS) - 1)
+    mask = np.uint64(WEIGHT_MASK)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,152 +178,9 @@ def weighted_sets(docs: DataFrame, weights: np.ndarray, kind: str) -> DataFrame:
                 total = np.bincount(np.repeat(row, times), steps.astype(np.float64), len(words.rows)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(words.rows.start, len(words.rows)), pa.array(total),
-                     _lists(values.view(np.int64), sizes)], ["id", "total", "parts"])
+                     _lists(values.view(np.int64), sizes)], ["id", "total", "tokens"])
 
-    return docs.mapInArrow(describe, f"id {kind}, total long, parts array<long>")
-
-
-def shared_bands(distinct: DataFrame) -> DataFrame:
-    """The bands that several documents are in: band, id of each of them, and their number."""
-    members = distinct.select("id", F.explode("bands").alias("band"))
-    return members.join(members.groupBy("band").agg(F.count(F.lit(1)).alias("members")).filter("members > 1"), "band")
-
-
-def leader_pairs(shared: DataFrame) -> DataFrame:
-    """Each document with the leaders of its bands, and the number of ``bands`` that it shares with each.
-
-    The document that meets most others leads. So the original of many copies
-    leads wherever it is, even if the copies are less like each other.
-    """
-    reach = shared.groupBy("id").agg(F.sum("members").alias("reach"))
-    leaders = (shared.join(reach, "id").groupBy("band")
-               .agg(F.max_by("id", F.struct("reach", F.xxhash64("id"), "id")).alias("leader")))
-    return (shared.join(leaders, "band").filter("id != leader")
-            .groupBy("id", "leader").agg(F.count(F.lit(1)).alias("bands")))
-
-
-def ordered(pairs: DataFrame, one: str, other: str) -> DataFrame:
-    return pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
-
-
-def mixed_bands(shared: DataFrame, least: DataFrame) -> DataFrame:
-    """The bands with documents of several classes: band, id, its class and the largest class of the band."""
-    placed = shared.join(least, "id", "left").select("band", "id", F.coalesce("least", "id").alias("class"))
-    largest = (placed.groupBy("band", "class").agg(F.count(F.lit(1)).alias("size")).groupBy("band")
-               .agg(F.max_by("class", F.struct("size", "class")).alias("largest"), F.count(F.lit(1)).alias("classes"))
-               .filter("classes > 1").drop("classes"))
-    return placed.join(largest, "band")
-
-
-def pairs_between(mixed: DataFrame) -> DataFrame:
-    """All pairs (a, b) of documents of one band that are of different classes.
-
-    One of the two is always outside the largest class of the band, so members
-    of a large class are never paired with each other.
-    """
-    x, y = mixed.alias("x"), mixed.filter("class != largest").alias("y")
-    pairs = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.class") != F.col("y.class"))
-                   & ((F.col("x.class") == F.col("x.largest")) | (F.col("x.id") < F.col("y.id"))))
-    return ordered(pairs, "x.id", "y.id")
-
-
-def rarest_parts(sets: DataFrame, similarity: float) -> DataFrame:
-    """The rarest numbers of each set, as bands: two sets that are similar enough always share one.
-
-    They weigh more than a similar set can lack. That holds for any common order
-    of the numbers; with the rarest first, few other sets share one.
-    """
-    shift = np.uint64(64 - RARITY_BITS)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(1 << RARITY_BITS, np.int64)
-        for batch in batches:
-            values = batch.column(0).flatten().to_numpy().view(np.uint64)
-            seen += np.bincount((values >> shift).astype(np.int64), minlength=len(seen))
-        used = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[used])], ["bucket", "times"])
-
-    counts = (sets.select("parts").mapInArrow(count, "bucket long, times long")
-              .groupBy("bucket").agg(F.sum("times").alias("times")).toArrow())
-    times = np.zeros(1 << RARITY_BITS, np.int64)
-    times[counts["bucket"].to_numpy()] = counts["times"].to_numpy()
-    shared = sets.sparkSession.sparkContext.broadcast(times)
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chosen = []
-            for total, parts in zip(batch.column("total").to_pylist(), batch.column("parts"), strict=True):
-                values = parts.values.to_numpy().view(np.uint64)
-                values = values[np.lexsort((values, shared.value[(values >> shift).astype(np.int64)]))]
-                weight = np.cumsum((values & np.uint64((1 << WEIGHT_BITS) - 1)).astype(np.int64))
-                chosen.append(values[:np.searchsorted(weight, (1 - similarity) * total + 1, side="right") + 1])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), _lists(np.concatenate([np.zeros(0, np.uint64), *chosen]).view(np.int64),
-                                            np.array([len(c) for c in chosen], np.int64))], ["id", "bands"])
-
-    kind = sets.schema["id"].dataType.simpleString()
-    return sets.mapInArrow(choose, f"id {kind}, bands array<long>").select("id", F.explode("bands").alias("band"))
-
-
-def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The pairs whose texts have at least the weighted Jaccard similarity asked for."""
-    common = F.aggregate(F.array_intersect("x.parts", "y.parts"), F.lit(0).cast("long"),
-                         lambda total, part: total + part.bitwiseAND(F.lit((1 << WEIGHT_BITS) - 1)))
-    return (pairs.join(sets.alias("x"), F.col("a") == F.col("x.id")).join(sets.alias("y"), F.col("b") == F.col("y.id"))
-            .select("a", "b", F.col("x.total").alias("of_a"), F.col("y.total").alias("of_b"), common.alias("common"))
-            .filter(F.col("common") >= similarity * (F.col("of_a") + F.col("of_b") - F.col("common")))
-            .select("a", "b"))
-
-
-def similar_classes(shared: DataFrame, leading: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Smallest id of the class of each id, as ``connected`` gives it.
-
-    Each document is first compared with the leader it shares most bands with,
-    then with its other leaders. Documents whose bands still hold several classes
-    are last compared with all that share one of their rarest shingles. Each time,
-    pairs within a class are left out: they can't change anything.
-    """
-    first = ordered(leading.groupBy("id").agg(F.max_by("leader", F.struct("bands", "leader")).alias("leader")),
-                    "id", "leader")
-    links = stored(similar_pairs(first, sets, similarity), "first-links")
-    least = connected(links)
-    pairs = ordered(leading, "id", "leader")
-    apart = (pairs.join(first, ["a", "b"], "left_anti")
-             .join(least.select(F.col("id").alias("a"), F.col("least").alias("of_a")), "a", "left")
-             .join(least.select(F.col("id").alias("b"), F.col("least").alias("of_b")), "b", "left")
-             .filter(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b"))
-    links = stored(links.unionByName(similar_pairs(apart, sets, similarity)), "leader-links")
-    least = connected(links)
-    apart = mixed_bands(shared, least).select("id").distinct()
-    sets = stored(sets.join(apart, "id", "left_semi"), "sets-apart")
-    mixed = stored(mixed_bands(rarest_parts(sets, similarity), least), "mixed-bands")
-    rest = pairs_between(mixed).join(pairs, ["a", "b"], "left_anti")
-    return connected(links.unionByName(similar_pairs(rest, sets, similarity)))
-
-
-def connected(pairs: DataFrame) -> DataFrame:
-    """Smallest id connected to each id of the pairs; ids that are smallest themselves are left out.
-
-    Every step links the neighbours of each node to the smallest of them, first
-    the larger ones, then the smaller. Each component shrinks to a star around
-    its smallest id, in a number of steps like the logarithm of its size.
-    """
-    def smallest(edges: DataFrame) -> DataFrame:
-        return edges.join(edges.groupBy("u").agg(F.min("v").alias("least")), "u").withColumn(
-            "least", F.least("least", "u"))
-
-    edges = stored(pairs.select(F.col("b").alias("u"), F.col("a").alias("v")), "similar-pairs")
-    while True:
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        larger = (smallest(both).filter("v > u").select(F.col("v").alias("u"), F.col("least").alias("v"))
-                  .filter("u != v").distinct())
-        lower = smallest(larger)
-        smaller = (lower.select(F.explode(F.array("u", "v")).alias("u"), F.col("least").alias("v"))
-                   .filter("u != v").distinct())
-        after = stored(smaller, "similar-links")
-        if after.exceptAll(edges).isEmpty() and edges.exceptAll(after).isEmpty():
-            return after.select(F.col("u").alias("id"), F.col("v").alias("least"))
-        edges = after
+    return docs.mapInArrow(describe, f"id {kind}, total long, tokens array<long>")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY,
@@ -342,12 +198,11 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY,
     found = stored(sketches(source, weights, kind), "sketches")
     distinct = stored(found.filter("words IS NOT NULL").groupBy("words")
                       .agg(F.min("id").alias("id"), F.first("bands").alias("bands")), "distinct-texts")
-    shared = stored(shared_bands(distinct.filter("id IS NOT NULL")), "shared-bands")
-    leading = stored(leader_pairs(shared), "leader-pairs")
+    shared = stored(shared_keys(distinct.filter("id IS NOT NULL").select("id", F.col("bands").alias("keys"))), "shared-bands")
     involved = shared.select("id").distinct()
     sets = stored(weighted_sets(packed(source).join(involved, "id").dropDuplicates(["id"]), weights, kind),
                   "weighted-sets")
-    links = similar_classes(shared, leading, sets, similarity)
+    links = linked_sets(shared, sets, similarity, WEIGHT_MASK)
     classes = distinct.select("words", "id").join(links, "id", "left").select(
         "words", F.coalesce("least", "id").alias("class_id"))
     return (found.select("id", "words").join(classes, "words", "left")

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from flightlake.llm import near_dedup
+from flightlake.llm import near_dedup, set_links
 
 
 def edited(rng, words, times, vocabulary):
@@ -55,7 +55,7 @@ def test_chains_of_links_end_at_the_smallest_id(spark):
     chain = [(i, i + 1) for i in range(40)]
     pairs = [*chain, *((100, 100 + i) for i in range(1, 30)), *map(tuple, rng.integers(200, 260, (25, 2)).tolist())]
     pairs = [(min(p), max(p)) for p in pairs if p[0] != p[1]]
-    got = dict(map(tuple, near_dedup.connected(spark.createDataFrame(pairs, "a long, b long")).collect()))
+    got = dict(map(tuple, set_links.connected(spark.createDataFrame(pairs, "a long, b long")).collect()))
     expected = components(pairs, {n for p in pairs for n in p})
     assert got == {n: least for n, least in expected.items() if n != least}
 
@@ -77,7 +77,7 @@ def test_copies_that_are_similar_only_to_their_original(spark):
     ids = rng.permutation(len(texts)).tolist()
     docs = spark.createDataFrame(list(zip(ids, texts, strict=True)), "id long, text string")
     sets = near_dedup.weighted_sets(near_dedup.packed(docs), near_dedup.word_weights(docs), "bigint").collect()
-    parts = {r["id"]: (r["total"], set(r["parts"])) for r in sets}
+    parts = {r["id"]: (r["total"], set(r["tokens"])) for r in sets}
     similar = []
     for a in parts:
         for b in parts:
