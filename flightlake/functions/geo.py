@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6373.0
 
 # A plain decimal with a dot, optionally signed and with an exponent.
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+WHITE_SPACE = " \t\n\v\f\r"
 
 
 def _col(c) -> Column:
@@ -21,7 +22,7 @@ def parse_degrees(text, limit: float) -> Column:
     comma decimals, anything else that is not a number, and values outside
     [-limit, limit] all become NULL. Never raises, also under ANSI mode.
     """
-    t = F.trim(_col(text))
+    t = F.trim(_col(text), F.lit(WHITE_SPACE))
     value = F.when(t.rlike(_DECIMAL), t.try_cast("double"))
     return F.when(F.abs(value) <= F.lit(limit), value)
 

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 from flightlake import schemas
 from flightlake.functions import clock
-from flightlake.operators import cleaning, enrich, lookups
-from flightlake.plans import (core, history, models, network, operations, proximity, quality, reports, run,
-                              sketches, state)
+from flightlake.operators import cleaning, enrich, lookups, spelling
+from flightlake.plans import (core, history, journeys, models, network, operations, proximity, quality, reports, run,
+                              sketches, state, tracks, traffic)
 from flightlake.session import scratch_path
 from flightlake.sources import archive
 from flightlake.sources.tables import Tables, load_tables
 from flightlake.streaming import jobs as sjobs
-from flightlake.streaming import late, sinks
+from flightlake.streaming import deliveries, late, sinks
 
 
 MODEL_REPORT_ORDER = ["snapshot_ts", "country", "rank"]
@@ -466,9 +466,8 @@ def current_flight_state_upsert(spark: SparkSession, root: str) -> DataFrame:
 def result_csv_export(spark: SparkSession, root: str) -> DataFrame:
     """Export the reports over every fetch as headed CSV; one row per exported report."""
     t = load_tables(spark, root)
-    results = run.fetch_reports(t.flights, t.airlines, t.aircraft_types, t.airline_countries,
-                                _enriched(t), _distances(t))
-    return run.export_reports(spark, results, scratch_path(spark, "reports-csv"))
+    return run.export_fetch_reports(spark, t.flights, t.airlines, t.aircraft_types, t.airline_countries,
+                                    _enriched(t), _distances(t), scratch_path(spark, "reports-csv"))
 
 
 def report_book(spark: SparkSession, root: str) -> DataFrame:
@@ -489,6 +488,7 @@ def flight_report_run(spark: SparkSession, root: str) -> DataFrame:
 
 # A pattern, since a stream reads the parts of a folder or a single file only through one.
 FLIGHTS_FILES = "flights.parque[t]"
+ARRIVALS_FILES = "fetch_arrivals.parque[t]"
 
 
 def _stream(spark: SparkSession, root: str):
@@ -543,6 +543,82 @@ def stream_late_fetch_report(spark: SparkSession, root: str) -> DataFrame:
     return sinks.read_latest(spark, f"{work}/out", late.LATE_FETCHES)
 
 
+def stream_delivery_delays(spark: SparkSession, root: str) -> DataFrame:
+    """Match the streams of flights and of deliveries: how late each flight row arrived, and what overtook it."""
+    work = scratch_path(spark, "stream-deliveries")
+    arrivals = deliveries.arrival_stream(spark, f"{root.rstrip('/')}/{ARRIVALS_FILES}")
+    sjobs.run_available(deliveries.match_deliveries(_stream(spark, root), arrivals, f"{work}/out", f"{work}/checkpoint"))
+    return deliveries.delivery_delays(spark.read.schema(deliveries.MATCHED).parquet(f"{work}/out"))
+
+
+def stream_lost_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the flights; alerts for those that went missing in the air before they were due."""
+    work = _run_stream(spark, root, "stream-lost", deliveries.track_last_rows)
+    return deliveries.lost_flights(spark.read.schema(deliveries.SEEN).parquet(f"{work}/out"), load_tables(spark, root).flight_schedules)
+
+
+# Journeys and traffic ---------------------------------------------------------
+
+def position_known_at_departure(spark: SparkSession, root: str) -> DataFrame:
+    """Where each departed flight's aircraft was last known to be at that moment."""
+    t = load_tables(spark, root)
+    return journeys.position_known_at_departure(t.flights, t.flight_schedules, t.fetch_arrivals)
+
+
+def earliest_connections(spark: SparkSession, root: str) -> DataFrame:
+    """Earliest planned arrival at every airport that can be reached from the busiest one."""
+    t = load_tables(spark, root)
+    return journeys.earliest_connections(t.flights, t.flight_schedules)
+
+
+def aircraft_itineraries(spark: SparkSession, root: str) -> DataFrame:
+    """Sequences of airports that many aircraft depart from in turn."""
+    return journeys.aircraft_itineraries(load_tables(spark, root).flights)
+
+
+def knock_on_delays(spark: SparkSession, root: str) -> DataFrame:
+    """Chains of flights held up because their aircraft came in late."""
+    t = load_tables(spark, root)
+    return journeys.knock_on_delays(t.flights, t.flight_schedules)
+
+
+def distinct_flights_any_period(spark: SparkSession, root: str) -> DataFrame:
+    """Summarise the flights by hour, then estimate each airline's flights of every seven days from that."""
+    path = scratch_path(spark, "hourly-summaries")
+    traffic.add_hourly_summaries(load_tables(spark, root).flights, path)
+    return traffic.distinct_flights(spark, path)
+
+
+def peak_airborne_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Per origin continent, the greatest number of flights in the air at once, and when."""
+    t = load_tables(spark, root)
+    return traffic.peak_airborne_flights(t.flights, t.flight_schedules, _clean_airports(t))
+
+
+def traffic_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """The hours at which an airline's departures move to a new level."""
+    t = load_tables(spark, root)
+    return traffic.traffic_level_shifts(t.flights, t.flight_schedules)
+
+
+def traffic_density_tiles(spark: SparkSession, root: str) -> DataFrame:
+    """Flights and positions in each map tile, at every zoom."""
+    return traffic.traffic_density_tiles(load_tables(spark, root).flights)
+
+
+def simplified_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Each flight's track in as few positions as show it to within 10 km."""
+    return tracks.simplified_tracks(load_tables(spark, root).flights)
+
+
+def country_spelling_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest standard name for each airport country spelling that no lookup knows."""
+    t = load_tables(spark, root)
+    known = t.country_aliases.select("country").union(t.country_codes.select("country"))
+    unknown = t.airports.filter(F.col("country").isNotNull()).select("country").distinct().join(known, "country", "left_anti")
+    return spelling.spelling_suggestions(unknown, t.country_codes)
+
+
 # Route network --------------------------------------------------------------
 
 def airport_pagerank(spark: SparkSession, root: str) -> DataFrame:

@@ -30,7 +30,7 @@ def flight_rules() -> list:
     """The feed's rules for a flight row, in the order they are reported."""
     lat, lon = F.col("latitude"), F.col("longitude")
     return [
-        ("bad_id", ~F.coalesce(F.col("flight_id").rlike("^[0-9a-f]{8}$"), F.lit(False))),
+        ("bad_id", ~F.coalesce(F.col("flight_id").rlike(r"^[0-9a-f]{8}\z"), F.lit(False))),
         ("missing_route", ~present("origin_airport_iata") | ~present("destination_airport_iata")),
         ("missing_airline", ~present("airline_icao")),
         ("bad_position", lat.isNull() | lon.isNull() | ~(F.abs(lat) <= 90) | ~(F.abs(lon) <= 180)),

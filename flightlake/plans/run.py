@@ -11,6 +11,8 @@ and exported.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,6 +26,18 @@ from flightlake.sources import archive, export
 ORDER = ("snapshot_ts", "continent", "country", "rank")
 
 
+@contextmanager
+def computed_once(*frames: DataFrame) -> Iterator[None]:
+    """Keep rows that several reports share for the time of a run, on disk where memory is short."""
+    for frame in frames:
+        frame.cache()
+    try:
+        yield
+    finally:
+        for frame in frames:
+            frame.unpersist()
+
+
 def _reports(flights: DataFrame, airlines: DataFrame, aircraft_types: DataFrame,
              airline_countries: DataFrame, enriched: DataFrame, distances: DataFrame) -> dict[str, DataFrame]:
     return {
@@ -69,11 +83,13 @@ def report_book(spark: SparkSession, flights: DataFrame, airlines: DataFrame, ai
     """
     results = _reports(flights, airlines, aircraft_types, airline_countries, enriched, distances)
     results["airline_flight_counts"] = reports.airline_flight_counts(flights)
+    with computed_once(enriched, distances):
+        for name, (*_, order) in BOOK.items():
+            line = F.row_number().over(Window.partitionBy("snapshot_ts").orderBy(*map(F.expr, order)))
+            results[name].withColumn("line", line).write.parquet(f"{out_root.rstrip('/')}/numbered/{name}")
     book = []
-    for name, (subject, entry, value, order) in BOOK.items():
+    for name, (subject, entry, value, _) in BOOK.items():
         numbered = f"{out_root.rstrip('/')}/numbered/{name}"
-        line = F.row_number().over(Window.partitionBy("snapshot_ts").orderBy(*map(F.expr, order)))
-        results[name].withColumn("line", line).write.parquet(numbered)
         stored = spark.read.parquet(numbered)
         export.write_csv(stored.orderBy("snapshot_ts", "line").drop("line"), f"{out_root.rstrip('/')}/csv/{name}")
         book.append(stored.select("snapshot_ts", F.lit(name).alias("report"), "line",
@@ -128,6 +144,14 @@ def export_reports(spark: SparkSession, results: dict[str, DataFrame], out_root:
     return summary
 
 
+def export_fetch_reports(spark: SparkSession, flights: DataFrame, airlines: DataFrame, aircraft_types: DataFrame,
+                         airline_countries: DataFrame, enriched: DataFrame, distances: DataFrame, out_root: str) -> DataFrame:
+    """Export all reports over ``flights``; the joined rows that they share are computed once."""
+    with computed_once(enriched, distances):
+        return export_reports(spark, fetch_reports(flights, airlines, aircraft_types, airline_countries, enriched, distances),
+                              out_root)
+
+
 def report_run(spark: SparkSession, flights: DataFrame, airports: DataFrame, airlines: DataFrame,
                aircraft_types: DataFrame, airline_countries: DataFrame, lookup: DataFrame, work_root: str) -> DataFrame:
     """Land the newest fetch of ``flights``, report on it, export; returns the export summary."""
@@ -147,11 +171,6 @@ def report_run(spark: SparkSession, flights: DataFrame, airports: DataFrame, air
                                            schemas.AIRLINES_ARCHIVE).select(*schemas.AIRLINES.fieldNames())
 
     airports_clean = lookups.clean_airports(airports_now, lookup)
-    enriched = enrich.enriched_flights(landed, airports_clean, airlines_now).cache()
-    distances = enrich.flight_distances(landed, airports_clean).cache()
-    try:
-        results = fetch_reports(landed, airlines_now, aircraft_types, airline_countries, enriched, distances)
-        return export_reports(spark, results, f"{work_root}/reports")
-    finally:
-        enriched.unpersist()
-        distances.unpersist()
+    return export_fetch_reports(spark, landed, airlines_now, aircraft_types, airline_countries,
+                                enrich.enriched_flights(landed, airports_clean, airlines_now),
+                                enrich.flight_distances(landed, airports_clean), f"{work_root}/reports")

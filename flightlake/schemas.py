@@ -38,6 +38,7 @@ AIRLINE_COUNTRIES = struct(("icao", S), ("country", S))
 AIRCRAFT_REGISTER = struct(("icao_24bit", S), ("operator_icao", S), ("valid_from", TS), ("valid_to", TS))
 FLIGHT_SCHEDULES = struct(("flight_id", S), ("scheduled_departure", TS), ("actual_departure", TS),
                           ("scheduled_arrival", TS), ("actual_arrival", TS))
+FETCH_ARRIVALS = struct(("snapshot_ts", TS), ("arrived_at", TS))
 
 TABLES = {
     "flights": FLIGHTS,
@@ -50,6 +51,7 @@ TABLES = {
     "airline_countries": AIRLINE_COUNTRIES,
     "aircraft_register": AIRCRAFT_REGISTER,
     "flight_schedules": FLIGHT_SCHEDULES,
+    "fetch_arrivals": FETCH_ARRIVALS,
 }
 
 # Partition columns of every archive; strings, so '07' keeps its leading zero.

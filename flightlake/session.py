@@ -77,6 +77,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Partitions for costly work on few bytes, which adaptive execution would put in a single task."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def scale_settings(total_cores: int, scanned_bytes: int,
                    target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
     """Session settings sized for a cluster run over ``scanned_bytes`` of input.

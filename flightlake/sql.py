@@ -13,8 +13,8 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 def degrees(col: str, limit: float) -> str:
     """SQL for text degrees read as a finite number within [-limit, limit], else NULL."""
-    raw = (f"(CASE WHEN regexp_full_match(trim({col}), '{DECIMAL_PATTERN}') "
-           f"THEN TRY_CAST(trim({col}) AS DOUBLE) END)")
+    text = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+    raw = f"(CASE WHEN regexp_full_match({text}, '{DECIMAL_PATTERN}') THEN TRY_CAST({text} AS DOUBLE) END)"
     return f"(CASE WHEN abs({raw}) <= {limit} THEN {raw} END)"
 
 

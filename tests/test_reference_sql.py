@@ -4,8 +4,9 @@ on a scale folder of the tables and on the copy with odd rows."""
 import pytest
 
 from flightlake import jobs
-from flightlake.plans import core, history, models, operations, proximity, quality, reports, run, state
+from flightlake.plans import core, history, journeys, models, operations, proximity, quality, reports, run, state, traffic
 from flightlake.sources import archive
+from flightlake.streaming import deliveries
 from flightlake.streaming import jobs as streaming
 from tests.sql_check import assert_same_rows
 
@@ -90,6 +91,14 @@ CASES = {
     "aircraft_lent_between_airlines": (jobs.aircraft_lent_between_airlines,
                                        operations.AIRCRAFT_LENT_BETWEEN_AIRLINES_SQL),
     "fetch_changes": (jobs.fetch_changes, operations.FETCH_CHANGES_SQL),
+    "position_known_at_departure": (jobs.position_known_at_departure, journeys.POSITION_KNOWN_AT_DEPARTURE_SQL),
+    "earliest_connections": (jobs.earliest_connections, journeys.EARLIEST_CONNECTIONS_SQL),
+    "aircraft_itineraries": (jobs.aircraft_itineraries, journeys.AIRCRAFT_ITINERARIES_SQL),
+    "knock_on_delays": (jobs.knock_on_delays, journeys.KNOCK_ON_DELAYS_SQL),
+    "peak_airborne_flights": (jobs.peak_airborne_flights, traffic.PEAK_AIRBORNE_FLIGHTS_SQL),
+    "traffic_density_tiles": (jobs.traffic_density_tiles, traffic.TRAFFIC_DENSITY_TILES_SQL),
+    "stream_delivery_delays": (jobs.stream_delivery_delays, deliveries.DELIVERY_DELAYS_SQL),
+    "stream_lost_flights": (jobs.stream_lost_flights, deliveries.LOST_FLIGHTS_SQL),
     "airport_turnarounds": (jobs.airport_turnarounds, history.AIRPORT_TURNAROUNDS_SQL),
 }
 
