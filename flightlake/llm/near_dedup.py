@@ -136,6 +136,12 @@ def band_keys(drawn: np.ndarray) -> np.ndarray:
     return mix(parts.sum(2, dtype=np.uint64) + FACTORS[20:20 + BANDS]).view(np.int64)
 
 
+def words_digests(words: Words) -> pa.Array:
+    """A number for the words of each row, equal for texts with the same words; null without any."""
+    return pa.array([xxhash.xxh3_64_intdigest(words.hash[a:b].tobytes()) - (1 << 63) if b > a else None
+                     for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True)], pa.int64())
+
+
 def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values))
 
@@ -150,13 +156,11 @@ def sketches(docs: DataFrame, weights: np.ndarray, kind: str) -> DataFrame:
                 row, hashes, times, weight = shingles(words, shared.value)
                 keys = band_keys(draws(np.repeat(row, times), occurrences(hashes, times), np.repeat(weight, times),
                                        len(words.rows)))
-                digests = [xxhash.xxh3_128_digest(words.hash[a:b].tobytes()) if b > a else None
-                           for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(words.rows.start, len(words.rows)), pa.array(digests, pa.binary()),
+                    [batch.column("id").slice(words.rows.start, len(words.rows)), words_digests(words),
                      _lists(keys.ravel(), np.full(len(keys), BANDS))], ["id", "words", "bands"])
 
-    return docs.mapInArrow(sketch, f"id {kind}, words binary, bands array<long>")
+    return docs.mapInArrow(sketch, f"id {kind}, words long, bands array<long>")
 
 
 def weighted_sets(docs: DataFrame, weights: np.ndarray, kind: str) -> DataFrame:
@@ -177,10 +181,10 @@ def weighted_sets(docs: DataFrame, weights: np.ndarray, kind: str) -> DataFrame:
                 sizes = np.bincount(np.repeat(row, times), minlength=len(words.rows))
                 total = np.bincount(np.repeat(row, times), steps.astype(np.float64), len(words.rows)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(words.rows.start, len(words.rows)), pa.array(total),
-                     _lists(values.view(np.int64), sizes)], ["id", "total", "tokens"])
+                    [batch.column("id").slice(words.rows.start, len(words.rows)), words_digests(words), pa.array(total),
+                     _lists(values.view(np.int64), sizes)], ["id", "words", "total", "tokens"])
 
-    return docs.mapInArrow(describe, f"id {kind}, total long, tokens array<long>")
+    return docs.mapInArrow(describe, f"id {kind}, words long, total long, tokens array<long>")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY,
@@ -189,22 +193,22 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY,
 
     Texts with the same words are always of one class. A text without words, or
     null, is a class of its own. One document of each class is kept, the one that
-    names it. Repeated rows with one id share its class. Rows without an id can
-    join a class but never name or link one.
+    names it. Repeated rows with one id share its class, but different texts with one
+    id are told apart. Rows without an id can join a class but never name or link one.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     weights = word_weights(source)
     found = stored(sketches(source, weights, kind), "sketches")
-    distinct = stored(found.filter("words IS NOT NULL").groupBy("words")
-                      .agg(F.min("id").alias("id"), F.first("bands").alias("bands")), "distinct-texts")
-    shared = stored(shared_keys(distinct.filter("id IS NOT NULL").select("id", F.col("bands").alias("keys"))), "shared-bands")
-    involved = shared.select("id").distinct()
-    sets = stored(weighted_sets(packed(source).join(involved, "id").dropDuplicates(["id"]), weights, kind),
-                  "weighted-sets")
-    links = linked_sets(shared, sets, similarity, WEIGHT_MASK)
-    classes = distinct.select("words", "id").join(links, "id", "left").select(
-        "words", F.coalesce("least", "id").alias("class_id"))
-    return (found.select("id", "words").join(classes, "words", "left")
+    distinct = stored(found.filter("words IS NOT NULL AND id IS NOT NULL").groupBy("words")
+                      .agg(F.min("id").alias("id"), F.first("bands").alias("keys")), "distinct-texts")
+    shared = stored(shared_keys(distinct.select(F.col("words").alias("id"), "keys")), "shared-bands")
+    involved = distinct.join(shared.select(F.col("id").alias("words")).distinct(), "words").select("id")
+    sets = weighted_sets(packed(source).join(involved, "id"), weights, kind).select(F.col("words").alias("id"), "total", "tokens")
+    links = linked_sets(shared, stored(sets.dropDuplicates(["id"]), "weighted-sets"), similarity, WEIGHT_MASK)
+    placed = distinct.select("words", "id").join(links.withColumnRenamed("id", "words"), "words", "left").select(
+        "words", "id", F.coalesce("least", "words").alias("class"))
+    classes = placed.select("words", "class").join(placed.groupBy("class").agg(F.min("id").alias("class_id")), "class")
+    return (found.select("id", "words").join(classes.drop("class"), "words", "left")
             .select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"))
             .withColumn("kept", F.col(id_col).eqNullSafe(F.col("class_id"))))

@@ -74,12 +74,12 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 
 def fit(shares: np.ndarray, labels: np.ndarray) -> Voters:
-    """Latent dimensions of the labelled documents, by subspace iteration."""
+    """Latent dimensions of the labelled documents, by subspace iteration; ``shares`` are weighted in place."""
     if not len(labels):
         return Voters(np.zeros((TERMS, 1), np.float32), np.zeros((0, 1), np.float32), labels, 0.5)
     rarity = (1 + np.log((1 + len(labels)) / (1 + np.count_nonzero(shares, 0)))).astype(np.float32)
-    weighted = shares * rarity
-    weighted /= np.maximum(np.linalg.norm(weighted, axis=1, keepdims=True), np.float32(1e-12))
+    weighted = np.multiply(shares, rarity, out=shares)
+    weighted /= np.maximum(np.sqrt(np.einsum("ij,ij->i", weighted, weighted)), np.float32(1e-12))[:, None]
     basis = np.random.default_rng(7).standard_normal((TERMS, min(DIMENSIONS, len(labels)))).astype(np.float32)
     for _ in range(8):
         basis = np.linalg.qr(weighted.T @ (weighted @ basis))[0]
@@ -132,10 +132,13 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
             .join(F.broadcast(picked), "id").select("id", "label", "text")
             .mapInArrow(describe, f"id {kind}, label double, terms binary")
             .dropDuplicates(["id"]).orderBy("id").toArrow())
+    values = rows.column("label").to_numpy()
     shares = np.zeros((len(rows), TERMS), np.float32)
     for row, terms in zip(shares, rows.column("terms"), strict=True):
         row[:] = np.frombuffer(terms.as_buffer(), np.float16)
-    return fit(shares, rows.column("label").to_numpy())
+    del rows
+    pa.default_memory_pool().release_unused()
+    return fit(shares, values)
 
 
 def score(voters: Voters, spark: SparkSession) -> Callable[[str], Column]:

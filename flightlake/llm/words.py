@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 
 # Bytes of text handled at once; a longer single text is a slice of its own.
 SLICE_BYTES = 1 << 20
+SLICE_ROWS = 1024
 
 
 def _word_bytes() -> np.ndarray:
@@ -75,12 +76,12 @@ class Words(NamedTuple):
 
 
 def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[range, list[bytes]]]:
-    """Consecutive rows with about ``most`` bytes of text; a null counts as empty."""
+    """Consecutive rows with about ``most`` bytes of text, and not too many; a null counts as empty."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     at = 0
     while at < len(texts):
         done = ends[at - 1] if at else 0
-        to = max(at + 1, int(np.searchsorted(ends, done + most, side="right")))
+        to = max(at + 1, min(at + SLICE_ROWS, int(np.searchsorted(ends, done + most, side="right"))))
         part = pc.fill_null(texts.slice(at, to - at).cast(pa.binary()), b"")
         yield range(at, to), part.to_pylist()
         at = to

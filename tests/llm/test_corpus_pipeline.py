@@ -48,3 +48,14 @@ def test_empty_tables(spark, root, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         spark.read.parquet(f"{root}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_texts_that_share_an_id_are_decided_apart(spark, root):
+    # Made-up: id 1 has a text of its own, an exact copy of a longer text, and a near copy.
+    texts = [f"{name} " + " ".join(f"{name}{i}" for i in range(200)) for name in ("own", "other", "third")]
+    rows = [(1, texts[0]), (1, texts[1]), (0, texts[1] + " "), (1, texts[2] + " end"), (0, texts[2])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    exact = corpus_pipeline.drop_exact_copies(spark, docs, root)
+    assert sorted(map(tuple, exact.collect())) == sorted(rows[:1] + rows[2:])
+    near = corpus_pipeline.drop_near_copies(spark, exact, root)
+    assert sorted(map(tuple, near.collect())) == sorted([rows[0], rows[2], rows[4]])
