@@ -28,19 +28,29 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each text that is the same but for white space; one row of each document."""
+    """One document of each text that is the same but for white space; one row of each document.
+
+    A decision is on an id and its text, so different texts with one id are never mixed up.
+    """
     found = exact_dedup.exact_duplicates(docs.select("doc_id", "text"))
-    copies = stored(found.filter("doc_id IS NOT NULL").groupBy("doc_id")
+    copies = stored(found.filter("doc_id IS NOT NULL").groupBy("doc_id", "text_sha256")
                     .agg(F.count(F.lit(1)).alias("times"), F.bool_or("kept").alias("kept"))
                     .filter("times > 1 OR NOT kept"), "exact-copies")
-    repeated = docs.join(copies.filter("kept"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return docs.join(copies, "doc_id", "left_anti").unionByName(repeated.select(docs.columns)).select(docs.columns)
+    digest = F.sha2(exact_dedup.without_space(F.coalesce("text", F.lit(""))), 256)
+    rows = docs.withColumn("text_sha256", digest)
+    longest = F.max_by(F.struct(*docs.columns), F.struct(F.length("text"), "text")).alias("row")
+    repeated = (rows.join(copies.filter("kept"), ["doc_id", "text_sha256"], "left_semi")
+                .groupBy("doc_id", "text_sha256").agg(longest).select("row.*"))
+    return rows.join(copies, ["doc_id", "text_sha256"], "left_anti").select(docs.columns).unionByName(repeated)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each class of near-duplicates."""
-    found = near_dedup.near_duplicates(docs.select("doc_id", "text"))
-    return docs.join(found.filter("NOT kept AND doc_id IS NOT NULL"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each class of near-duplicates, told apart by id and text."""
+    row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    found = near_dedup.near_duplicates(docs.select(row.alias("row"), "text"), id_col="row")
+    copies = found.filter("NOT kept AND row IS NOT NULL").select("row.*")
+    return (docs.withColumn("text_hash", F.xxhash64("text")).join(copies, ["doc_id", "text_hash"], "left_anti")
+            .select(docs.columns))
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
