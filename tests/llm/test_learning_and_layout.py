@@ -75,3 +75,29 @@ def test_packing_places_every_piece(spark):
             used.setdefault((r["shard"], r["bin"], r["capacity"]), []).append(r["length"])
     assert all(sum(v) <= key[2] for key, v in used.items())
     assert packing.pack(docs.limit(0)).count() == 0
+
+
+def partitions(pieces):
+    if not pieces:
+        yield []
+        return
+    for groups in partitions(pieces[1:]):
+        yield [[pieces[0]], *groups]
+        for i in range(len(groups)):
+            yield [*groups[:i], [pieces[0], *groups[i]], *groups[i + 1:]]
+
+
+def test_packing_costs_little_more_than_the_best_of_all_ways(monkeypatch):
+    monkeypatch.setattr(packing, "PER_SEQUENCE", 2)
+    sizes = (8, 16, 32)
+    cost = packing.prices(sizes)
+    rng = np.random.default_rng(1)
+    chosen = set()
+    for _ in range(40):
+        pieces = rng.integers(1, 33, int(rng.integers(1, 8)))
+        best = min(sum(cost[min(s for s in sizes if s >= sum(group))] for group in groups)
+                   for groups in partitions(pieces.tolist()) if all(sum(group) <= 32 for group in groups))
+        _, _, final = packing.best_fit(pieces, sizes)
+        chosen.update(final.tolist())
+        assert best <= sum(cost[size] for size in final) <= 1.1 * best
+    assert chosen == set(sizes)
