@@ -11,7 +11,7 @@ rejected for its text, but never as a copy, since no decision could name it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake.llm import decontaminate, exact_dedup, near_dedup, packing, quality
@@ -27,30 +27,32 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
     return docs.filter(quality.score(voters, docs.sparkSession)("text") >= LEAST_QUALITY)
 
 
-def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each text that is the same but for white space; one row of each document.
+def _row() -> Column:
+    """What a decision on copies names: an id together with its text, since texts can share an id."""
+    return F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text")))
+
+
+def _key(row: str) -> Column:
+    return F.xxhash64(f"{row}.doc_id", f"{row}.text")
 
-    A decision is on an id and its text, so different texts with one id are never mixed up.
-    """
-    found = exact_dedup.exact_duplicates(docs.select("doc_id", "text"))
-    copies = stored(found.filter("doc_id IS NOT NULL").groupBy("doc_id", "text_sha256")
+
+def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """One document of each text that is the same but for white space; one row of each document."""
+    found = exact_dedup.exact_duplicates(docs.select(_row().alias("row"), "text"), id_col="row")
+    copies = stored(found.filter("row IS NOT NULL").groupBy(_key("row").alias("key"))
                     .agg(F.count(F.lit(1)).alias("times"), F.bool_or("kept").alias("kept"))
-                    .filter("times > 1 OR NOT kept"), "exact-copies")
-    digest = F.sha2(exact_dedup.without_space(F.coalesce("text", F.lit(""))), 256)
-    rows = docs.withColumn("text_sha256", digest)
-    longest = F.max_by(F.struct(*docs.columns), F.struct(F.length("text"), "text")).alias("row")
-    repeated = (rows.join(copies.filter("kept"), ["doc_id", "text_sha256"], "left_semi")
-                .groupBy("doc_id", "text_sha256").agg(longest).select("row.*"))
-    return rows.join(copies, ["doc_id", "text_sha256"], "left_anti").select(docs.columns).unionByName(repeated)
+                    .filter("times > 1 OR NOT kept").select("key", "kept"), "exact-copies")
+    rows = docs.withColumn("key", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", F.xxhash64("text"))))
+    repeated = rows.join(copies.filter("kept"), "key", "left_semi").dropDuplicates(["key"])
+    return rows.join(copies, "key", "left_anti").unionByName(repeated.select(rows.columns)).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each class of near-duplicates, told apart by id and text."""
-    row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
-    found = near_dedup.near_duplicates(docs.select(row.alias("row"), "text"), id_col="row")
-    copies = found.filter("NOT kept AND row IS NOT NULL").select("row.*")
-    return (docs.withColumn("text_hash", F.xxhash64("text")).join(copies, ["doc_id", "text_hash"], "left_anti")
-            .select(docs.columns))
+    """One document of each class of near-duplicates."""
+    found = near_dedup.near_duplicates(docs.select(_row().alias("row"), "text"), id_col="row")
+    copies = found.filter("NOT kept AND row IS NOT NULL").select(_key("row").alias("key"))
+    rows = docs.withColumn("key", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", F.xxhash64("text"))))
+    return rows.join(copies, "key", "left_anti").select(docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
