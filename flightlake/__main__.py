@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +30,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--csv", help="write the result as headed CSV to this folder")
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("flightlake").setLevel(logging.INFO)   # what jobs report beside their rows
     spark = SparkSession.getActiveSession() or build_session()
     result = getattr(jobs, args.job)(spark, args.root)
     if args.csv:

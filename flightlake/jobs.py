@@ -443,8 +443,9 @@ def snapshot_as_of(spark: SparkSession, root: str,
 def archive_compaction(spark: SparkSession, root: str) -> DataFrame:
     """Land the flights, rewrite the archive without repeats; rows per hour before and after."""
     path = _land_flights(spark, root)
-    clean = archive.compact(spark, path, scratch_path(spark, "flights-compacted"))
-    return archive.compaction_report(archive.read(spark, path), archive.read(spark, clean))
+    before = archive.read(spark, path)
+    archive.compact(spark, path)
+    return archive.compaction_report(before, archive.read(spark, path))
 
 
 def current_flight_state_upsert(spark: SparkSession, root: str) -> DataFrame:

@@ -29,6 +29,8 @@ from flightlake.sources import fs
 DATE, HOUR = schemas.PARTITION_COLUMNS
 STREAM_LOG = "_spark_metadata"
 ATTEMPT = "attempt"
+# Rewritten versions of an archive, in a folder inside it that plain readers skip.
+VERSIONS, VERSION = "_versions", "version"
 
 
 def stamp(df: DataFrame) -> DataFrame:
@@ -49,6 +51,15 @@ def stamp_fetch(df: DataFrame, instant: dt.datetime) -> DataFrame:
     return stamp(df.withColumn("snapshot_ts", instant_literal(instant)))
 
 
+def current(spark: SparkSession, path: str) -> str:
+    """The folder that holds the archive at ``path`` now: its newest finished rewrite, or ``path`` itself."""
+    versions = f"{path.rstrip('/')}/{VERSIONS}"
+    for version in reversed(fs.partition_values(spark, versions, VERSION)):
+        if done := compacted(spark, f"{versions}/{VERSION}={version}"):
+            return done
+    return path
+
+
 def append(df: DataFrame, path: str) -> None:
     """Append stamped rows to the archive at ``path``, partitioned by date and hour.
 
@@ -62,12 +73,13 @@ def append(df: DataFrame, path: str) -> None:
     """
     if fs.exists(df.sparkSession, f"{path.rstrip('/')}/{STREAM_LOG}"):
         raise ValueError(f"{path} belongs to a stream; land these rows through it, or into another folder")
-    df.hint("rebalance", DATE, HOUR).write.mode("append").partitionBy(DATE, HOUR).parquet(path)
+    (df.hint("rebalance", DATE, HOUR).write.mode("append").partitionBy(DATE, HOUR)
+     .parquet(current(df.sparkSession, path)))
 
 
 def read(spark: SparkSession, path: str, schema: T.StructType = schemas.FLIGHTS_ARCHIVE) -> DataFrame:
-    """The archive with its declared schema; partition keys stay strings."""
-    return spark.read.schema(schema).parquet(path)
+    """The archive, after its last compaction, with its declared schema; partition keys stay strings."""
+    return spark.read.schema(schema).parquet(current(spark, path))
 
 
 def compacted(spark: SparkSession, out: str) -> str | None:
@@ -79,15 +91,25 @@ def compacted(spark: SparkSession, out: str) -> str | None:
     return None
 
 
-def compact(spark: SparkSession, path: str, out: str, schema: T.StructType = schemas.FLIGHTS_ARCHIVE) -> str:
+def compact(spark: SparkSession, path: str, out: str | None = None,
+            schema: T.StructType = schemas.FLIGHTS_ARCHIVE) -> str:
     """Rewrite the archive at ``path`` without repeated rows and in few files per hour; returns where.
 
-    ``out`` is the folder of this one compaction. Every attempt writes its own
-    folder there, and only one that Spark has marked as finished counts. So a
-    stopped run leaves nothing that a reader could take for the archive, running
-    again completes it, and running once more changes nothing. The old archive
-    stays as it is, for its readers, until its owner removes it.
+    Without ``out`` the rewrite becomes the archive: everything that reads or appends
+    to ``path`` goes on with it. Don't land rows meanwhile, they would stay behind.
+    With ``out``, that folder gets a copy and the archive stays as it is.
+
+    Every attempt writes a folder of its own, and only one that Spark has marked as
+    finished counts. So a stopped run leaves nothing that a reader could take for the
+    archive, and running again completes it. Nothing is removed: the old files stay
+    until their owner removes them.
     """
+    if out is None:
+        if fs.exists(spark, f"{path.rstrip('/')}/{STREAM_LOG}"):
+            raise ValueError(f"{path} belongs to a stream, which would go on landing rows beside a rewrite; give a folder for it")
+        versions = f"{path.rstrip('/')}/{VERSIONS}"
+        finished = [v for v in fs.partition_values(spark, versions, VERSION) if compacted(spark, f"{versions}/{VERSION}={v}")]
+        out = f"{versions}/{VERSION}={int(max(finished, default=0)) + 1:06d}"
     done = compacted(spark, out)
     if done is None:
         append(read(spark, path, schema).distinct(), f"{out.rstrip('/')}/{ATTEMPT}={uuid.uuid4().hex}")
@@ -136,6 +158,7 @@ def _newest_fetch(archive: DataFrame, parts: list[tuple[str, str]], wanted: Colu
 def latest_snapshot(spark: SparkSession, path: str,
                     schema: T.StructType = schemas.FLIGHTS_ARCHIVE) -> DataFrame:
     """Rows of the most recent fetch, read from its partition only."""
+    path = current(spark, path)
     return _newest_fetch(read(spark, path, schema), _partitions(spark, path), F.lit(True))
 
 
@@ -144,6 +167,7 @@ def snapshot_as_of(spark: SparkSession, path: str, instant: dt.datetime,
     """Rows of the latest fetch at or before ``instant``; none if there is no such fetch."""
     utc = instant.astimezone(dt.timezone.utc)
     key = (utc.strftime("%Y-%m-%d"), utc.strftime("%H"))
+    path = current(spark, path)
     return _newest_fetch(read(spark, path, schema), [p for p in _partitions(spark, path) if p <= key],
                          F.col("snapshot_ts") <= instant_literal(instant))
 

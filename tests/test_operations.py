@@ -82,6 +82,20 @@ def test_a_stopped_compaction_is_completed(spark, data_dir):
         assert kept.exceptAll(expected).isEmpty() and expected.exceptAll(kept).isEmpty()
 
 
+def test_readers_follow_a_compacted_archive(spark, data_dir):
+    rows = archive.stamp(read_table(spark, f"{data_dir}/sf0.001", "flights"))
+    path = scratch_path(spark, "test-followed")
+    archive.append(rows.union(rows.limit(50)), path)
+    assert archive.read(spark, path).count() == rows.count() + 50
+    for _ in range(2):
+        clean = archive.compact(spark, path)
+        assert archive.current(spark, path) == clean
+        assert archive.read(spark, path).exceptAll(rows.distinct()).isEmpty()
+        assert archive.latest_snapshot(spark, path).inputFiles()[0].split("/snapshot_date=")[0].endswith(clean.split("/", 3)[-1])
+        archive.append(rows.limit(50), path)
+        assert archive.read(spark, path).count() == rows.distinct().count() + 50
+
+
 def test_book_exports_in_line_order(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     book = jobs.report_book(spark, root)
