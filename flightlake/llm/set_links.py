@@ -39,9 +39,11 @@ def shared_keys(keyed: DataFrame) -> DataFrame:
     ``keyed`` has an id and ``keys``. Rows with the same id are copies of one set.
     """
     rows = keyed.select("id", F.explode("keys").alias("key"))
-    several = (rows.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.count(F.lit(1)).alias("members"))
-               .filter("least != most").select("key", "members"))
-    return rows.join(several, "key").groupBy("key", "id").agg(F.first("members").alias("members"))
+    # Most keys occur once. To find those, a key and its number are all that is shuffled.
+    repeated = rows.groupBy("key").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
+    met = stored(rows.join(repeated, "key").groupBy("key", "id").agg(F.first("members").alias("members")), "repeated-keys")
+    several = met.groupBy("key").agg(F.count(F.lit(1)).alias("sets")).filter("sets > 1")
+    return met.join(several, "key", "left_semi")
 
 
 def nearest_leaders(shared: DataFrame) -> DataFrame:
