@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from flightlake.llm.storage import stored
 
 BLOCK_SETS = 1024         # compared at once with as many others
-BLOCK_TOKENS = 1 << 21    # in all of them together, unless a single set has more
-COLUMNS = 4096            # tokens in one step of the product; keeps its sums exact
+BLOCK_TOKENS = 1 << 19    # in all of them together, unless a single set has more
+COLUMNS = 1024            # tokens in one step of the product; keeps its sums exact
 
 
 def shared_keys(keyed: DataFrame) -> DataFrame:

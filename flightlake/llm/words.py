@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 
 # Bytes of text handled at once; a longer single text is a slice of its own.
 SLICE_BYTES = 1 << 20
-SLICE_ROWS = 1024
+SLICE_ROWS = 256
 
 
 def _word_bytes() -> np.ndarray:
