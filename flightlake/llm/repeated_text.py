@@ -124,12 +124,16 @@ def repeats_around(texts: list[bytes], ahead: np.ndarray, length: int = LENGTH)
     onwards, backwards = size - ahead, ahead
     right, same_right = Suffixes(data, start + ahead, onwards).sort()
     left, same_left = Suffixes(data[::-1].copy(), len(data) - start - ahead, backwards).sort()
+    # What a text shares with the neighbour most like it: with less, its string is the only one of its kind.
+    most_left, most_right = np.zeros((2, len(texts)), np.int64)
+    most_left[left] = np.maximum(same_left, np.append(same_left[1:], 0))
+    most_right[right] = np.maximum(same_right, np.append(same_right[1:], 0))
     rows, offsets = [], []
     group = np.zeros((2, len(texts)), np.int64)
     for before in range(int(ahead.max(initial=0)) + 1):
         group[0, left] = np.cumsum(same_left < before)
         group[1, right] = np.cumsum(same_right < length - before)
-        whole = np.flatnonzero((backwards >= before) & (onwards >= length - before))
+        whole = np.flatnonzero((most_left >= before) & (most_right >= length - before))
         _, first = np.unique(group[0, whole] * (len(texts) + 1) + group[1, whole], return_index=True)
         again = np.delete(whole, first)
         rows.append(again)

@@ -2,9 +2,10 @@
 
 Prefix sums of a polynomial hash give the hash of any stretch of text in
 constant time. A binary search over them finds how far two suffixes agree, so a
-comparison takes as many steps as the logarithm of that length. The merge sort
-works on all blocks of one size at once. What the hashes claim about neighbours
-is then checked on the bytes themselves.
+comparison takes as many steps as the logarithm of that length. Suffixes that
+differ within their first eight bytes need no search. The merge sort works on all
+blocks of one size at once. What the hashes claim about neighbours is then checked
+on the bytes themselves.
 """
 
 from __future__ import annotations
@@ -16,6 +17,12 @@ from flightlake.llm.words import powers
 TRIES = 4   # hash functions to go through before giving up on a text
 
 
+def _leading(count: np.ndarray) -> np.ndarray:
+    """Masks for the first ``count`` of eight bytes."""
+    masks = np.array([(1 << 64) - (1 << 8 * (8 - n)) for n in range(9)], np.uint64)
+    return masks[np.clip(count, 0, 8)]
+
+
 class Suffixes:
     """Suffixes of ``data`` that begin at ``start`` and are compared over ``size`` bytes at most."""
 
@@ -23,6 +30,13 @@ class Suffixes:
         self.longest = int(size.max(initial=0))
         self.data = np.append(data, np.zeros(2 * self.longest + 2, np.uint8))
         self.start, self.size = start, size
+        self.eight = self._eight_bytes()
+        self.head = self.eight[start] & _leading(size)
+
+    def _eight_bytes(self) -> np.ndarray:
+        """At every place, the next eight bytes as one number that sorts like them."""
+        padded = np.append(self.data, np.zeros(7, np.uint8))
+        return np.lib.stride_tricks.sliding_window_view(padded, 8).copy().view(">u8").ravel().astype(np.uint64)
 
     def _hash_with(self, seed: int) -> None:
         values = np.random.default_rng(seed).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -45,28 +59,35 @@ class Suffixes:
 
     def before(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether suffix ``a`` sorts before ``b``; a prefix comes first, then the lower number."""
+        result = self.head[a] < self.head[b]
+        alike = np.flatnonzero(self.head[a] == self.head[b])
+        a, b = a[alike], b[alike]
         shared = self.common(a, b)
         x = np.where(shared < self.size[a], self.data[self.start[a] + shared].astype(np.int64), -1)
         y = np.where(shared < self.size[b], self.data[self.start[b] + shared].astype(np.int64), -1)
-        return (x < y) | ((x == y) & (a < b))
+        result[alike] = (x < y) | ((x == y) & (a < b))
+        return result
 
     def _merge_sort(self) -> np.ndarray:
         count = len(self.start)
-        order, place, width = np.arange(count), np.arange(count), 1
+        order, width = np.arange(count), 1
         while width < count:
-            own = place // width * width                    # first place of each element's block
-            other = np.where(own // width % 2, own - width, own + width)
-            low, high = np.minimum(other, count), np.minimum(other + width, count)
-            first = low.copy()
+            # Each element of a left block looks for its place in the right one, whose elements take the places left over.
+            place = np.flatnonzero(np.arange(count) // width % 2 == 0)
+            low = np.minimum(place // width * width + width, count)
+            first, high = low.copy(), np.minimum(low + width, count)
             open_ = np.flatnonzero(low < high)
             while len(open_):
                 middle = (low[open_] + high[open_]) // 2
-                after = self.before(order[middle], order[open_])
+                after = self.before(order[middle], order[place[open_]])
                 low[open_[after]] = middle[after] + 1
                 high[open_[~after]] = middle[~after]
                 open_ = open_[low[open_] < high[open_]]
+            taken = np.zeros(count, bool)
+            taken[place + low - first] = True
             merged = np.empty_like(order)
-            merged[np.minimum(own, other) + place - own + low - first] = order
+            merged[place + low - first] = order[place]
+            merged[~taken] = order[np.arange(count) // width % 2 == 1]
             order, width = merged, 2 * width
         return order
 
@@ -83,9 +104,9 @@ class Suffixes:
     def _verified(self, order: np.ndarray, claimed: np.ndarray) -> bool:
         """Whether neighbours share just the bytes that they should, and stand in order."""
         a, b, claimed = order[:-1], order[1:], claimed[1:]
-        for at in range(self.longest):
-            x, y = self.data[self.start[a] + at], self.data[self.start[b] + at]
-            if np.any((at < claimed) & (x != y)) or np.any(
-                    (at == claimed) & (at < np.minimum(self.size[a], self.size[b])) & (x >= y)):
+        for at in range(0, self.longest, 8):
+            differing = self.eight[self.start[a] + at] ^ self.eight[self.start[b] + at]
+            if np.any(differing & _leading(claimed - at)):
                 return False
-        return True
+        more = claimed < np.minimum(self.size[a], self.size[b])
+        return bool(np.all(self.data[(self.start[a] + claimed)[more]] < self.data[(self.start[b] + claimed)[more]]))
