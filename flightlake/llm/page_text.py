@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from flightlake.llm.storage import stored
 
 LEAST_IMPORTANCE = 0.05   # 0: on all pages of the site, 1: on one page only
-LEAST_PAGES = 10          # a smaller site can't tell template from content
+LEAST_PAGES = 3           # what two pages share can as well be a story told twice
+LEAST_MAIN = 0.5          # share of a declared main part that no template can take
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -156,18 +157,27 @@ def blocks(page: str) -> list[Block]:
 
 
 def main_text(page: str, template: set[int]) -> str:
-    """Blocks that the site's template doesn't hold; of a declared main part, if there is one."""
-    kept = [b for b in blocks(page) if not template or b.node not in template and b.content not in template]
-    main = [b for b in kept if b.main]
-    return "\n".join(b.text for b in main or kept)
+    """Blocks that the site's template doesn't hold; of a declared main part, if there is one.
+
+    A template that would take most of a declared main part is none: the site
+    shows one story on many pages. That part then stays whole.
+    """
+    found = blocks(page)
+    main = [b for b in found if b.main]
+    kept = [b for b in main or found if b.node not in template and b.content not in template]
+    if sum(len(b.text) for b in kept) < LEAST_MAIN * sum(len(b.text) for b in main):
+        kept = main
+    return "\n".join(b.text for b in kept)
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """Per host, the style nodes and texts of low importance. ``pages`` has host and html.
+    """Per host, the style nodes and texts of low importance. ``pages`` has host, url and html.
 
-    A text on k of a site's n pages has the importance log(n / k) / log(n). Rows
-    with the same html are one page, however often it was fetched. A
-    style node has that of the texts at it on average, which is their entropy.
+    A text on k of a site's n pages has the importance log(n / k) / log(n). A URL
+    counts once, however often and with whatever changes it was fetched, and so do
+    URLs with the same texts. A style node has the importance of the texts at it
+    on average, which is their entropy. A site of fewer than ``LEAST_PAGES`` such
+    pages has no template.
     Only what nearly every page repeats is listed, so the list of a site is about
     as long as one page's.
     """
@@ -176,14 +186,14 @@ def site_templates(pages: DataFrame) -> DataFrame:
         kind = pa.list_(pa.struct([("node", pa.int64()), ("content", pa.int64())]))
         for batch in batches:
             yield pa.array([[{"node": node, "content": content} for node, content in
-                             {(b.node, b.content) for b in blocks(page.as_py() or "")}] for page in batch], kind)
-
-    known = pages.filter("host IS NOT NULL").withColumn("page", F.md5("html"))
-    sites = (known.select("host", "page").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-             .filter(F.col("pages") >= LEAST_PAGES))
-    counts = (known.select("host", "page", style_nodes("html").alias("found"))
-              .groupBy("host", "page").agg(F.first("found").alias("found"))
-              .select("host", F.explode("found").alias("at"))
+                             sorted({(b.node, b.content) for b in blocks(page.as_py() or "")})] for page in batch], kind)
+
+    fetched = (pages.filter("host IS NOT NULL").select("host", "url", style_nodes("html").alias("found"))
+               .withColumn("page", F.xxhash64("found")))
+    versions = fetched.groupBy("host", "url").agg(F.min_by("found", "page").alias("found"), F.min("page").alias("page"))
+    different = stored(versions.groupBy("host", "page").agg(F.first("found").alias("found")), "site-pages")
+    sites = different.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).filter(F.col("pages") >= LEAST_PAGES)
+    counts = (different.select("host", F.explode("found").alias("at"))
               .groupBy("host", "at.node", "at.content").agg(F.count(F.lit(1)).alias("on")))
     importance = F.log(F.col("pages") / F.col("on")) / F.log("pages")
     weighed = counts.join(sites, "host").withColumn("importance", importance)
@@ -213,7 +223,7 @@ def page_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
 
     # Stored first, so that the join knows its size: small templates go to the pages, and pages of
     # a very large site are never gathered in one task.
-    templates = stored(site_templates(source.select("host", "html")), "site-templates")
+    templates = stored(site_templates(source.select("host", "url", "html")), "site-templates")
     return (source.join(templates, "host", "left")
             .select("id", "url", extract("html", "template").alias("text"))
             .select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text",

@@ -1,5 +1,7 @@
 """Main text of made-up web pages."""
 
+import math
+
 import pytest
 
 from flightlake.llm import page_text
@@ -57,3 +59,31 @@ def test_copies_of_one_page_are_no_template(spark):
     got = {r["page_id"]: r["text"] for r in page_text.page_texts(pages).collect()}
     assert got == {i: "The only story" if i < 100 else "Often fetched" if i < 400 else f"Story {i - 400}" for i in got}
     assert len(got) == len(rows)
+
+
+def test_a_page_fetched_with_small_changes_is_one_page(spark):
+    # Made-up: each fetch of a page differs in a comment, a visitor count or its address.
+    rows = [(i, "https://one.example/", f"<!-- {i} --><p>The only story</p>") for i in range(12)]
+    rows += [(100 + i, "https://count.example/", f"<p>The only story</p><div>{i} visitors</div>") for i in range(12)]
+    rows += [(200 + i, f"https://tagged.example/?from={i}", f"<!-- {i} --><p>The only story</p>") for i in range(12)]
+    rows += [(300 + i, f"https://declared.example/{i}", f"<p>Hello {i}</p><article><p>The only story</p></article>") for i in range(12)]
+    got = {r["page_id"]: r["text"] for r in
+           page_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"The only story\n{i - 100} visitors" if 100 <= i < 200 else "The only story" for i, _, _ in rows}
+
+
+@pytest.mark.parametrize("size", [3, 9, 40])
+def test_importance_decides_where_names_say_nothing(spark, size):
+    # Made-up sites; no class name tells furniture from content. Checked against importance worked out page by page.
+    shown = [[("a1", "Welcome to our site"), ("b7", f"Story {i} of the town"), ("c3", "Read on"), ("b7", "All about it" if i % 2 else f"No {i}"),
+              ("d9", f"Note {i % 2}")] for i in range(size)]
+    pages = ["".join(f"<div class={c}>{t}</div>" for c, t in page) for page in shown]
+    rows = [(i, f"https://site.example/{i}", page) for i, page in enumerate(pages)]
+    got = {r["page_id"]: r["text"] for r in
+           page_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+
+    def importance(block):
+        return math.log(size / sum(block in page for page in shown)) / math.log(size)
+
+    assert got == {i: "\n".join(t for c, t in page if importance((c, t)) >= page_text.LEAST_IMPORTANCE) for i, page in enumerate(shown)}
+    assert not any("Welcome" in text or "Read on" in text for text in got.values())
