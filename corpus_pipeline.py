@@ -61,8 +61,8 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The place of every document in a training sequence, lengths in bytes."""
-    return packing.pack(docs.select("doc_id", F.octet_length("text").alias("length")))
+    """Training sequences of bytes that hold all documents, with the boundaries between them."""
+    return packing.pack(docs)
 
 
 STAGES = [

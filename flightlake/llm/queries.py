@@ -69,9 +69,8 @@ def chat_perspectives(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """Documents packed into training sequences; lengths in bytes, as a byte-level model reads them."""
-    docs = table(spark, root, "documents")
-    return packing.pack(docs.select("doc_id", F.octet_length("text").alias("length")))
+    """Documents packed into training sequences of bytes, as a byte-level model reads them."""
+    return packing.pack(table(spark, root, "documents"))
 
 
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -40,8 +40,11 @@ def test_every_stage_decides(spark, root):
     assert set(good) - set(exact) == {1, 225} and exact.count(5) == 1
     assert set(exact) - set(near) == {227}
     assert set(near) - set(clean) == {229}
-    packed = corpus_pipeline.run(spark, root)
-    assert {r["doc_id"] for r in packed.collect()} == {*clean, None}
+    texts = {r["doc_id"]: r["text"] or "" for r in docs.filter("doc_id IS NOT NULL").collect()}
+    packed = [(i, r["content"][sum(r["lengths"][:n]):sum(r["lengths"][:n + 1])].decode())
+              for r in corpus_pipeline.run(spark, root).collect() for n, i in enumerate(r["doc_ids"])]
+    assert sorted(p for p in packed if p[0] is not None) == sorted(texts.items())
+    assert {i for i, _ in packed} == {*clean, None}
 
 
 def test_empty_tables(spark, root, tmp_path):

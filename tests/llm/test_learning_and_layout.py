@@ -93,19 +93,25 @@ def test_best_fit_never_overfills(lengths):
         assert sorted(place[bins == b]) == list(range((bins == b).sum()))
 
 
-def test_packing_places_every_piece(spark):
-    rows = [(1, 100), (2, 30), (3, None), (4, 0), (5, 64), (5, 64), (None, 7)]
-    docs = spark.createDataFrame(rows, "doc_id long, length int").selectExpr("*", "1 AS id", "2 AS shard", "3 AS total")
+def test_sequences_hold_every_text(spark, monkeypatch):
+    # Made-up texts: long ones, letters of several bytes, empty, repeated, and with ids that floats can't tell apart.
+    monkeypatch.setattr(packing, "SHARD_BYTES", 300)
+    big = 2 ** 60 + 1
+    rows = [(1, "abcdefghij" * 20), (2, "é漢" * 9), (3, None), (4, ""), (5, "x" * 64), (5, "x" * 64), (None, "no id"),
+            (big, "one"), (big + 1, "two"), *[(7, f"{n} of many") for n in range(40)]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS id", "2 AS shard", "3 AS content")
     got = packing.pack(docs, capacities=(16, 64)).collect()
-    total = {}
+    pieces = []
     for r in got:
-        total[r["doc_id"]] = total.get(r["doc_id"], 0) + r["length"]
-    assert total == {1: 100, 2: 30, 3: 0, 4: 0, 5: 128, None: 7}
-    used = {}
-    for r in got:
-        if r["bin"] is not None:
-            used.setdefault((r["shard"], r["bin"], r["capacity"]), []).append(r["length"])
-    assert all(sum(v) <= key[2] for key, v in used.items())
+        assert len(r["content"]) == sum(r["lengths"]) and len(r["doc_ids"]) == len(r["starts"]) == len(r["lengths"])
+        assert r["capacity"] == (next(c for c in (16, 64) if c >= len(r["content"])) if r["content"] else None)
+        ends = np.cumsum(r["lengths"]).tolist()
+        pieces += [(i, start, bytes(r["content"][end - size:end]))
+                   for i, start, size, end in zip(r["doc_ids"], r["starts"], r["lengths"], ends, strict=True)]
+    whole = [(i, (text or "").encode()) for i, text in rows]
+    expected = [(i, at, text[at:at + 64]) for i, text in whole for at in range(0, max(len(text), 1), 64)]
+    assert sorted(pieces, key=repr) == sorted(expected, key=repr)
+    assert len({r["shard"] for r in got if r["content"]}) > 2
     assert packing.pack(docs.limit(0)).count() == 0
 
 
