@@ -25,17 +25,16 @@ PREFIX, SUFFIX, MIDDLE = b"<P>", b"<S>", b"<M>"
 MARKER = len(PREFIX)
 FORMS = {"psm": (PREFIX, SUFFIX, MIDDLE), "spm": (SUFFIX, PREFIX, MIDDLE)}
 ORDER = {"psm": (0, 2, 1), "spm": (2, 0, 1)}     # prefix, middle, suffix as 0, 1, 2
-RUN_BYTES = 1 << 20    # places worked out at once
-SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+RUN_BYTES = 1 << 15    # places worked out at once; they stay in the processor's cache
 RESULT = "n long, form string, prefix_chars long, middle_chars long, output string"
 
 
-def token_ends(text: np.ndarray) -> np.ndarray:
-    """Where each token ends: white space with the word after it, or what space is left at the end."""
-    if not len(text):
-        return np.zeros(0, np.int64)
-    space = SPACE[text]
-    return np.flatnonzero(np.append(~space[:-1] & space[1:], True)) + 1
+def token_ends(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where each token of texts that end at ``ends`` ends: white space with the word after it, or what space is left."""
+    space = (data == ord(" ")) | (data - np.uint8(ord("\t")) < 5)
+    last = np.append(~space[:-1] & space[1:], True)[:len(data)]
+    last[ends[ends > 0] - 1] = True
+    return np.flatnonzero(last) + 1
 
 
 def displaced(data: np.ndarray, start: np.ndarray, shift: np.ndarray, out: np.ndarray, gather: bool = False) -> None:
@@ -46,16 +45,15 @@ def displaced(data: np.ndarray, start: np.ndarray, shift: np.ndarray, out: np.nd
     """
     steps = np.diff(shift, prepend=0)
     size = len(out if gather else data)
-    moved = 0
+    place = -1
     for first in range(0, size, RUN_BYTES):
         last = min(size, first + RUN_BYTES)
         a, b = np.searchsorted(start, (first, last))
-        difference = np.zeros(last - first, np.int64)
-        np.add.at(difference, start[a:b] - first, steps[a:b])
-        difference[0] += moved
-        places = np.cumsum(difference)
-        moved = places[-1]
-        places += np.arange(first, last)
+        places = np.ones(last - first, np.int64)
+        places[0] += place
+        places[start[a:b] - first] += steps[a:b]
+        np.cumsum(places, out=places)
+        place = places[-1]
         if gather:
             out[first:last] = data[places]
         else:
@@ -74,19 +72,21 @@ def infilled(texts: list[bytes], cuts: list[tuple[int, int]], forms: list[str])
     """
     data = np.frombuffer(b"".join(texts), np.uint8)
     found, begins, shifts, ends, markers = [], [], [], [], []
-    at = to = 0
-    for text, cut, form in zip(texts, cuts, forms, strict=True):
-        tokens = np.append(0, token_ends(data[at:at + len(text)]))
-        if not text or any(marker in text for marker in (PREFIX, SUFFIX, MIDDLE)):
+    text_ends = np.cumsum([len(text) for text in texts], dtype=np.int64)
+    tokens = token_ends(data, text_ends)
+    token = at = to = 0
+    for text, cut, form, after in zip(texts, cuts, forms, np.searchsorted(tokens, text_ends, "right").tolist(), strict=True):
+        n = after - token
+        if not text or form != "plain" and any(marker in text for marker in (PREFIX, SUFFIX, MIDDLE)):
             form = "plain"
         if form == "plain":
             parts, order = [(at, at + len(text))], [0]
-            found.append((len(tokens) - 1, form, None, None))
+            found.append((n, form, None, None))
         else:
-            first, second = sorted(c % len(tokens) for c in cut)
-            edges = [at, at + int(tokens[first]), at + int(tokens[second]), at + len(text)]
+            places = sorted(c % (n + 1) for c in cut)
+            edges = [at, *(int(tokens[token + c - 1]) if c else at for c in places), at + len(text)]
             parts, order = list(zip(edges, edges[1:], strict=False)), ORDER[form]
-            found.append((len(tokens) - 1, form, *(characters(data[a:b]) for a, b in parts[:2])))
+            found.append((n, form, *(characters(data[a:b]) for a, b in parts[:2])))
         moved = {}
         for marker, part in zip(FORMS.get(form, [b""]), order, strict=True):
             if marker:
@@ -99,6 +99,7 @@ def infilled(texts: list[bytes], cuts: list[tuple[int, int]], forms: list[str])
                 begins.append(a)
                 shifts.append(moved[part])
         at += len(text)
+        token = after
         ends.append(to)
     out = np.zeros(to, np.uint8)
     displaced(data, np.array(begins, np.int64), np.array(shifts, np.int64), out)
@@ -151,15 +152,12 @@ def fill_in_middle(docs: DataFrame, seed: int = 42, percent: int = 50, suffix_fi
         for texts, one, other, forms in batches:
             cuts = list(zip(one.to_pylist(), other.to_pylist(), strict=True))
             forms = forms.to_pylist()
-            rows, outputs = [], []
-            for at, part in slices(texts):
-                found, out = infilled(part, cuts[at.start:at.stop], forms[at.start:at.stop])
-                rows += found
-                outputs += out
-            columns = [pa.array([row[i] for row in rows], kind)
-                       for i, kind in enumerate((pa.int64(), pa.string(), pa.int64(), pa.int64()))]
-            yield pa.StructArray.from_arrays([*columns, pa.array(outputs, pa.binary()).cast(pa.string())],
-                                             ["n", "form", "prefix_chars", "middle_chars", "output"])
+            for at, part in slices(texts):     # each goes back at once, so that few texts are in memory
+                rows, outputs = infilled(part, cuts[at.start:at.stop], forms[at.start:at.stop])
+                columns = [pa.array([row[i] for row in rows], kind)
+                           for i, kind in enumerate((pa.int64(), pa.string(), pa.int64(), pa.int64()))]
+                yield pa.StructArray.from_arrays([*columns, pa.array(outputs, pa.binary()).cast(pa.string())],
+                                                 ["n", "form", "prefix_chars", "middle_chars", "output"])
 
     return (docs.select(F.col(id_col), fill(F.col(text_col), draws[0], draws[1], form).alias("filled"))
             .select(id_col, "filled.*"))
@@ -171,7 +169,7 @@ def original_text(output: str = "output", form: str = "form"):
     def rebuild(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for outputs, forms in batches:
             forms = forms.to_pylist()
-            texts = [text for at, part in slices(outputs) for text in rebuilt(part, forms[at.start:at.stop])]
-            yield pa.array(texts, pa.binary()).cast(pa.string())
+            for at, part in slices(outputs):
+                yield pa.array(rebuilt(part, forms[at.start:at.stop]), pa.binary()).cast(pa.string())
 
     return rebuild(F.col(output), F.col(form))

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import tracemalloc
 
 import pytest
 
@@ -34,3 +35,14 @@ def test_forms_and_way_back(spark, monkeypatch, run):
     assert sorted(map(tuple, got), key=repr) == sorted(((i, *plain(i, t), t or "") for i, t in rows), key=repr)
     assert {r["form"] for r in got} == {"plain", "psm", "spm"}
     assert infilling.fill_in_middle(docs.limit(0)).count() == 0
+
+
+def test_moving_bytes_takes_little_memory():
+    text = b"some words " * 100_000
+    tracemalloc.start()
+    (_, form, *_), = (found := infilling.infilled([text], [(30_000, 90_000)], ["psm"]))[0]
+    restored = infilling.rebuilt(found[1], [form])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert restored == [text]
+    assert peak < 10 * len(text)
