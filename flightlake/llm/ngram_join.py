@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlake.llm.set_links import linked_sets, shared_keys
-from flightlake.llm.storage import packed, stored, unpacked
-from flightlake.llm.words import SPACED_BYTES, Words, mix, word_slices
+from flightlake.llm.storage import among, compressed, stored, unpacked
+from flightlake.llm.words import SPACED_BYTES, Words, mix, slices, split_words, word_slices
 
 SHINGLE = 4
 SIMILARITY = 0.85
@@ -118,17 +118,26 @@ def keyed_sets(docs: DataFrame, share: Fraction) -> DataFrame:
 
 
 def packed_sets(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs`` (id, packed text) the hashes of its shingles."""
+    """Per row of ``docs`` (text): the digest of its set, as id, its number of shingles, and the text compressed.
+
+    A compressed text takes a fraction of the bytes of its shingles' hashes.
+    """
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", 3)
         for batch in batches:
-            texts = pa.array([unpacked(text.as_py()) for text in batch.column("text")], pa.binary())
-            for words in word_slices(texts, SPACED_BYTES):
-                sets = token_sets(words)
-                yield pa.RecordBatch.from_arrays([pa.array([_digest(s) for s in sets], pa.int64()),
-                                                  pa.array([len(s) for s in sets], pa.int64()), _lists(sets)],
-                                                 ["id", "total", "tokens"])
+            for rows, texts in slices(batch.column("text")):
+                sets = token_sets(split_words(rows, texts, SPACED_BYTES))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([_digest(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                     pa.array([compressed(text, codec) for text in texts], pa.binary())], ["id", "total", "tokens"])
+
+    return docs.select("text").mapInArrow(describe, "id long, total long, tokens binary")
+
 
-    return docs.select("text").mapInArrow(describe, "id long, total long, tokens array<long>")
+def read_tokens(texts: pa.ChunkedArray) -> pa.Array:
+    """The hashes of the shingles of each compressed text."""
+    whole = pa.array([unpacked(text.as_py()) for text in texts], pa.binary())
+    return _lists([tokens for words in word_slices(whole, SPACED_BYTES) for tokens in token_sets(words)])
 
 
 def linked_texts(docs: DataFrame, similarity: float = SIMILARITY,
@@ -149,8 +158,9 @@ def linked_texts(docs: DataFrame, similarity: float = SIMILARITY,
     distinct = stored(found.filter("digest IS NOT NULL").groupBy("digest").agg(F.min("id").alias("id")), "distinct-sets")
     shared = stored(shared_keys(keyed_sets(source.filter("id IS NOT NULL"), share)), "shared-keys")
     involved = distinct.join(shared.select(F.col("id").alias("digest")).distinct(), "digest").select("id")
-    sets = stored(packed_sets(packed(source).join(involved, "id")).dropDuplicates(["id"]), "shingle-sets")
-    least = linked_sets(shared, sets, similarity).select(F.col("id").alias("digest"), "least")
+    involved = stored(involved, "involved-texts")
+    sets = packed_sets(among(source, involved)).join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    least = linked_sets(shared, stored(sets, "shingle-sets"), similarity, read_tokens=read_tokens).select(F.col("id").alias("digest"), "least")
     classes = distinct.join(least, "digest", "left").withColumn("class", F.coalesce("least", "digest"))
     components = classes.select("digest", "class").join(
         classes.groupBy("class").agg(F.min("id").alias("component_id")), "class").drop("class")

@@ -19,10 +19,12 @@ original costs as much as its size.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,19 +33,64 @@ from flightlake.llm.storage import stored
 BLOCK_SETS = 1024         # compared at once with as many others
 BLOCK_TOKENS = 1 << 19    # in all of them together, unless a single set has more
 COLUMNS = 1024            # tokens in one step of the product; keeps its sums exact
+BUCKET_BITS = 10          # of a key; those with the same first bits are counted together
+KEYS_AT_ONCE = 1 << 20    # packed for the shuffle together
+
+
+def dealt_keys(keyed: DataFrame) -> DataFrame:
+    """All keys with the id of their set, packed: per bucket of keys, arrays of what many rows have in it."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+
+        def packed() -> pa.RecordBatch:
+            keys, ids = (np.concatenate(column) for column in zip(*waiting, strict=True))
+            order = np.argsort(keys)
+            keys, ids = keys[order], ids[order]
+            bucket = (keys >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
+            first = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
+            short = (keys >> np.uint64(32 - BUCKET_BITS)).astype(np.uint32)     # the bits after those of the bucket
+            spans = list(zip(first.tolist(), [*first[1:].tolist(), len(keys)], strict=True))
+            return pa.RecordBatch.from_arrays(
+                [pa.array(bucket[first]), *(pa.array([column[a:b].tobytes() for a, b in spans], pa.binary())
+                                            for column in (short, ids))], ["bucket", "keys", "ids"])
+
+        for batch in batches:
+            lists = batch.column("keys")
+            keys = lists.flatten().to_numpy().view(np.uint64)
+            if len(keys):
+                times = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+                waiting.append((keys, np.repeat(pc.fill_null(batch.column("id"), 0).to_numpy(zero_copy_only=False), times)))
+                size += len(keys)
+            if size >= KEYS_AT_ONCE:
+                yield packed()
+                waiting, size = [], 0
+        if waiting:
+            yield packed()
+
+    return keyed.select("id", "keys").mapInArrow(deal, "bucket int, keys binary, ids binary")
 
 
 def shared_keys(keyed: DataFrame) -> DataFrame:
     """The keys that several sets have: key, id of each of them, and ``members``, the rows with that key.
 
-    ``keyed`` has an id and ``keys``. Rows with the same id are copies of one set.
+    ``keyed`` has an id and ``keys``, all of them long. Rows with the same id are copies
+    of one set. Most keys occur once. So they are shuffled only once, packed, and in 42
+    of their bits: two that are equal in those make sets meet that need not be linked.
     """
-    rows = keyed.select("id", F.explode("keys").alias("key"))
-    # Most keys occur once. To find those, a key and its number are all that is shuffled.
-    repeated = rows.groupBy("key").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
-    met = stored(rows.join(repeated, "key").groupBy("key", "id").agg(F.first("members").alias("members")), "repeated-keys")
-    several = met.groupBy("key").agg(F.count(F.lit(1)).alias("sets")).filter("sets > 1")
-    return met.join(several, "key", "left_semi")
+    def meet(rows: pa.Table) -> pa.Table:
+        keys = np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint32)
+        ids = np.frombuffer(b"".join(rows["ids"].to_pylist()), np.int64)
+        order = np.lexsort((ids, keys))
+        keys, ids = keys[order], ids[order]
+        new_key = np.append(True, keys[1:] != keys[:-1])
+        new_set = new_key | np.append(True, ids[1:] != ids[:-1])
+        key = np.cumsum(new_key) - 1
+        members, sets = np.bincount(key), np.bincount(key[new_set])
+        kept = new_set & (sets[key] > 1)
+        bucket = rows["bucket"][0].as_py() << 32
+        return pa.table({"key": keys[kept].astype(np.int64) + bucket, "id": ids[kept], "members": members[key[kept]]})
+
+    return dealt_keys(keyed).groupBy("bucket").applyInArrow(meet, "key long, id long, members long")
 
 
 def nearest_leaders(shared: DataFrame) -> DataFrame:
@@ -116,14 +163,15 @@ def joined_classes(linked: np.ndarray, of_row: np.ndarray, of_column: np.ndarray
             return np.unique(found[found[:, 0] != found[:, 1]], axis=0)
 
 
-def linked_classes(visits: DataFrame, members: DataFrame, sets: DataFrame, share: Fraction, weight_mask: int) -> DataFrame:
+def linked_classes(visits: DataFrame, members: DataFrame, sets: DataFrame, share: Fraction, weight_mask: int,
+                   read_tokens: Callable[[pa.ChunkedArray], pa.Array] | None = None) -> DataFrame:
     """Links (a, b) between the classes of visitors and of the members of the groups they visit.
 
     ``visits`` and ``members`` have id, class and group. Large groups are split
     into blocks, and the visitors of a group into as many as needed.
     """
     kind = sets.schema["id"].dataType.simpleString()
-    sizes = sets.select("id", F.size("tokens").alias("size"))
+    sizes = sets.select("id", (F.col("total") if read_tokens else F.size("tokens")).alias("size"))
 
     def blocks(of: DataFrame, name: str) -> DataFrame:
         return of.join(sizes, "id").groupBy("group").agg(F.greatest(
@@ -143,6 +191,9 @@ def linked_classes(visits: DataFrame, members: DataFrame, sets: DataFrame, share
         found = np.zeros((0, 2), np.int64)
         classes = pa.concat_arrays([*visitors["class"].chunks, *inside["class"].chunks]).dictionary_encode()
         if len(visitors) and len(inside):
+            if read_tokens:
+                at = visitors.schema.get_field_index("tokens")
+                visitors, inside = (side.set_column(at, "tokens", read_tokens(side["tokens"])) for side in (visitors, inside))
             rows, common = common_weights(visitors, inside, share, weight_mask)
             union = visitors["total"].to_numpy()[rows][:, None] + inside["total"].to_numpy() - common
             codes = classes.indices.to_numpy().astype(np.int64)
@@ -172,18 +223,20 @@ def group_visits(shared: DataFrame, nodes: DataFrame) -> DataFrame:
             .select("id", "class", F.col("other").alias("group")).distinct())
 
 
-def linked_sets(shared: DataFrame, sets: DataFrame, similarity: float, weight_mask: int = 0) -> DataFrame:
+def linked_sets(shared: DataFrame, sets: DataFrame, similarity: float, weight_mask: int = 0,
+                read_tokens: Callable[[pa.ChunkedArray], pa.Array] | None = None) -> DataFrame:
     """Smallest id that a chain of links joins with each id; ids that are smallest themselves are left out.
 
     ``shared`` is what ``shared_keys`` gives. ``sets`` has the id, the ``total``
     weight and the ``tokens`` of each set in it. The bits of ``weight_mask`` in a
-    token are its weight; without any, each token weighs 1.
+    token are its weight; without any, each token weighs 1. Such ``tokens`` can also
+    be something shorter, from which ``read_tokens`` makes them where they are compared.
     """
     share = Fraction(similarity).limit_denominator(1000)
     leading = stored(nearest_leaders(shared), "nearest-leaders")
     visits = leading.select("id", F.col("id").alias("class"), F.col("leader").alias("group"))
     leaders = leading.select(*(F.col("leader").alias(name) for name in ("id", "class", "group"))).distinct()
-    least = connected(linked_classes(visits, leaders, sets, share, weight_mask))
+    least = connected(linked_classes(visits, leaders, sets, share, weight_mask, read_tokens))
 
     of_leader = least.select(F.col("id").alias("leader"), F.col("least").alias("of_leader"))
     nodes = stored(shared.select("id").distinct().join(leading, "id", "left").join(least, "id", "left")
@@ -191,7 +244,7 @@ def linked_sets(shared: DataFrame, sets: DataFrame, similarity: float, weight_ma
                    .select("id", F.coalesce("least", "id").alias("class"),
                            F.coalesce("of_leader", "leader", "least", "id").alias("group")), "groups")
     visits = stored(group_visits(shared, nodes), "group-visits")
-    found = stored(linked_classes(visits, nodes, sets, share, weight_mask), "group-links")
+    found = stored(linked_classes(visits, nodes, sets, share, weight_mask, read_tokens), "group-links")
     if found.isEmpty():
         return least
     return connected(found.unionByName(least.select(F.col("least").alias("a"), F.col("id").alias("b"))))

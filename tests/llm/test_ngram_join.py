@@ -63,6 +63,22 @@ def test_small_blocks_find_the_same_links(spark, monkeypatch):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got.collect()} == components(texts)
 
 
+def test_shared_keys_take_one_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(set_links, "KEYS_AT_ONCE", 50)
+    rng = np.random.default_rng(19)
+    pool = rng.integers(-1 << 63, 1 << 63, 300)
+    rows = [(int(i), [int(k) for k in rng.choice(pool, 5, replace=False)]) for i in rng.integers(0, 60, 90)] + [(99, []), (98, None)]
+    found = set_links.shared_keys(spark.createDataFrame(rows, "id long, keys array<long>").repartition(3).cache())
+    assert found._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+    assert found._jdf.queryExecution().executedPlan().toString().split("InMemoryTableScan")[0].count("Exchange") == 1
+    met = {key: [i for i, keys in rows if key in (keys or [])] for key in pool.tolist()}
+    got = {}
+    for row in found.collect():
+        got.setdefault(row["key"], []).append((row["id"], row["members"]))
+    assert sorted(sorted(ids) for ids in got.values()) == sorted(
+        [(i, len(ids)) for i in sorted(set(ids))] for ids in met.values() if len(set(ids)) > 1)
+
+
 def test_repeated_rows_and_missing_ids(spark):
     text = "a few words that are the same in every one of these rows"
     rows = [(5, text), (5, text), (None, text), (None, "alone in here"), (9, text + " " + text), (2, None)]
