@@ -13,9 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightlake.session import shuffle_partitions
+
 # Bytes of files a listing may be read from and still be broadcast. In memory
 # that is a few hundred megabytes at most.
 BROADCAST_MAX_BYTES = 32 << 20
+# Bytes of source files for one task of costly work on their rows.
+PARTITION_BYTES = 8 << 20
+# Spark gives sources of unknown size more than this.
+UNKNOWN_BYTES = 1 << 60
 
 
 def source_bytes(df: DataFrame) -> int:
@@ -24,6 +30,12 @@ def source_bytes(df: DataFrame) -> int:
     return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
 
 
+def sized_partitions(df: DataFrame, each: int = PARTITION_BYTES) -> int:
+    """Partitions for costly work on all of ``df``: no fewer than the session's, and more for larger sources."""
+    size = source_bytes(df)
+    return max(shuffle_partitions(df.sparkSession), -(-size // each) if size < UNKNOWN_BYTES else 1)
+
+
 def broadcast_checked(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """``df`` with a broadcast hint if its sources hold at most ``max_bytes``."""
     return F.broadcast(df) if source_bytes(df) <= max_bytes else df

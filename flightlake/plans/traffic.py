@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from flightlake import sql
 from flightlake.functions import clock
 from flightlake.operators.cleaning import clean_flights
-from flightlake.operators.joins import broadcast_checked
+from flightlake.operators.joins import broadcast_checked, sized_partitions
 from flightlake.session import shuffle_partitions
 
 HOUR_MICROS = 3_600_000_000
@@ -178,7 +178,8 @@ def traffic_density_tiles(flights: DataFrame, deepest: int = DEEPEST_ZOOM) -> Da
     """Positions and distinct flights in each Web Mercator tile, at every zoom from 0 to ``deepest``.
 
     Positions are first counted per flight and tile of the deepest zoom. A tile's
-    number halves with each zoom, so those few rows give all other zooms.
+    number halves with each zoom, so those few rows give all other zooms. All rows of a
+    flight stay in one task, and there are more tasks for more flights.
     """
     tiles = 1 << deepest
 
@@ -186,7 +187,8 @@ def traffic_density_tiles(flights: DataFrame, deepest: int = DEEPEST_ZOOM) -> Da
         return F.greatest(F.lit(0), F.least(F.lit(tiles - 1), F.floor(share * tiles))).cast("int")
 
     seen = (flights.filter("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
-            .select("flight_id", "snapshot_ts", "latitude", "longitude").distinct())
+            .select("flight_id", "snapshot_ts", "latitude", "longitude")
+            .repartition(sized_partitions(flights), "flight_id").distinct())
     south = (1 - F.asinh(F.tan(F.radians("latitude"))) / F.pi()) / 2
     deep = (seen.select("flight_id", tile((F.col("longitude") + 180) / 360).alias("x"), tile(south).alias("y"))
             .groupBy("flight_id", "x", "y").agg(F.count(F.lit(1)).alias("positions")))

@@ -12,6 +12,7 @@ from flightlake import jobs, schemas
 from flightlake.functions.geo import haversine_km, parse_longitude
 from flightlake.operators import spelling
 from flightlake.operators.cleaning import clean_flights
+from flightlake.operators.joins import sized_partitions, source_bytes
 from flightlake.plans import journeys, tracks, traffic
 from flightlake.session import scratch_path
 from flightlake.sources.tables import read_table
@@ -70,6 +71,15 @@ def test_fewest_positions_are_those_of_an_exhaustive_search():
         assert tracks.fewest_positions(seconds, lat, lon, 10.0) == best
 
 
+def test_tiles_keep_each_flight_in_one_task(spark, sf001):
+    flights = read_table(spark, sf001, "flights")
+    plan = traffic.traffic_density_tiles(flights)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 2
+    size = source_bytes(flights)
+    assert sized_partitions(flights, size // 100) >= 100
+    assert sized_partitions(spark.createDataFrame([(1,)], "a int"), 1) < 10_000     # of unknown size
+
+
 def test_tracks_keep_rows_unchanged(spark, sf001):
     found = jobs.simplified_tracks(spark, sf001)
     rows = read_table(spark, sf001, "flights").filter("latitude IS NOT NULL AND longitude IS NOT NULL")
