@@ -71,6 +71,16 @@ def test_fewest_positions_are_those_of_an_exhaustive_search():
         assert tracks.fewest_positions(seconds, lat, lon, 10.0) == best
 
 
+def test_many_tracks_at_once_give_what_each_gives(monkeypatch):
+    monkeypatch.setattr(tracks, "CELLS", 500)
+    rng = np.random.default_rng(4)
+    for size in (1, 2, 7, 12):
+        seconds = np.cumsum(rng.integers(600, 1800, (40, size)), 1).astype(float)
+        lat, lon = (np.cumsum(rng.normal(0.1, 0.05, (40, size)), 1) for _ in range(2))
+        each = [tracks.fewest_positions(*track, 10.0) for track in zip(seconds, lat, lon, strict=True)]
+        assert tracks.fewest_of_each(seconds, lat, lon, 10.0) == each
+
+
 def test_tiles_keep_each_flight_in_one_task(spark, sf001):
     flights = read_table(spark, sf001, "flights")
     plan = traffic.traffic_density_tiles(flights)._jdf.queryExecution().executedPlan().toString()
