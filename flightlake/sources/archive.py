@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from flightlake import schemas
 from flightlake.functions import clock
+from flightlake.operators.joins import sized_partitions, source_bytes
 from flightlake.sources import fs
 
 DATE, HOUR = schemas.PARTITION_COLUMNS
@@ -31,6 +32,8 @@ STREAM_LOG = "_spark_metadata"
 ATTEMPT = "attempt"
 # Rewritten versions of an archive, in a folder inside it that plain readers skip.
 VERSIONS, VERSION = "_versions", "version"
+# About the size of the files that a compaction writes, for an hour with more rows than that.
+FILE_BYTES = 16 << 20
 
 
 def stamp(df: DataFrame) -> DataFrame:
@@ -91,6 +94,17 @@ def compacted(spark: SparkSession, out: str) -> str | None:
     return None
 
 
+def distinct_by_hour(archive: DataFrame, hours: int) -> DataFrame:
+    """Each distinct row once, every hour in as few tasks as its size allows, after a single shuffle.
+
+    Copies of a row lie in the same hour and get the same number within it. So the
+    shuffle that gathers an hour for its files also brings copies together.
+    """
+    files = -(-source_bytes(archive) // (max(1, hours) * FILE_BYTES))
+    number = F.pmod(F.xxhash64(*(name for name in archive.columns if name not in (DATE, HOUR))), F.lit(files))
+    return archive.withColumn("_file", number).repartition(sized_partitions(archive), DATE, HOUR, "_file").distinct().drop("_file")
+
+
 def compact(spark: SparkSession, path: str, out: str | None = None,
             schema: T.StructType = schemas.FLIGHTS_ARCHIVE) -> str:
     """Rewrite the archive at ``path`` without repeated rows and in few files per hour; returns where.
@@ -112,7 +126,8 @@ def compact(spark: SparkSession, path: str, out: str | None = None,
         out = f"{versions}/{VERSION}={int(max(finished, default=0)) + 1:06d}"
     done = compacted(spark, out)
     if done is None:
-        append(read(spark, path, schema).distinct(), f"{out.rstrip('/')}/{ATTEMPT}={uuid.uuid4().hex}")
+        (distinct_by_hour(read(spark, path, schema), len(_partitions(spark, current(spark, path))))
+         .write.partitionBy(DATE, HOUR).parquet(f"{out.rstrip('/')}/{ATTEMPT}={uuid.uuid4().hex}"))
         done = compacted(spark, out)
     return done
 

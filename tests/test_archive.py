@@ -82,3 +82,15 @@ def test_feed_formats_round_trip(spark, data_dir):
      .option("ignoreTrailingWhiteSpace", False).csv(folder))
     back = read_feed(spark, folder, "airlines", "csv")
     assert back.exceptAll(airlines).isEmpty() and airlines.exceptAll(back).isEmpty()
+
+
+def test_compaction_shuffles_rows_once(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(archive, "FILE_BYTES", 1000)
+    flights = archive.stamp(read_table(spark, f"{data_dir}/sf0.001", "flights"))
+    path = scratch_path(spark, "test-compaction")
+    for _ in range(2):
+        archive.append(flights, path)
+    found = archive.distinct_by_hour(archive.read(spark, path), 5)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    want = flights.distinct()
+    assert found.count() == want.count() and found.exceptAll(want).isEmpty()
