@@ -14,6 +14,7 @@ from flightlake.functions.text import name_key
 from flightlake.operators.cleaning import distinct_fetch_rows
 from flightlake.operators.lookups import resolve_countries
 from flightlake.operators.ranking import top_k_per_group
+from flightlake.sources import fs
 
 STATUS = "status"
 
@@ -66,13 +67,17 @@ def validate_airports(airports: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def write_split(validated: DataFrame, path: str) -> DataFrame:
-    """Write accepted and quarantined rows as two tables in one pass.
+    """Write accepted and quarantined rows as two tables.
 
-    The rows land partitioned by ``status``, so ``path/status=accepted`` and
-    ``path/status=quarantined`` are the two tables, written by a single scan.
-    Returns both as read back, also when there was no row to write.
+    They are ``path/status=accepted`` and ``path/status=quarantined``. Each is written
+    by a scan of its own: a single one would have to sort whole rows by their status,
+    and a task would hold all of its rows in memory. Returns both as read back, also
+    when there was no row to write.
     """
-    validated.write.mode("errorifexists").partitionBy(STATUS).parquet(path)
+    if fs.exists(validated.sparkSession, path):
+        raise FileExistsError(f"{path} exists")
+    for status in ("accepted", "quarantined"):
+        validated.filter(F.col(STATUS) == status).drop(STATUS).write.parquet(f"{path.rstrip('/')}/{STATUS}={status}")
     return validated.sparkSession.read.schema(validated.schema).parquet(path)
 
 

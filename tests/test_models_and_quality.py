@@ -6,6 +6,7 @@ import unicodedata
 import re
 
 import numpy as np
+import pytest
 
 from flightlake import jobs, schemas
 from flightlake.plans import history
@@ -67,6 +68,23 @@ def test_validation_writes_both_tables(spark, sf001):
     assert accepted.filter("reason IS NOT NULL").isEmpty() and quarantined.filter("reason IS NULL").isEmpty()
 
 
+def test_validation_writes_rows_without_sorting_them(spark, sf001, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    from flightlake.plans import quality
+    from flightlake.session import scratch_path
+
+    def sorts(*_):
+        raise AssertionError("a partitioned write sorts whole rows in memory")
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", sorts)
+    path = scratch_path(spark, "test-unsorted")
+    flights = quality.validate_flights(read_table(spark, sf001, "flights"))
+    assert quality.write_split(flights, path).exceptAll(flights).isEmpty()
+    with pytest.raises(FileExistsError):
+        quality.write_split(flights, path)
+
+
 def test_airport_validation_writes_both_tables(spark, odd):
     from flightlake.operators.lookups import country_lookup
     from flightlake.plans import quality
